@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SCI = r"^(-?)([0-9])\.([0-9]*)e([+-][0-9]+)$"
-
-
-def _shortest_scientific(x: Column) -> Column:
-    # The shortest of 15, 16 or 17 significant digits that reads back to the same double;
-    # 17 always does.  Rounding is done by the JVM formatter from the binary value.
-    cands = [F.format_string(f"%.{p - 1}e", x) for p in (15, 16, 17)]
-    return F.when(cands[0].cast("double") == x, cands[0]) \
-        .when(cands[1].cast("double") == x, cands[1]).otherwise(cands[2])
+def _plain(sci: Column) -> Column:
+    """Scientific text with an upper-case E (1.5E-7, 2.0853372095117043E+18) as a plain decimal."""
+    mantissa = F.substring_index(sci, "E", 1)
+    exp = F.substring_index(sci, "E", -1).cast("int")
+    raw = F.regexp_replace(F.translate(mantissa, "-.", ""), "0+$", "")
+    digits = F.when(raw == "", F.lit("0")).otherwise(raw)
+    n = F.length(digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp - n + 1, F.lit(0))), F.lit(".0"))
+    split = F.concat(F.substring(digits, 1, exp + 1), F.lit("."), F.substr(digits, exp + 2))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    sign = F.when(F.startswith(mantissa, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.when(exp >= n - 1, whole).when(exp >= 0, split).otherwise(small))
 
 
 def float_text(x: Column) -> Column:
     """A finite double as a plain decimal: no exponent or grouping, the shortest digits that
     read back to the same value, at least one fraction digit (2.0, 10000000.0, 0.00000015).
+
+    The digits come from the JVM's double-to-text conversion, which is already plain between
+    1e-3 and 1e7; other magnitudes are rewritten without the exponent.  When the JVM gives
+    more than 17 significant digits (it sometimes does for large magnitudes), the correctly
+    rounded 17 digits are used instead.
     """
-    sci = _shortest_scientific(x)
-    sign = F.regexp_extract(sci, _SCI, 1)
-    raw = F.concat(F.regexp_extract(sci, _SCI, 2), F.regexp_extract(sci, _SCI, 3))
-    digits = F.regexp_replace(raw, "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(sci, _SCI, 4).cast("int")
-    n = F.length(digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp - n + 1, F.lit(0))), F.lit(".0"))
-    split = F.concat(F.substring(digits, 1, exp + 1), F.lit("."),
-                     F.substr(digits, exp + 2))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    body = F.when(exp >= n - 1, whole).when(exp >= 0, split).otherwise(small)
-    return F.when(x.isNull(), None).otherwise(F.concat(sign, body))
+    text = x.cast("string")
+    significant = F.length(F.regexp_replace(F.substring_index(text, "E", 1), "^[-0.]+|[^0-9]", ""))
+    digits = F.when(significant > 17, F.format_string("%.16E", x)).otherwise(text)
+    return F.when(x.isNull(), None).when(~text.contains("E") & (significant <= 17), text).otherwise(_plain(digits))
+
+
+def with_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add ``out`` = :func:`float_text` of ``source`` for each item of ``columns``.
+
+    Done in separate projections so each intermediate text is computed once and the
+    generated code stays small when many columns are formatted at once.
+    """
+    def sig(c: Column) -> Column:
+        return F.length(F.regexp_replace(F.substring_index(c, "E", 1), "^[-0.]+|[^0-9]", ""))
+
+    df = df.withColumns({f"_ft_{o}": F.col(src).cast("string") for o, src in columns.items()})
+    df = df.withColumns({f"_fs_{o}": sig(F.col(f"_ft_{o}")) for o in columns})
+    df = df.withColumns({f"_fd_{o}": F.when(F.col(f"_fs_{o}") > 17, F.format_string("%.16E", F.col(src)))
+                         .otherwise(F.col(f"_ft_{o}")) for o, src in columns.items()})
+    df = df.withColumns({o: F.when(F.col(src).isNull(), None)
+                         .when(~F.col(f"_ft_{o}").contains("E") & (F.col(f"_fs_{o}") <= 17), F.col(f"_ft_{o}"))
+                         .otherwise(_plain(F.col(f"_fd_{o}"))) for o, src in columns.items()})
+    return df.drop(*[f"_{k}_{o}" for o in columns for k in ("ft", "fs", "fd")])
 
 
 def is_finite(x: Column) -> Column:
