@@ -39,3 +39,4 @@ def export_sensor_lines(spark: SparkSession, root: str, precision: str = "ns", o
     out_dir = out_dir or sess.run_dir(spark, root, f"sensor-lines-{precision}")
     write_lines(sensor_lines(tb.sensor(spark, root), precision), out_dir)
     return spark.read.option("lineSep", "\n").text(out_dir).select(F.col("value").alias("line"))
+

@@ -312,3 +312,170 @@ def merge_points(spark: SparkSession, root: str, database: str = "telemetry") ->
     path = sess.table_dir(spark, root, f"{database}/sensor_merged")
     rollup.write_by_day(merged, path)
     return spark.read.parquet(path).select(*SENSOR_TAGS, "time_ns", *SENSOR_FIELDS, "writes")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --------------------
+# Each constant states in plain SQL what the query of the same name returns with its default
+# parameters; the tests run both and compare.
+
+def _floor(col: str, width: int) -> str:
+    return f"({col} - (({col} % {width}) + {width}) % {width})"
+
+
+_NOW_NS = instant_ns(DEFAULT_NOW)
+_SENSOR_COLUMNS = ", ".join(f'"{c}"' for c in sorted(SENSOR_TAGS + SENSOR_FIELDS))
+
+LATEST_TEMPERATURES_SQL = """
+SELECT time_ns, location, value FROM temperature_data
+ORDER BY time_ns DESC, location ASC NULLS LAST, value ASC NULLS LAST LIMIT 10"""
+
+LATEST_TEMPERATURES_AT_LOCATION_SQL = """
+SELECT time_ns, location, value FROM temperature_data WHERE location = 'Varnholm'
+ORDER BY time_ns DESC, value ASC NULLS LAST LIMIT 10"""
+
+DAILY_MEAN_TEMPERATURE_SQL = f"""
+SELECT {_floor('time_ns', NS_PER_DAY)} AS time_ns, avg(value) AS mean FROM temperature_data
+GROUP BY 1 HAVING avg(value) IS NOT NULL ORDER BY 1 DESC LIMIT 10"""
+
+SENSOR_HISTORY_SQL = f"""
+SELECT {_SENSOR_COLUMNS}, time_ns FROM sensor_data WHERE id = '1000007' ORDER BY time_ns, batch_no, line_no"""
+
+FILTER_FIELD_EQUAL_SQL = """
+SELECT unit, "avg", "max", time_ns FROM stat_data WHERE unit = 'celsius' AND "max" = 45"""
+
+RECENT_WINDOW_FILTER_SQL = f"""
+SELECT unit, "avg", "max", time_ns, batch_no, line_no FROM stat_data WHERE time_ns >= {_NOW_NS - NS_PER_HOUR}"""
+
+DISTINCT_TAG_VALUES_SQL = "SELECT DISTINCT location FROM temperature_data"
+
+ORDER_BY_TIME_SQL = """
+SELECT row_number() OVER (ORDER BY time_ns, location ASC NULLS FIRST, value ASC NULLS FIRST, batch_no, line_no)
+       AS position, time_ns, location, value FROM temperature_data"""
+
+TYPED_RESULT_ROWS_SQL = "SELECT time_ns, location, value FROM temperature_data"
+
+MAP_RESULT_BATCHES_SQL = 'SELECT id, time_ns, sqrt("hVel" * "hVel" + "vVel" * "vVel") AS speed FROM sensor_data'
+
+SQL_OVER_MEASUREMENTS_SQL = f"""
+SELECT id, count(*) AS readings, avg("hVel") AS mean_hVel, max(time_ns) AS last_ns FROM sensor_data
+WHERE time_ns >= {instant_ns('2026-03-02T00:00:00Z')} GROUP BY id"""
+
+SCAN_MEASUREMENT_SQL = f"SELECT {_SENSOR_COLUMNS}, time_ns FROM sensor_data"
+
+COARSEN_TIME_PRECISION_SQL = """
+SELECT id, time_ns, time_ns // 1000000000 AS time_s, time_ns // 1000000 AS time_ms, time_ns // 1000 AS time_us
+FROM sensor_data"""
+
+TIME_BUCKET_START_SQL = f"SELECT id, time_ns, {_floor('time_ns', 5 * NS_PER_MIN)} AS bucket_ns FROM sensor_data"
+
+DOWNSAMPLE_STAT_SQL = f"""
+SELECT {_floor('time_ns', 5 * NS_PER_MIN)} AS window_start_ns, avg("avg") AS "avg", max("max") AS "max"
+FROM stat_data WHERE time_ns >= {_NOW_NS - NS_PER_HOUR} GROUP BY 1 ORDER BY 1"""
+
+DOWNSAMPLE_WRITE_BACK_SQL = f"""
+SELECT {_floor('time_ns', 5 * NS_PER_MIN)} AS time_ns, avg("avg") AS "avg", max("max") AS "max"
+FROM stat_data GROUP BY 1 HAVING avg("avg") IS NOT NULL OR max("max") IS NOT NULL"""
+
+BACKFILL_ROLLUP_LATE_DAYS_SQL = f"""
+WITH since AS (SELECT (min(batch_no) + max(batch_no)) // 2 AS s FROM stat_data),
+touched AS (SELECT DISTINCT {_floor('time_ns', NS_PER_DAY)} AS d FROM stat_data, since WHERE batch_no >= s)
+SELECT {_floor('time_ns', 5 * NS_PER_MIN)} AS time_ns, avg("avg") AS "avg", max("max") AS "max"
+FROM stat_data WHERE {_floor('time_ns', NS_PER_DAY)} IN (SELECT d FROM touched)
+GROUP BY 1 HAVING avg("avg") IS NOT NULL OR max("max") IS NOT NULL"""
+
+DOWNSAMPLE_BY_TAGS_SQL = f"""
+SELECT {_floor('time_ns', 5 * NS_PER_MIN)} AS window_start_ns, id, avg("hVel") AS avg_hVel,
+       max("hAccel") AS max_hAccel, count(*) AS points
+FROM sensor_data GROUP BY 1, 2"""
+
+FILL_EMPTY_BUCKETS_SQL = f"""
+WITH hours AS (SELECT {instant_ns('2026-03-28T00:00:00Z')} + h * {NS_PER_HOUR} AS hour_start_ns FROM range(24) t(h)),
+means AS (SELECT {instant_ns('2026-03-28T00:00:00Z')} + ((time_ns - {instant_ns('2026-03-28T00:00:00Z')}) // {NS_PER_HOUR})
+                 * {NS_PER_HOUR} AS hour_start_ns, avg(value) AS m
+          FROM temperature_data WHERE location = 'Varnholm' AND time_ns >= {instant_ns('2026-03-28T00:00:00Z')}
+            AND time_ns < {instant_ns('2026-03-29T00:00:00Z')} GROUP BY 1)
+SELECT hour_start_ns, last_value(m IGNORE NULLS) OVER (ORDER BY hour_start_ns ROWS UNBOUNDED PRECEDING) AS mean,
+       m IS NULL AS filled
+FROM hours LEFT JOIN means USING (hour_start_ns) ORDER BY hour_start_ns"""
+
+SLIDING_WINDOW_MEAN_SQL = f"""
+WITH b AS (SELECT id, "hVel", {_floor('time_ns', 15 * NS_PER_MIN)} AS s FROM sensor_data),
+w AS (SELECT id, "hVel", unnest([s, s - {15 * NS_PER_MIN}, s - {30 * NS_PER_MIN}, s - {45 * NS_PER_MIN}])
+             AS window_start_ns FROM b)
+SELECT id, window_start_ns, avg("hVel") AS mean_hVel, count(*) AS points FROM w GROUP BY 1, 2"""
+
+LATEST_VALUE_PER_SERIES_SQL = """
+SELECT id, location, model, name, time_ns, "hAccel", "hBearing", "hVel", "vAccel", "vBearing", "vVel" FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, location, model, name ORDER BY time_ns DESC, batch_no DESC,
+      line_no DESC, "hAccel" DESC NULLS LAST, "hBearing" DESC NULLS LAST, "hVel" DESC NULLS LAST,
+      "vAccel" DESC NULLS LAST, "vBearing" DESC NULLS LAST, "vVel" DESC NULLS LAST) AS rn
+  FROM sensor_data) WHERE rn = 1"""
+
+SERIES_TIME_SPAN_SQL = """
+SELECT id, min(time_ns) AS first_ns, max(time_ns) AS last_ns, count(*) AS rows, count(DISTINCT location) AS locations
+FROM sensor_data GROUP BY id"""
+
+REPORTING_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT id, time_ns FROM sensor_data),
+p AS (SELECT id, time_ns, lag(time_ns) OVER (PARTITION BY id ORDER BY time_ns) AS prev FROM t)
+SELECT id, prev AS gap_start_ns, time_ns AS gap_end_ns, time_ns - prev AS gap_ns FROM p
+WHERE time_ns - prev > {30 * NS_PER_MIN}"""
+
+RATE_OF_CHANGE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sensor_data WHERE "hVel" IS NOT NULL),
+p AS (SELECT id, time_ns, "hVel", lag(time_ns) OVER w AS pt, lag("hVel") OVER w AS pv FROM d
+      WINDOW w AS (PARTITION BY id ORDER BY time_ns, batch_no, line_no))
+SELECT id, time_ns, pt AS prev_time_ns,
+       CASE WHEN time_ns = pt THEN NULL ELSE ("hVel" - pv) / ((time_ns - pt) / 1e9) END AS rate
+FROM p WHERE pt IS NOT NULL"""
+
+ACTIVITY_SESSIONS_SQL = f"""
+WITH t AS (SELECT id, time_ns, count(*) AS c FROM sensor_data GROUP BY 1, 2),
+p AS (SELECT id, time_ns, c, lag(time_ns) OVER (PARTITION BY id ORDER BY time_ns) AS prev FROM t),
+s AS (SELECT id, time_ns, c, sum(CASE WHEN prev IS NULL OR time_ns - prev > {10 * NS_PER_MIN} THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY id ORDER BY time_ns) AS sid FROM p)
+SELECT id, min(time_ns) AS session_start_ns, max(time_ns) AS session_end_ns, sum(c) AS rows
+FROM s GROUP BY id, sid"""
+
+LATE_ROW_REPORT_SQL = f"""
+WITH b AS (SELECT batch_no, max(time_ns) AS m FROM sensor_data GROUP BY 1),
+c AS (SELECT batch_no, max(m) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM b),
+r AS (SELECT s.time_ns, greatest(coalesce(c.before - s.time_ns, 0), 0) AS lag
+      FROM sensor_data s JOIN c USING (batch_no))
+SELECT {_floor('time_ns', NS_PER_DAY)} AS day_start_ns, count(*) AS rows,
+       count(*) FILTER (WHERE lag > {NS_PER_HOUR}) AS late_rows, max(lag) FILTER (WHERE lag > {NS_PER_HOUR}) AS max_lag_ns
+FROM r GROUP BY 1"""
+
+DUPLICATE_POINT_REPORT_SQL = """
+SELECT id, location, model, name, time_ns, count(*) AS writes,
+       count(DISTINCT {'a': "hAccel", 'b': "hBearing", 'c': "hVel", 'd': "vAccel", 'e': "vBearing", 'f': "vVel"})
+           AS versions,
+       count(DISTINCT {'a': "hAccel", 'b': "hBearing", 'c': "hVel", 'd': "vAccel", 'e': "vBearing", 'f': "vVel"}) > 1
+           AS conflicting,
+       min(batch_no) AS first_batch_no, max(batch_no) AS last_batch_no
+FROM sensor_data GROUP BY id, location, model, name, time_ns HAVING count(*) >= 2"""
+
+TAG_CARDINALITY_SQL = """
+SELECT 'id' AS tag, count(DISTINCT id) AS distinct_values, count(*) FILTER (WHERE id IS NULL) AS null_rows FROM sensor_data
+UNION ALL SELECT 'location', count(DISTINCT location), count(*) FILTER (WHERE location IS NULL) FROM sensor_data
+UNION ALL SELECT 'model', count(DISTINCT model), count(*) FILTER (WHERE model IS NULL) FROM sensor_data
+UNION ALL SELECT 'name', count(DISTINCT name), count(*) FILTER (WHERE name IS NULL) FROM sensor_data"""
+
+TOP_SENSORS_BY_PEAK_ACCEL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY peak DESC, id) AS INTEGER) AS rank, id, peak FROM (
+  SELECT id, max("hAccel") AS peak FROM sensor_data GROUP BY id HAVING max("hAccel") IS NOT NULL)
+ORDER BY peak DESC, id LIMIT 10"""
+
+ASOF_STAT_FOR_TEMPERATURE_SQL = """
+SELECT t.time_ns, t.location, t.value, s.time_ns AS stat_time_ns, s."avg" AS stat_avg
+FROM temperature_data t LEFT JOIN LATERAL (
+  SELECT time_ns, "avg" FROM stat_data c WHERE c.unit = 'celsius' AND c.time_ns <= t.time_ns
+  ORDER BY c.time_ns DESC, c.batch_no DESC, c.line_no DESC, c."avg" DESC NULLS LAST LIMIT 1) s ON TRUE"""
+
+MERGE_POINTS_SQL = """
+SELECT id, location, model, name, time_ns,
+""" + ",\n".join(f"""  (max({{'b': batch_no, 'l': line_no, 'v': "{f}"}}) FILTER (WHERE "{f}" IS NOT NULL)).v AS "{f}\""""
+                  for f in SENSOR_FIELDS) + """,
+  count(*) AS writes
+FROM sensor_data GROUP BY id, location, model, name, time_ns"""

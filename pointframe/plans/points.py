@@ -181,3 +181,8 @@ def build_write_payloads(spark: SparkSession, root: str, gzip_threshold: int = 1
     out_dir = out_dir or sess.run_dir(spark, root, "payloads")
     encode.write_payload_files(bodies, out_dir).count()
     return bodies
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) --------------------
+
+NORMALIZE_TIME_COLUMN_SQL = "SELECT event_id, epoch_us(ts) * 1000 AS time_ns FROM events"
