@@ -41,7 +41,9 @@ def with_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     generated code stays small when many columns are formatted at once.
     """
     def sig(c: Column) -> Column:
-        return F.length(F.regexp_replace(F.substring_index(c, "E", 1), "^[-0.]+|[^0-9]", ""))
+        # A text of at most 18 characters cannot hold more than 17 digits.
+        return F.when(F.length(c) > 18,
+                      F.length(F.regexp_replace(F.substring_index(c, "E", 1), "^[-0.]+|[^0-9]", ""))).otherwise(0)
 
     df = df.withColumns({f"_ft_{o}": F.col(src).cast("string") for o, src in columns.items()})
     df = df.withColumns({f"_fs_{o}": sig(F.col(f"_ft_{o}")) for o in columns})

@@ -87,7 +87,7 @@ def edit_tags(tags: Column, set_: Mapping[str, str], remove: Sequence[str]) -> C
     """Tags (last entry per key, null values kept) with ``set_`` applied, then ``remove``."""
     base = last_per_key(tags)
     names = list(set_) + list(remove)
-    kept = F.filter(base, lambda x: ~x["key"].isin(names)) if names else base
+    kept = F.filter(base, lambda x: F.coalesce(~x["key"].isin(names), F.lit(True))) if names else base
     added = [F.struct(F.lit(k).alias("key"), F.lit(v).cast("string").alias("value"))
              for k, v in set_.items() if k not in remove]
     return sort_by_key(F.concat(kv_array(kept), F.array(*added).cast(T.ArrayType(TAG_TYPE))) if added
@@ -114,7 +114,7 @@ def edit_fields(fields: Column, set_: Mapping[str, tuple[str, object]], remove:
     """
     base = last_per_key(fields)
     names = list(set_) + list(remove)
-    kept = F.filter(base, lambda x: ~x["key"].isin(names)) if names else base
+    kept = F.filter(base, lambda x: F.coalesce(~x["key"].isin(names), F.lit(True))) if names else base
     added = [typed_field(k, t, v) for k, (t, v) in set_.items() if k not in remove]
     return sort_by_key(F.concat(kept, F.array(*added)) if added else kept)
 

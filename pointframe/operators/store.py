@@ -21,9 +21,14 @@ from .points import SLOT
 POINT_COLUMNS = ["database", "measurement", "tags", "fields", "time_ns", "batch_id", "line_number"]
 
 
-def measurement_path(root: str, database: str, measurement: str) -> str:
-    """Folder of one measurement's table; names may hold '/', ',' or spaces, so they are quoted."""
-    return f"{root.rstrip('/')}/{quote(database, safe='')}/{quote(measurement, safe='')}"
+def measurement_path(spark: SparkSession, root: str, database: str, measurement: str) -> str:
+    """Folder of one measurement's table: ``<root>/<database>/measurement=<name>``.
+
+    Names may hold '/', ',' or spaces; the folder name is escaped the way Spark escapes
+    partition values, so Spark readers and writers agree on it.
+    """
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{root.rstrip('/')}/{quote(database, safe='')}/measurement={escape(measurement)}"
 
 
 def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -48,42 +53,44 @@ def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, root: str, load: str,
-                 staging: str, parallel_writes: int = 8) -> list[tuple[str, str, str]]:
+                 parallel_writes: int = 8) -> list[tuple[str, str, str]]:
     """Write accepted points to one wide table per (database, measurement).
 
     ``schema`` is the evolved catalogue (one row per column, so it is read on the driver to
-    choose each table's columns).  Points are first staged once, partitioned by database and
-    measurement; each table's job then reads only its own staged partition.
-    Returns (database, measurement, path) of every table written.
+    choose each table's columns).  Measurements of a database with the same columns are
+    written by one job, partitioned by measurement, date and load; each measurement's
+    folder then holds exactly its own columns.  ``accepted`` should be persisted or
+    checkpointed: every job reads it.  Returns (database, measurement, path) per table.
     """
-    points = accepted.select(*POINT_COLUMNS)
-    points.write.mode("overwrite").partitionBy("database", "measurement").parquet(staging)
-    staged_all = spark.read.schema(points.schema).parquet(staging)
-    present = {(r.database, r.measurement) for r in staged_all.select("database", "measurement").distinct().collect()}
+    present = {(r.database, r.measurement) for r in accepted.select("database", "measurement").distinct().collect()}
     columns: dict[tuple[str, str], list] = {}
     for r in schema.collect():
-        columns.setdefault((r.database, r.measurement), []).append(r)
-
-    def write_one(key):
-        database, measurement = key
-        cols = sorted(columns.get((database, measurement), []), key=lambda r: r.column_name)
-        staged = staged_all.filter((F.col("database") == database) & (F.col("measurement") == measurement))
-        out = [F.col("tags")[r.column_name].alias(r.column_name) for r in cols if r.role == "tag"]
-        out += [F.when(F.col("fields")[r.column_name]["type"] == r.data_type,
-                       F.col("fields")[r.column_name][SLOT[r.data_type]]).alias(r.column_name)
-                for r in cols if r.role == "field" and r.data_type in SLOT]
+        columns.setdefault((r.database, r.measurement), []).append((r.column_name, r.role, r.data_type))
+    groups: dict[tuple, list[str]] = {}
+    for database, measurement in sorted(present):
+        signature = tuple(sorted(c for c in columns.get((database, measurement), []) if c[1] in ("tag", "field")))
+        groups.setdefault((database, signature), []).append(measurement)
+
+    def write_group(item):
+        (database, signature), names = item
+        rows = accepted.filter((F.col("database") == database) & F.col("measurement").isin(names))
+        out = [F.col("measurement")]
+        out += [F.col("tags")[name].alias(name) for name, role, _ in signature if role == "tag"]
+        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(name)
+                for name, role, data_type in signature if role == "field" and data_type in SLOT]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
-        path = measurement_path(root, database, measurement)
-        (staged.select(*out).repartition("date").sortWithinPartitions("time_ns")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "load").parquet(path))
-        return database, measurement, path
+        # Range partitioning on (measurement, date, time): each task writes few partition
+        # folders (few files), and a busy day is split across tasks by time instead of landing
+        # in one task as a hash repartition on (measurement, date) would.
+        (rows.select(*out).repartitionByRange("measurement", "date", "time_ns").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("measurement", "date", "load").parquet(f"{root.rstrip('/')}/{quote(database, safe='')}"))
+        return [(database, m, measurement_path(spark, root, database, m)) for m in names]
 
-    # Tables are independent jobs; submitting them together lets the scheduler run them side
-    # by side instead of one small job after another.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(present) or 1))) as pool:
-        return list(pool.map(write_one, sorted(present)))
+    # Groups are independent jobs; a few run side by side.  Each job stages its files in its
+    # own folder before moving them (dynamic partition overwrite), so they do not collide.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(groups) or 1))) as pool:
+        return [t for ts in pool.map(write_group, sorted(groups.items())) for t in ts]
 
 
 def write_keyed(df: DataFrame, path: str, load: str) -> None:
@@ -94,6 +101,6 @@ def write_keyed(df: DataFrame, path: str, load: str) -> None:
 
 def read_measurement(spark: SparkSession, root: str, database: str, measurement: str) -> DataFrame:
     """A stored measurement with every tag and field it has had, columns in name order."""
-    df = spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
+    df = spark.read.option("mergeSchema", "true").parquet(measurement_path(spark, root, database, measurement))
     names = sorted(c for c in df.columns if c not in ("time_ns", "batch_no", "line_no", "date", "load"))
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")

@@ -62,7 +62,7 @@ def _store(spark: SparkSession, root: str, lines: DataFrame, load: str) -> list:
     lines = lines.persist()
     accepted = lines.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, tb.column_types(spark, root))
-    written = store.write_points(spark, accepted, schema, f"{base}/measurements", load, f"{base}/staging/{load}")
+    written = store.write_points(spark, accepted, schema, f"{base}/measurements", load)
     rejects = lines.filter(F.col("status") != vd.ACCEPTED).select(
         "batch_id", "source", "line_number", "status", F.col("error").alias("error_message"),
         F.col("line").alias("original_line"))

@@ -57,8 +57,7 @@ def process_records(spark: SparkSession, records: DataFrame, requests: DataFrame
     learned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
         .parquet(f"{out_root}/learned_columns")
     if write_points:
-        store.write_points(spark, accepted, schema, f"{out_root}/measurements", f"stream-{epoch}",
-                           f"{out_root}/staging/{epoch}")
+        store.write_points(spark, accepted, schema, f"{out_root}/measurements", f"stream-{epoch}")
         rejects = statuses.filter(F.col("status") != vd.ACCEPTED).select(
             "batch_id", "source", "line_number", "status", F.col("error").alias("error_message"),
             F.col("parse_error"), F.col("line").alias("original_line"))
