@@ -72,5 +72,8 @@ def quote_string(text: Column) -> Column:
 
 
 def unescape_name(text: Column) -> Column:
-    """Decode a line-protocol name or tag value: ``\\ ``, ``\\,``, ``\\=`` and \\n, \\r, \\t."""
-    return _replace_all(text, [(new, old) for old, new in _KEY_ESCAPES])
+    """Decode a line-protocol name or tag value: ``\\ ``, ``\\,``, ``\\=`` and \\n, \\r, \\t.
+
+    Most names hold no backslash; they are passed through after a single scan.
+    """
+    return F.when(text.contains("\\"), _replace_all(text, [(new, old) for old, new in _KEY_ESCAPES])).otherwise(text)
