@@ -56,19 +56,26 @@ def statuses(spark: SparkSession, root: str, partial: Column | None = None,
     return vd.line_statuses(staged_parsed_lines(spark, root, default_database), tb.column_types(spark, root), partial)
 
 
-def _store(spark: SparkSession, root: str, lines: DataFrame, load: str) -> list:
-    """Write accepted points per measurement and one reject row per rejected line."""
+def _store(spark: SparkSession, root: str, lines: DataFrame, load: str) -> str:
+    """Write the line log, accepted points per measurement and one reject row per rejected line.
+
+    Returns the folder of this load's line log (every line with its status), so callers
+    read the result back instead of validating again.
+    """
     base = sess.table_dir(spark, root, "ingest")
     lines = lines.persist()
+    log = lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error",
+                       "source", F.col("line").alias("original_line"))
+    store.write_keyed(log, f"{base}/lines", load)
     accepted = lines.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, tb.column_types(spark, root))
-    written = store.write_points(spark, accepted, schema, f"{base}/measurements", load)
+    store.write_points(spark, accepted, schema, f"{base}/measurements", load)
     rejects = lines.filter(F.col("status") != vd.ACCEPTED).select(
         "batch_id", "source", "line_number", "status", F.col("error").alias("error_message"),
         F.col("line").alias("original_line"))
     store.write_keyed(rejects, f"{base}/rejects", load)
     lines.unpersist()
-    return written
+    return f"{base}/lines/load={load}"
 
 
 # --- whole ingest -------------------------------------------------------------------------------
@@ -82,7 +89,7 @@ def ingest_line_protocol(spark: SparkSession, root: str, default_database: str =
     """
     lines = statuses(spark, root, None, default_database)
     if write:
-        _store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}")
+        lines = spark.read.parquet(_store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}"))
     return lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error")
 
 
