@@ -179,7 +179,7 @@ def discover_schema(points: DataFrame, id_col: str = "point_id") -> DataFrame:
             .agg(F.count_distinct(id_col).alias("points")))
 
 
-def to_points(df: DataFrame, measurement: str, tags: Sequence[str], fields: Mapping[str, str],
+def to_points(df: DataFrame, measurement: str | Column, tags: Sequence[str], fields: Mapping[str, str],
               time_col: str = "time_ns") -> DataFrame:
     """Wide rows to point rows by column role.
 
@@ -196,10 +196,55 @@ def to_points(df: DataFrame, measurement: str, tags: Sequence[str], fields: Mapp
         field_entries.append(F.struct(F.lit(name).alias("key"), F.struct(
             F.lit(type_).alias("type"), *[slots[s].alias(s) for s in "fisb"]).alias("value")))
     field_map = F.map_from_entries(F.array(*field_entries))
-    return df.select(F.lit(measurement).alias("measurement"), tag_map.alias("tags"),
+    name = measurement if isinstance(measurement, Column) else F.lit(measurement)
+    return df.select(name.cast("string").alias("measurement"), tag_map.alias("tags"),
                      field_map.alias("fields"), F.col(time_col).alias("time_ns"))
 
 
+def _field_type(data_type: T.DataType) -> str | None:
+    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return "float"
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return "integer"
+    if isinstance(data_type, T.StringType):
+        return "string"
+    if isinstance(data_type, T.BooleanType):
+        return "boolean"
+    return None
+
+
+def to_points_by_role(df: DataFrame, measurement: str | None = None) -> DataFrame:
+    """Wide result rows to point rows using each column's ``role`` metadata.
+
+    A string column named ``measurement`` or ``iox::measurement`` gives the measurement
+    name whatever its role; ``role`` 'tag' columns become tags (null tags skipped),
+    'timestamp' (or a role-less ``time``) the time in nanoseconds, and every other column a
+    field typed by its Spark type (null fields kept).  A column of a type line protocol
+    cannot hold is an error.
+    """
+    from ..functions.times import normalize_time
+
+    name_col = F.lit(measurement)
+    tags, fields, time_col = [], {}, None
+    for f in df.schema.fields:
+        role = (f.metadata or {}).get("role")
+        if f.name in ("measurement", "iox::measurement") and isinstance(f.dataType, T.StringType):
+            name_col = F.col(f"`{f.name}`")
+        elif role == "tag":
+            tags.append(f.name)
+        elif role == "timestamp" or (role is None and f.name == "time"):
+            time_col = f
+        else:
+            type_ = _field_type(f.dataType)
+            if type_ is None:
+                raise TypeError(f"column {f.name} of type {f.dataType.simpleString()} cannot be a field")
+            fields[f.name] = type_
+    unit = 1 if time_col is not None and time_col.name == "time_ns" else 1_000_000
+    time_ns = (normalize_time(F.col(f"`{time_col.name}`"), time_col.dataType, unit) if time_col is not None
+               else F.lit(None).cast("long"))
+    return to_points(df.withColumn("__time_ns", time_ns), name_col, tags, fields, time_col="__time_ns")
+
+
 def to_wide(points: DataFrame, tags: Sequence[str], fields: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Point rows to one typed column per stored tag and field.
 

@@ -15,10 +15,27 @@ from ..functions.times import normalize_time
 PARAMETER_TYPES = (str, int, float, bool, type(None))
 
 
+# ``date_bin(width, time_ns)``: start of the epoch-aligned bucket of ``width`` holding an
+# integer-nanosecond time, floored for negative times.  Lets SQL callers bucket by time
+# with ``date_bin(INTERVAL '5 minutes', time_ns)``.
+DATE_BIN_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION date_bin(width INTERVAL DAY TO SECOND, time_ns BIGINT)
+RETURNS BIGINT
+RETURN time_ns - pmod(time_ns, unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + width) * 1000)"""
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Register the time functions SQL over measurements uses (``date_bin``)."""
+    spark.sql(DATE_BIN_FUNCTION)
+
+
 def register_measurements(tables: Mapping[str, DataFrame]) -> list[str]:
-    """Expose each measurement frame as a temporary view under its measurement name."""
+    """Expose each measurement frame as a temporary view under its measurement name, and
+    register the SQL time functions."""
     for name, frame in tables.items():
         frame.createOrReplaceTempView(name)
+    if tables:
+        register_sql_functions(next(iter(tables.values())).sparkSession)
     return list(tables)
 
 
@@ -65,6 +82,36 @@ def typed_rows(df: DataFrame, time_col: str = "time", integer_unit_ns: int = 1_0
     return df.select(*cols)
 
 
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def coerce_columns(df: DataFrame, declared: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+    """Cast result columns to their declared types, decided once per column.
+
+    integer and uinteger: numeric columns become long (fractions cut toward zero; values out
+    of range become null); float: numeric columns become double; string: text stays text.
+    Any other pairing, such as a string column declared integer, passes through unchanged
+    and is reported in the returned warnings.
+    """
+    cols, warnings = [], []
+    for field in df.schema.fields:
+        want = declared.get(field.name)
+        c = F.col(f"`{field.name}`")
+        numeric = isinstance(field.dataType, _NUMERIC)
+        if want in ("integer", "uinteger") and numeric:
+            c = c.try_cast("long")
+        elif want == "float" and numeric:
+            c = c.cast("double")
+        elif want == "boolean" and isinstance(field.dataType, T.BooleanType):
+            pass
+        elif want == "string" and isinstance(field.dataType, T.StringType):
+            pass
+        elif want is not None:
+            warnings.append(f"column {field.name} is {field.dataType.simpleString()}, declared {want}; left unchanged")
+        cols.append(c.alias(field.name))
+    return df.select(*cols), warnings
+
+
 def map_batches(df: DataFrame, fn: Callable[[Iterable], Iterable], schema: T.StructType | str) -> DataFrame:
     """Hand ``df`` to ``fn`` as Arrow record batches on the executors (``mapInArrow``)."""
     return df.mapInArrow(fn, schema)

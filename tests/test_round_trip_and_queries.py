@@ -69,3 +69,40 @@ def test_ingested_measurement_reads_back(spark, tmp_path):
     assert [(r.room, r.temp, r.time_ns) for r in home] == [("Sunroom", 96.0, 1735545600)]
     press = store.read_measurement(spark, base, "telemetry", "plant/line-1/press").collect()
     assert [(r.id, r.speed, r.time_ns) for r in press] == [("p1", 1.5, 7)]
+
+
+def test_date_bin_in_sql(spark, sf0001):
+    from pointframe.plans import measurements
+
+    query.register_measurements({"stat": tb.stat(spark, sf0001)})
+    got = query.run_sql(spark, "SELECT date_bin(INTERVAL '5 minutes', time_ns) AS window_start_ns, avg(avg) AS avg, "
+                               "max(max) AS max FROM stat WHERE time_ns >= :since GROUP BY 1 ORDER BY 1",
+                        {"since": 1774782000000000000})
+    assert got.collect() == measurements.downsample_stat(spark, sf0001).collect()
+    neg = spark.sql("SELECT date_bin(INTERVAL '5' MINUTE, -1L) AS b").first().b
+    assert neg == -300_000_000_000
+
+
+def test_points_by_role_metadata(spark):
+    from pyspark.sql import types as T
+
+    from pointframe.operators.points import to_points_by_role
+
+    schema = T.StructType([
+        T.StructField("measurement", T.StringType()),
+        T.StructField("host", T.StringType(), metadata={"role": "tag"}),
+        T.StructField("mem_total", T.LongType(), metadata={"role": "field"}),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("time", T.LongType()),
+    ])
+    df = spark.createDataFrame([("host", None, 2048, 100.8766, 123456)], schema)
+    r = to_points_by_role(df).first()
+    assert r.measurement == "host" and r.tags == {} and r.time_ns == 123456000000
+    assert r.fields["mem_total"].i == 2048 and r.fields["temperature"].f == 100.8766
+
+
+def test_coerce_columns_casts_or_warns(spark):
+    df = spark.createDataFrame([(1.9, "1", 7, True)], "a double, b string, c long, d boolean")
+    out, warnings = query.coerce_columns(df, {"a": "integer", "b": "integer", "c": "float", "d": "boolean"})
+    assert tuple(out.first()) == (1, "1", 7.0, True)
+    assert len(warnings) == 1 and warnings[0].startswith("column b")
