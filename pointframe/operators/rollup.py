@@ -51,11 +51,11 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "time_ns") -> None:
     """Write ``df`` partitioned by UTC date, replacing only the days present in ``df``.
 
     Dynamic partition overwrite makes the job safe to re-run: whole days are replaced,
-    never appended twice.  Rows are range partitioned on (date, time): each task writes few
-    day folders, and a busy day is split across tasks by time rather than landing in one task.
+    never appended twice.  Rows are rebalanced on date: each task writes few day folders,
+    and AQE splits a busy day across tasks rather than leaving it in one task.
     """
     (df.withColumn("date", utc_date(F.col(time_col)))
-     .repartitionByRange("date", time_col)
+     .hint("rebalance", "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

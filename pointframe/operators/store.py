@@ -80,10 +80,10 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
                 for name, role, data_type in signature if role == "field" and data_type in SLOT]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
-        # Range partitioning on (measurement, date, time): each task writes few partition
-        # folders (few files), and a busy day is split across tasks by time instead of landing
-        # in one task as a hash repartition on (measurement, date) would.
-        (rows.select(*out).repartitionByRange("measurement", "date", "time_ns").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rebalance on (measurement, date): each task writes few partition folders (few files),
+        # and AQE splits a busy day across tasks instead of leaving it in one task.
+        (rows.select(*out).hint("rebalance", "measurement", "date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("measurement", "date", "load").parquet(f"{root.rstrip('/')}/{quote(database, safe='')}"))
         return [(database, m, measurement_path(spark, root, database, m)) for m in names]
 

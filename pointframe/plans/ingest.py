@@ -56,13 +56,13 @@ def statuses(spark: SparkSession, root: str, partial: Column | None = None,
     return vd.line_statuses(staged_parsed_lines(spark, root, default_database), tb.column_types(spark, root), partial)
 
 
-def _store(spark: SparkSession, root: str, lines: DataFrame, load: str) -> str:
+def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables: str = "ingest") -> str:
     """Write the line log, accepted points per measurement and one reject row per rejected line.
 
     Returns the folder of this load's line log (every line with its status), so callers
     read the result back instead of validating again.
     """
-    base = sess.table_dir(spark, root, "ingest")
+    base = sess.table_dir(spark, root, tables)
     lines = lines.persist()
     log = lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error",
                        "source", F.col("line").alias("original_line"))
@@ -100,7 +100,7 @@ def strict_batch_write(spark: SparkSession, root: str, default_database: str = D
     validated first; only requests without a bad line are written.
     """
     lines = statuses(spark, root, F.lit(False), default_database)
-    _store(spark, root, lines, load=f"strict-{sess.dataset_key(root)}")
+    _store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}", tables="ingest_strict")
     per = lines.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.when(F.col("status") == vd.REJECTED, F.struct("line_number", "error"))).alias("_first"))
@@ -114,7 +114,7 @@ def strict_batch_write(spark: SparkSession, root: str, default_database: str = D
 def partial_batch_write(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every request partial: store every good line, report every bad one; counts per request."""
     lines = statuses(spark, root, F.lit(True), default_database)
-    _store(spark, root, lines, load=f"partial-{sess.dataset_key(root)}")
+    _store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}", tables="ingest_partial")
     per = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"),
                                         F.count(F.when(F.col("status") == vd.ACCEPTED, 1)).alias("stored"))
     out = requests(spark, root, default_database).select("batch_id").join(per, "batch_id", "left")
