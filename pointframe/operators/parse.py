@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import unescape_name
-from ..functions.times import coarsen, unit_factor
+from ..functions.times import unit_factor
 from .scan import running
 
 # A quoted string whose closing quote may be missing at the end of the text.

@@ -216,11 +216,14 @@ def source_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Schema of each measurement after ingest; the updated catalogue is written as a table."""
+    """Schema of each measurement after ingest; the updated catalogue is written as a table
+    (one partition per load, replaced when the same load runs again)."""
     lines = statuses(spark, root)
     schema = store.evolve_schema(lines.filter(F.col("status") == vd.ACCEPTED), tb.column_types(spark, root))
-    schema.write.mode("overwrite").parquet(sess.table_dir(spark, root, "ingest/column_types"))
-    return spark.read.parquet(sess.table_dir(spark, root, "ingest/column_types"))
+    load = f"batch-{sess.dataset_key(root)}"
+    path = sess.table_dir(spark, root, "ingest/column_types")
+    store.write_keyed(schema, path, load)
+    return spark.read.parquet(f"{path}/load={load}")
 
 
 def store_points_by_measurement(spark: SparkSession, root: str) -> DataFrame:
