@@ -216,8 +216,7 @@ def _field_type(data_type: T.DataType) -> str | None:
 def to_points_by_role(df: DataFrame, measurement: str | None = None) -> DataFrame:
     """Wide result rows to point rows using each column's ``role`` metadata.
 
-    A string column named ``measurement`` or ``iox::measurement`` gives the measurement
-    name whatever its role; ``role`` 'tag' columns become tags (null tags skipped),
+    A string column named ``measurement`` gives the measurement name whatever its role; ``role`` 'tag' columns become tags (null tags skipped),
     'timestamp' (or a role-less ``time``) the time in nanoseconds, and every other column a
     field typed by its Spark type (null fields kept).  A column of a type line protocol
     cannot hold is an error.
@@ -228,7 +227,7 @@ def to_points_by_role(df: DataFrame, measurement: str | None = None) -> DataFram
     tags, fields, time_col = [], {}, None
     for f in df.schema.fields:
         role = (f.metadata or {}).get("role")
-        if f.name in ("measurement", "iox::measurement") and isinstance(f.dataType, T.StringType):
+        if f.name == "measurement" and isinstance(f.dataType, T.StringType):
             name_col = F.col(f"`{f.name}`")
         elif role == "tag":
             tags.append(f.name)

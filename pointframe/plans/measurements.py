@@ -314,7 +314,7 @@ def merge_points(spark: SparkSession, root: str, database: str = "telemetry") ->
     return spark.read.parquet(path).select(*SENSOR_TAGS, "time_ns", *SENSOR_FIELDS, "writes")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --------------------
+# --- result SQL (DuckDB, tables registered as views under their names) -----------------------
 # Each constant states in plain SQL what the query of the same name returns with its default
 # parameters; the tests run both and compare.
 

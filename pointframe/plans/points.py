@@ -183,6 +183,6 @@ def build_write_payloads(spark: SparkSession, root: str, gzip_threshold: int = 1
     return bodies
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) --------------------
+# --- result SQL (DuckDB, tables registered as views under their names) -----------------------
 
 NORMALIZE_TIME_COLUMN_SQL = "SELECT event_id, epoch_us(ts) * 1000 AS time_ns FROM events"

@@ -1,4 +1,4 @@
-"""Comparing query results with reference results."""
+"""Comparing query results with results computed another way."""
 
 from __future__ import annotations
 
