@@ -20,15 +20,25 @@ def utf16_key(key: Column) -> Column:
     return F.encode(key, "UTF-16BE")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and use it in ``body`` (a function of one column) many times.
+
+    A Column reused in Python is copied into the expression tree and evaluated once per
+    copy; inside a lambda it is evaluated once per element.  Binding it as a lambda variable
+    evaluates it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def last_per_key(entries: Column) -> Column:
     """Keep only the last entry of each key (null keys compare equal)."""
-    return F.filter(
-        entries,
+    return let(entries, lambda arr: F.filter(
+        arr,
         lambda x, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
+            F.slice(arr, i + 2, F.greatest(F.size(arr) - i - 1, F.lit(0))),
             lambda y: y["key"].eqNullSafe(x["key"]),
         ),
-    )
+    ))
 
 
 def sort_by_key(entries: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.keys import kv_array, last_per_key, sort_by_key, utf16_key
+from ..functions.keys import kv_array, last_per_key, let, sort_by_key, utf16_key
 from ..functions.numbers import is_finite
 
 FIELD_TYPE = T.StructType([
@@ -76,11 +76,12 @@ def order_tags(tags: Column, tag_order: Column) -> Column:
     """
     # array_distinct keeps the first occurrence of each name, in order.
     wanted = F.array_distinct(F.filter(F.coalesce(tag_order, F.array().cast("array<string>")), _non_empty))
-    ranked = F.transform(tags, lambda x: F.struct(
-        (F.array_position(wanted, x["key"]) == 0).alias("rest"),
-        F.array_position(wanted, x["key"]).alias("rank"),
-        utf16_key(x["key"]).alias("k"), x.alias("e")))
-    return F.transform(F.array_sort(ranked), lambda s: s["e"])
+
+    def ranked(order: Column) -> Column:
+        return F.transform(tags, lambda x: let(F.array_position(order, x["key"]), lambda pos: F.struct(
+            (pos == 0).alias("rest"), pos.alias("rank"), utf16_key(x["key"]).alias("k"), x.alias("e"))))
+
+    return let(wanted, lambda order: F.transform(F.array_sort(ranked(order)), lambda s: s["e"]))
 
 
 def edit_tags(tags: Column, set_: Mapping[str, str], remove: Sequence[str]) -> Column:

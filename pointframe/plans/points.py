@@ -158,15 +158,19 @@ def normalize_time_column(spark: SparkSession, root: str, table: str = "events",
 
 def encode_point_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each point as a line of line protocol, with its request's default tags and tag order."""
-    df = _tagged(spark, root)
-    tags = pts.order_tags(F.col("tags"), F.col("tag_order"))
-    fields = pts.drop_undefined_fields(F.col("fields"))
+    # Each array is computed once as its own column and then referenced, so the error check,
+    # the field count and the text share one evaluation.
+    df = _tagged(spark, root).withColumns({
+        "_tags": pts.order_tags(F.col("tags"), F.col("tag_order")),
+        "_fields": pts.drop_undefined_fields(F.col("fields")),
+        "_time": scaled_time_text(F.col("time_value"), F.col("time_unit")),
+    })
     bad_unit = F.col("time_value").isNotNull() & unit_factor(F.col("time_unit")).isNull()
-    error = (F.when(F.col("measurement").isNull(), F.lit("missing measurement"))
-             .when(pts.has_empty_field_name(fields), F.lit("empty field name"))
-             .when(bad_unit, F.lit("bad time unit")))
-    text = encode.line(F.col("measurement"), tags, fields, scaled_time_text(F.col("time_value"), F.col("time_unit")))
-    return df.select("point_id", F.when(error.isNull(), text).alias("line"), error.alias("error"))
+    df = df.withColumn("error", F.when(F.col("measurement").isNull(), F.lit("missing measurement"))
+                       .when(pts.has_empty_field_name(F.col("_fields")), F.lit("empty field name"))
+                       .when(bad_unit, F.lit("bad time unit")))
+    text = encode.line(F.col("measurement"), F.col("_tags"), F.col("_fields"), F.col("_time"))
+    return df.select("point_id", F.when(F.col("error").isNull(), text).alias("line"), "error")
 
 
 def build_write_payloads(spark: SparkSession, root: str, gzip_threshold: int = 1000,
