@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import unescape_name
+from ..functions.keys import let, unescape_name
 from ..functions.times import unit_factor
 from .scan import running
 
@@ -83,9 +83,11 @@ _TAG_PART = r'^(?:[^\\=]++|' + _ESC + r')*+\z'
 
 def _classify(raw: Column) -> Column:
     """Raw value -> struct(matched, quote, int, bool, float, str) from a single regex pass."""
-    tagged = F.regexp_replace(raw, _VALUE, _VALUE_PARTS)
-    parts = F.split(tagged, "\u0000", 5)
-    return F.struct((tagged != raw).alias("m"), *[F.get(parts, k).alias(n) for k, n in enumerate("qibfs")])
+    def parts(tagged: Column) -> Column:
+        return let(F.split(tagged, "\u0000", 5), lambda pieces: F.struct(
+            (tagged != raw).alias("m"), *[F.get(pieces, k).alias(n) for k, n in enumerate("qibfs")]))
+
+    return let(F.regexp_replace(raw, _VALUE, _VALUE_PARTS), parts)
 
 
 def _typed(c: Column) -> Column:
@@ -111,9 +113,9 @@ def _typed(c: Column) -> Column:
 
 def _split_name(piece: Column, prefix: str) -> Column:
     """struct(ok, key, rest): the key up to the first unescaped '=' and what follows it."""
-    key = F.regexp_extract(piece, prefix, 1)
-    return F.struct((F.substring(piece, F.length(key) + 1, 1) == "=").alias("ok"), key.alias("key"),
-                    F.substr(piece, F.length(key) + 2).alias("rest"))
+    return let(F.regexp_extract(piece, prefix, 1), lambda key: F.struct(
+        (F.substring(piece, F.length(key) + 1, 1) == "=").alias("ok"), key.alias("key"),
+        F.substr(piece, F.length(key) + 2).alias("rest")))
 
 
 def parse(lines: DataFrame, precision: Column, line_col: str = "line") -> DataFrame:
