@@ -64,9 +64,12 @@ def merge_default_tags(tags: Column, defaults: Column) -> Column:
     own = last_per_key(F.filter(tags, lambda x: _non_empty(x["key"])))
     dflt = last_per_key(F.filter(F.coalesce(defaults, F.array().cast(T.ArrayType(TAG_TYPE))),
                                  lambda x: _non_empty(x["key"])))
-    kept = F.filter(own, lambda x: ~F.exists(dflt, lambda d: d["key"] == x["key"]))
-    merged = F.filter(F.concat(kv_array(kept), kv_array(dflt)), lambda x: _non_empty(x["value"]))
-    return sort_by_key(merged)
+
+    def merge(d: Column) -> Column:
+        kept = F.filter(own, lambda x: ~F.exists(d, lambda e: e["key"] == x["key"]))
+        return sort_by_key(F.filter(F.concat(kv_array(kept), kv_array(d)), lambda x: _non_empty(x["value"])))
+
+    return let(dflt, merge)
 
 
 def order_tags(tags: Column, tag_order: Column) -> Column:
@@ -78,8 +81,9 @@ def order_tags(tags: Column, tag_order: Column) -> Column:
     wanted = F.array_distinct(F.filter(F.coalesce(tag_order, F.array().cast("array<string>")), _non_empty))
 
     def ranked(order: Column) -> Column:
-        return F.transform(tags, lambda x: let(F.array_position(order, x["key"]), lambda pos: F.struct(
-            (pos == 0).alias("rest"), pos.alias("rank"), utf16_key(x["key"]).alias("k"), x.alias("e"))))
+        return F.transform(tags, lambda x: F.struct(
+            (F.array_position(order, x["key"]) == 0).alias("rest"), F.array_position(order, x["key"]).alias("rank"),
+            utf16_key(x["key"]).alias("k"), x.alias("e")))
 
     return let(wanted, lambda order: F.transform(F.array_sort(ranked(order)), lambda s: s["e"]))
 
@@ -129,9 +133,9 @@ def field_lookup(fields: Column, key: str, type_: str) -> tuple[Column, Column]:
 
     Missing or null gives null; a value of another type gives null and an error.
     """
-    hit = F.element_at(F.filter(fields, lambda x: x["key"] == F.lit(key)), -1)
-    found = F.when(F.size(F.filter(fields, lambda x: x["key"] == F.lit(key))) > 0, hit)
-    null_value = found.isNull() | field_value_is_null(found)
+    matches = F.filter(fields, lambda x: x["key"] == F.lit(key))
+    found = let(matches, lambda m: F.when(F.size(m) > 0, F.element_at(m, -1)))
+    null_value = F.coalesce(field_value_is_null(found), F.lit(True))
     value = F.when(~null_value & (found["type"] == F.lit(type_)), found[SLOT[type_]])
     error = F.when(~null_value & (found["type"] != F.lit(type_)),
                    F.concat(F.lit(f"field {key} is "), found["type"], F.lit(f", not {type_}")))
@@ -256,9 +260,11 @@ def to_wide(points: DataFrame, tags: Sequence[str], fields: Mapping[str, str], k
     field_map = F.map_from_entries(F.transform(
         F.filter(last_per_key(F.col("fields")), lambda x: x["key"].isNotNull()),
         lambda x: F.struct(x["key"].alias("key"), x.alias("value"))))
+    # The maps are columns of their own, built once and read by every output column.
+    staged = points.withColumns({"_tag_map": tag_map, "_field_map": field_map})
     cols = [F.col(c) for c in keep]
-    cols += [F.try_element_at(tag_map, F.lit(t)).alias(t) for t in tags]
+    cols += [F.try_element_at(F.col("_tag_map"), F.lit(t)).alias(t) for t in tags]
     for name, type_ in fields.items():
-        x = F.try_element_at(field_map, F.lit(name))
+        x = F.try_element_at(F.col("_field_map"), F.lit(name))
         cols.append(F.when(x["type"] == F.lit(type_), x[SLOT[type_]]).alias(name))
-    return points.select(*cols)
+    return staged.select(*cols)
