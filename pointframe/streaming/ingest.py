@@ -44,6 +44,10 @@ def process_records(spark: SparkSession, records: DataFrame, requests: DataFrame
     tag = F.lit(int(epoch))
     (statuses.withColumn("epoch", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(f"{out_root}/statuses"))
+    # This micro-batch's share of the running reject counts (requests never span batches).
+    (_reject_counts(statuses.filter(F.col("status") == vd.REJECTED)).withColumn("epoch", tag)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(f"{out_root}/reject_counts"))
     accepted = statuses.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, known)
     # Types first seen in this micro-batch (over all well-formed lines, as in batch ingest)
@@ -81,12 +85,20 @@ def read_statuses(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/statuses")
 
 
+def _reject_counts(rejected: DataFrame) -> DataFrame:
+    kind = F.when(F.col("parse_error").isNotNull(), lp.error_kind(F.col("parse_error"))).otherwise(F.lit("type_conflict"))
+    return (rejected.groupBy("source", kind.alias("kind"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("batch_id").alias("batches")))
+
+
 def reject_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Running rejected-line counts per (source, kind) over everything ingested so far.
 
-    A request is handled within one micro-batch, so distinct requests add up across batches.
+    Each micro-batch stores its own counts; a request is handled within one micro-batch, so
+    lines and distinct requests add up across micro-batches.
     """
-    rejected = read_statuses(spark, out_root).filter(F.col("status") == vd.REJECTED)
-    kind = F.when(F.col("parse_error").isNotNull(), lp.error_kind(F.col("parse_error"))).otherwise(F.lit("type_conflict"))
-    return (rejected.groupBy("source", kind.alias("kind"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("batch_id").alias("batches")))
+    path = f"{out_root}/reject_counts"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "source string, kind string, lines long, batches long")
+    return (spark.read.parquet(path).groupBy("source", "kind")
+            .agg(F.sum("lines").cast("long").alias("lines"), F.sum("batches").cast("long").alias("batches")))
