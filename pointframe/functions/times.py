@@ -104,7 +104,7 @@ def normalize_time(column: Column, data_type: T.DataType, integer_unit_ns: int =
     told otherwise), null when that overflows; any other type gives null.
     """
     if isinstance(data_type, T.TimestampNTZType):
-        epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
         return F.timestamp_diff("MICROSECOND", epoch, column) * F.lit(NS_PER_US)
     if isinstance(data_type, T.TimestampType):
         return F.unix_micros(column) * F.lit(NS_PER_US)
@@ -120,5 +120,7 @@ def nanos_to_timestamp(time_ns: Column) -> Column:
 
 
 def utc_date(time_ns: Column) -> Column:
-    """UTC calendar date of ``time_ns`` (the partition column of stored tables)."""
-    return F.to_date(nanos_to_timestamp(time_ns))
+    """UTC calendar date of ``time_ns`` (the partition column of stored tables), whatever
+    the session time zone."""
+    days = F.call_function("div", bucket_start(time_ns, NS_PER_DAY), F.lit(NS_PER_DAY).cast("long"))
+    return F.date_from_unix_date(days.cast("int"))
