@@ -106,3 +106,19 @@ def test_coerce_columns_casts_or_warns(spark):
     out, warnings = query.coerce_columns(df, {"a": "integer", "b": "integer", "c": "float", "d": "boolean"})
     assert tuple(out.first()) == (1, "1", 7.0, True)
     assert len(warnings) == 1 and warnings[0].startswith("column b")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from pointframe.functions.times import utc_date
+    from pointframe.plans import points
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = points.normalize_time_column(spark, sf0001).collect()
+        day = spark.range(1).select(utc_date(F.lit(1774743000000000000)).alias("d")).first().d
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = points.normalize_time_column(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tokyo == la and str(day) == "2026-03-29"
