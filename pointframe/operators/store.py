@@ -1,6 +1,9 @@
 """Storage of accepted points: one wide table per database and measurement, partitioned by
 UTC date and by load, plus rejects and quarantine tables and the schema catalogue.
 
+A database folder holds one ``table=<token>`` folder per measurement (see
+:func:`table_token`); measurements with the same columns are written by one job.
+
 A *load* is one ingest of a given input (a batch run over an input folder, or one
 micro-batch of a stream).  Tables are written with dynamic partition overwrite on
 (date, load): re-running a load replaces exactly its own partitions, while other loads'
@@ -18,17 +21,18 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_date
 from .points import SLOT
 
-POINT_COLUMNS = ["database", "measurement", "tags", "fields", "time_ns", "batch_id", "line_number"]
+def table_token(name: str) -> str:
+    """A folder-safe, reversible token for a name: percent-encoding with '+' for '%'.
 
+    Measurement names may hold '/', ',', '=' or spaces.  The token uses only letters,
+    digits and ``_.~-+``, which Spark writes into partition folder names unchanged.
+    """
+    return quote(name, safe="").replace("%", "+")
 
-def measurement_path(spark: SparkSession, root: str, database: str, measurement: str) -> str:
-    """Folder of one measurement's table: ``<root>/<database>/measurement=<name>``.
 
-    Names may hold '/', ',' or spaces; the folder name is escaped the way Spark escapes
-    partition values, so Spark readers and writers agree on it.
-    """
-    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{root.rstrip('/')}/{quote(database, safe='')}/measurement={escape(measurement)}"
+def measurement_path(root: str, database: str, measurement: str) -> str:
+    """Folder of one measurement's table: ``<root>/<database>/table=<token>``."""
+    return f"{root.rstrip('/')}/{table_token(database)}/table={table_token(measurement)}"
 
 
 def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -74,18 +78,21 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
     def write_group(item):
         (database, signature), names = item
         rows = accepted.filter((F.col("database") == database) & F.col("measurement").isin(names))
-        out = [F.col("measurement")]
+        token = F.lit(None).cast("string")
+        for name in names:
+            token = F.when(F.col("measurement") == name, F.lit(table_token(name))).otherwise(token)
+        out = [token.alias("table")]
         out += [F.col("tags")[name].alias(name) for name, role, _ in signature if role == "tag"]
         out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(name)
                 for name, role, data_type in signature if role == "field" and data_type in SLOT]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
-        # Rebalance on (measurement, date): each task writes few partition folders (few files),
-        # and AQE splits a busy day across tasks instead of leaving it in one task.
-        (rows.select(*out).hint("rebalance", "measurement", "date")
+        # Rebalance on (table, date): each task writes few partition folders (few files), and
+        # AQE splits a busy day across tasks instead of leaving it in one task.
+        (rows.select(*out).hint("rebalance", "table", "date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("measurement", "date", "load").parquet(f"{root.rstrip('/')}/{quote(database, safe='')}"))
-        return [(database, m, measurement_path(spark, root, database, m)) for m in names]
+         .partitionBy("table", "date", "load").parquet(f"{root.rstrip('/')}/{table_token(database)}"))
+        return [(database, m, measurement_path(root, database, m)) for m in names]
 
     # Groups are independent jobs; a few run side by side.  Each job stages its files in its
     # own folder before moving them (dynamic partition overwrite), so they do not collide.
@@ -101,6 +108,6 @@ def write_keyed(df: DataFrame, path: str, load: str) -> None:
 
 def read_measurement(spark: SparkSession, root: str, database: str, measurement: str) -> DataFrame:
     """A stored measurement with every tag and field it has had, columns in name order."""
-    df = spark.read.option("mergeSchema", "true").parquet(measurement_path(spark, root, database, measurement))
+    df = spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
     names = sorted(c for c in df.columns if c not in ("time_ns", "batch_no", "line_no", "date", "load"))
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")
