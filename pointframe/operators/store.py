@@ -30,6 +30,29 @@ def table_token(name: str) -> str:
     return quote(name, safe="").replace("%", "+")
 
 
+# Columns every stored table carries next to its tags and fields.
+SYSTEM_COLUMNS = ["time_ns", "batch_no", "line_no", "date", "load", "table"]
+
+
+def stored_names(names: list[str]) -> dict[str, str]:
+    """Column name in storage for each tag or field name.
+
+    Spark matches column names ignoring case, so a name equal (ignoring case) to a system
+    column or to an earlier name is stored with a suffix ``~2``, ``~3``...; every other name
+    is stored as it is.
+    """
+    taken = {c.lower() for c in SYSTEM_COLUMNS}
+    out = {}
+    for name in names:
+        candidate, n = name, 1
+        while candidate.lower() in taken:
+            n += 1
+            candidate = f"{name}~{n}"
+        taken.add(candidate.lower())
+        out[name] = candidate
+    return out
+
+
 def measurement_path(root: str, database: str, measurement: str) -> str:
     """Folder of one measurement's table: ``<root>/<database>/table=<token>``."""
     return f"{root.rstrip('/')}/{table_token(database)}/table={table_token(measurement)}"
@@ -82,8 +105,10 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
         for name in names:
             token = F.when(F.col("measurement") == name, F.lit(table_token(name))).otherwise(token)
         out = [token.alias("table")]
-        out += [F.col("tags")[name].alias(name) for name, role, _ in signature if role == "tag"]
-        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(name)
+        names_in_storage = stored_names([name for name, _, _ in signature])
+        out += [F.col("tags")[name].alias(names_in_storage[name]) for name, role, _ in signature if role == "tag"]
+        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]])
+                .alias(names_in_storage[name])
                 for name, role, data_type in signature if role == "field" and data_type in SLOT]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
@@ -109,5 +134,5 @@ def write_keyed(df: DataFrame, path: str, load: str) -> None:
 def read_measurement(spark: SparkSession, root: str, database: str, measurement: str) -> DataFrame:
     """A stored measurement with every tag and field it has had, columns in name order."""
     df = spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
-    names = sorted(c for c in df.columns if c not in ("time_ns", "batch_no", "line_no", "date", "load"))
+    names = sorted(c for c in df.columns if c not in SYSTEM_COLUMNS)
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")

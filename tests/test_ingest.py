@@ -116,3 +116,18 @@ def test_parse_values_and_escapes(spark):
     assert r.error is None and r.measurement == "h2 o" and r.tags == {"loc": "a,b"} and r.time_ns == 12_000_000
     assert r.fields["s"].s == 'q "x" \\d\nz' and r.fields["i"].i == -7 and r.fields["b"].b is False
     assert r.fields["f"].f == -1500.0 and r.fields["g"].type == "float"
+
+
+def test_names_clashing_with_storage_columns_are_stored(spark, tmp_path):
+    from pointframe import session as sess
+    from pointframe.operators import store
+
+    # made-up lines whose keys clash, ignoring case, with each other and with storage columns
+    records = [(1, 1, 0, "m,Load=a date=1i,table=2i 5\nm,load=b Date=3i 6")]
+    root = make_root(spark, tmp_path, [batch(1)], records)
+    statuses = ig.ingest_line_protocol(spark, root).collect()
+    assert {r.status for r in statuses} == {"accepted"}
+    base = sess.table_dir(spark, root, "ingest") + "/measurements"
+    rows = store.read_measurement(spark, base, "telemetry", "m").orderBy("time_ns").collect()
+    assert [r.time_ns for r in rows] == [5, 6] and len(rows[0]) == 5 + 3
+    assert store.stored_names(["Load", "load", "date"]) == {"Load": "Load~2", "load": "load~3", "date": "date~2"}
