@@ -154,3 +154,29 @@ def sliding_windows(df: DataFrame, by: str, width_ns: int, slide_ns: int, aggs:
     first = bucket_start(F.col(time_col), slide_ns)
     starts = F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)), lambda k: first - k.cast("long") * F.lit(slide_ns))
     return df.withColumn(out, F.explode(starts)).groupBy(by, out).agg(*aggs)
+
+
+def changes(df: DataFrame, by: str, value: str, segment_ns: int, time_col: str = "time_ns",
+            position: Sequence[str] = ("batch_no", "line_no")) -> DataFrame:
+    """Rows where ``value`` differs from the previous non-null value of the same key.
+
+    Rows with a null value are skipped; order is time, then write position.  Each change
+    gives the key, the time and the values before and after.
+    """
+    t = F.col(time_col)
+    rows = df.filter(F.col(value).isNotNull())
+    order = [t, *[F.col(p) for p in position]]
+    me = F.struct(t.alias("t"), *[F.col(p) for p in position], F.col(value).alias("v"))
+    prev = running(rows, me, order, [by], bucket_start(t, segment_ns), "_prev", how="max", inclusive=False)
+    return prev.filter(F.col("_prev").isNotNull() & (F.col("_prev.v") != F.col(value))).select(
+        by, time_col, F.col("_prev.v").alias(f"from_{value}"), F.col(value).alias(f"to_{value}"))
+
+
+def null_rates(df: DataFrame, fields: Sequence[str], day_ns: int, time_col: str = "time_ns") -> DataFrame:
+    """Per UTC day and field: rows, null values and their share, in one aggregation."""
+    day = bucket_start(F.col(time_col), day_ns).alias("day_start_ns")
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.when(F.col(f).isNull(), 1)).alias(f"_n_{f}") for f in fields]
+    wide = df.groupBy(day).agg(*aggs)
+    per_field = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_n_{f}").alias("nulls")) for f in fields])
+    return wide.select("day_start_ns", F.col("_rows").alias("rows"), F.inline(per_field)).select(
+        "day_start_ns", "field", "rows", "nulls", (F.col("nulls") / F.col("rows")).alias("null_rate"))

@@ -314,6 +314,18 @@ def merge_points(spark: SparkSession, root: str, database: str = "telemetry") ->
     return spark.read.parquet(path).select(*SENSOR_TAGS, "time_ns", *SENSOR_FIELDS, "writes")
 
 
+def location_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Moves of each sensor: readings whose location differs from the sensor's previous
+    known location (time order, then write position; readings without location skipped)."""
+    return series.changes(tb.sensor(spark, root), "id", "location", SCAN_SEGMENT_NS).select(
+        "id", "time_ns", "from_location", "to_location")
+
+
+def field_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Data completeness: per UTC day and sensor field, rows, null values and their share."""
+    return series.null_rates(tb.sensor(spark, root), SENSOR_FIELDS, NS_PER_DAY)
+
+
 # --- result SQL (DuckDB, tables registered as views under their names) -----------------------
 # Each constant states in plain SQL what the query of the same name returns with its default
 # parameters; the tests run both and compare.
@@ -479,3 +491,17 @@ SELECT id, location, model, name, time_ns,
                   for f in SENSOR_FIELDS) + """,
   count(*) AS writes
 FROM sensor_data GROUP BY id, location, model, name, time_ns"""
+
+LOCATION_CHANGES_SQL = """
+WITH p AS (SELECT id, time_ns, location,
+                  lag(location) OVER (PARTITION BY id ORDER BY time_ns, batch_no, line_no) AS prev
+           FROM sensor_data WHERE location IS NOT NULL)
+SELECT id, time_ns, prev AS from_location, location AS to_location FROM p
+WHERE prev IS NOT NULL AND prev <> location"""
+
+FIELD_NULL_RATES_SQL = f"""
+SELECT {_floor('time_ns', NS_PER_DAY)} AS day_start_ns, f.field, count(*) AS rows,
+       count(*) FILTER (WHERE f.v IS NULL) AS nulls,
+       count(*) FILTER (WHERE f.v IS NULL) / count(*) AS null_rate
+FROM sensor_data, LATERAL (SELECT unnest([""" + ", ".join(f"{{'field': '{f}', 'v': \"{f}\"}}" for f in SENSOR_FIELDS) + """]) AS f)
+GROUP BY 1, 2"""
