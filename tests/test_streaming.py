@@ -63,3 +63,31 @@ def test_rollup_stream_counts_every_row_in_windows_without_late_rows(spark, tmp_
     late_window = (0, "1")   # sensor 1's minute-2 row arrives after minute 30 was seen
     assert {k: v for k, v in got.items() if k != late_window} == {k: v for k, v in want.items() if k != late_window}
     assert got.get(late_window, 0) in (2, 3)
+
+
+def test_ingest_stream_equals_batch(spark, tmp_path):
+    from pointframe.plans import ingest as ig
+    from pointframe.sources import tables as tb
+    from pointframe.streaming import ingest as si
+    from tests.test_ingest import HOME, batch, make_root
+
+    # made-up requests: a first-seen type set in request 1 and broken in request 3 (strict)
+    records = [(1, 1, 0, "home,room=a temp=1.5 1"), (2, 2, 0, "home,room=b temp=2.5\nbad"),
+               (3, 3, 0, HOME), (4, 4, 0, "m f=1i 9")]
+    root = make_root(spark, tmp_path / "tables", [batch(1), batch(2), batch(3, partial=False), batch(4)], records)
+    recs = tb.lp_records(spark, root)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def start():
+        return si.start_ingest(landing_stream(spark, landing, recs.schema, 1), ig.requests(spark, root),
+                               tb.column_types(spark, root), out, ckpt)
+
+    recs.filter("batch_id <= 2").coalesce(1).write.mode("append").parquet(landing)
+    start().awaitTermination()
+    recs.filter("batch_id > 2").coalesce(1).write.mode("append").parquet(landing)
+    start().awaitTermination()
+    got = Counter(tuple(r) for r in si.read_statuses(spark, out).select(*si.STATUS_COLUMNS).collect())
+    want = Counter(tuple(r) for r in ig.ingest_line_protocol(spark, root, write=False).collect())
+    assert got == want
+    counts = {(r.kind, r.lines) for r in si.reject_counts(spark, out).collect()}
+    assert counts == {(r.kind, r.lines) for r in ig.reject_counts_by_kind(spark, root).collect()}
