@@ -17,8 +17,11 @@ from .scan import running
 
 # A quoted string whose closing quote may be missing at the end of the text.
 _QUOTED_OPEN = r'"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z)'
-# One line of a record: anything but LF outside quotes; LFs inside quotes stay in the line.
-_LINE = r'(?:^|\n)((?:[^"\n]++|' + _QUOTED_OPEN + r')*+)'
+# One line of a record: the measurement and tags (up to the first unescaped space, where a
+# quote is an ordinary character), then the fields and time, where an LF inside a quoted
+# value stays in the line.  A backslash right before an LF or the end is kept as a character.
+_LINE_HEAD = r'(?:[^\\ \n]++|\\[^\n]|\\(?=\n|\z))*+'
+_LINE = r'(?:^|\n)(' + _LINE_HEAD + r'(?: (?:[^"\n]++|' + _QUOTED_OPEN + r')*+)?)'
 
 # A closed quoted string, an escape pair, and the three sections of a line.
 _QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'

@@ -131,3 +131,11 @@ def test_names_clashing_with_storage_columns_are_stored(spark, tmp_path):
     rows = store.read_measurement(spark, base, "telemetry", "m").orderBy("time_ns").collect()
     assert [r.time_ns for r in rows] == [5, 6] and len(rows[0]) == 5 + 3
     assert store.stored_names(["Load", "load", "date"]) == {"Load": "Load~2", "load": "load~3", "date": "date~2"}
+
+
+def test_quote_outside_field_values_does_not_join_lines(spark, tmp_path):
+    # made-up record: a quote in a tag value, then a quoted field value holding a newline
+    records = [(1, 1, 0, 'm,t=a"b f=1\nm s="x\ny",g=2\nlast f=3\\')]
+    root = make_root(spark, tmp_path, [batch(1)], records)
+    got = [(r.line_number, r.line) for r in ig.split_records_into_lines(spark, root).orderBy("line_number").collect()]
+    assert got == [(1, 'm,t=a"b f=1'), (2, 'm s="x\ny",g=2'), (3, "last f=3\\")]
