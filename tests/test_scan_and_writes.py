@@ -44,3 +44,17 @@ def test_rerun_leaves_the_same_rows(spark, sf0001, job):
     first = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
     second = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
     assert first == second and first
+
+
+@pytest.mark.parametrize("job", [m.order_by_time, m.reporting_gaps, m.activity_sessions, m.rate_of_change,
+                                 m.asof_stat_for_temperature, m.late_row_report, m.location_changes])
+def test_results_do_not_depend_on_partitioning(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and one
