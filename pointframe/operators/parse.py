@@ -52,22 +52,41 @@ ERR_TIME = "invalid time"
 ERR_TIME_RANGE = "time out of range"
 
 
+def unique_records(records: DataFrame, request_col: str = "batch_id", seq_col: str = "seq",
+                   id_col: str = "record_id") -> DataFrame:
+    """Records with copies removed, partitioned by (request, position).
+
+    Copies of a record are equal rows, so removing repeats of (request, position, id) is
+    removing repeats of the id.  The repartition spreads a large request over many tasks by
+    position and already satisfies the de-duplication, so record text is shuffled once.
+    """
+    return records.repartition(request_col, seq_col).dropDuplicates([request_col, seq_col, id_col])
+
+
 def record_lines(records: DataFrame, request_col: str = "batch_id", seq_col: str = "seq",
-                 record_col: str = "record", seq_per_segment: int = 4096) -> DataFrame:
+                 record_col: str = "record", id_col: str = "record_id", seq_per_segment: int = 4096) -> DataFrame:
     """Numbered lines of each request's records, as if the records were joined by LF.
 
-    Null and empty records are skipped.  A record splits at LF except inside a quoted value;
-    a quote still open at the end of the record closes there.  One trailing CR is removed.
-    Blank lines keep their number but give no row.  Line numbers need the line count of all
-    earlier records of the request: a running sum carried segment by segment over ``seq``,
-    so a large request never lands in one task.
+    Copies of a record (same id) count once; null and empty records are skipped.  A record
+    splits at LF except inside a quoted field value; a quote still open at the end of the
+    record closes there.  One trailing CR is removed.  Blank lines keep their number but
+    give no row.
+
+    Line numbers need the line count of all earlier records of the request.  The counts are
+    taken from the records where they are read and de-duplicated as slim rows; a running sum
+    carried segment by segment over ``seq`` gives each record its offset, which is joined
+    back by (request, position).  The record text itself is shuffled once, and no request is
+    gathered in one task.
     """
     present = records.filter(F.col(record_col).isNotNull() & (F.col(record_col) != ""))
-    split = present.select(request_col, seq_col, F.regexp_extract_all(F.col(record_col), F.lit(_LINE), 1).alias("_lines"))
-    split = split.withColumn("_n", F.size("_lines").cast("long"))
-    numbered = running(split, F.col("_n"), [F.col(seq_col)], [request_col],
-                       F.call_function("div", F.col(seq_col), F.lit(seq_per_segment)), "_before",
-                       how="sum", inclusive=False)
+    lines_of = F.regexp_extract_all(F.col(record_col), F.lit(_LINE), 1)
+    counts = (present.select(request_col, seq_col, id_col, F.size(lines_of).cast("long").alias("_n"))
+              .dropDuplicates([request_col, seq_col, id_col]))
+    offsets = running(counts, F.col("_n"), [F.col(seq_col)], [request_col],
+                      F.call_function("div", F.col(seq_col), F.lit(seq_per_segment)), "_before",
+                      how="sum", inclusive=False).select(request_col, seq_col, "_before")
+    split = unique_records(present, request_col, seq_col, id_col).select(request_col, seq_col, lines_of.alias("_lines"))
+    numbered = split.join(offsets, [request_col, seq_col])
     exploded = numbered.select(request_col, "_before", F.posexplode("_lines").alias("_pos", "_line"))
     line = F.regexp_replace(F.col("_line"), r"\r\z", "")
     return (exploded.select(request_col, (F.col("_before") + F.col("_pos") + 1).alias("line_number"), line.alias("line"))

@@ -26,11 +26,11 @@ def requests(spark: SparkSession, root: str, default_database: str = DEFAULT_DAT
 
 def unique_records(spark: SparkSession, root: str) -> DataFrame:
     """Records with copies (same record_id) delivered once."""
-    return tb.lp_records(spark, root).dropDuplicates(["record_id"])
+    return lp.unique_records(tb.lp_records(spark, root))
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lp.record_lines(unique_records(spark, root))
+    return lp.record_lines(tb.lp_records(spark, root))
 
 
 def parsed_lines(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -38,7 +38,7 @@ def process_records(spark: SparkSession, records: DataFrame, requests: DataFrame
                     out_root: str, epoch: int, write_points: bool = True) -> None:
     """Ingest one micro-batch of records (whole requests) and write its outputs for ``epoch``."""
     known = known_columns(spark, catalogue, f"{out_root}/learned_columns", epoch)
-    lines = lp.record_lines(records.dropDuplicates(["record_id"])).join(requests, "batch_id", "left")
+    lines = lp.record_lines(records).join(requests, "batch_id", "left")
     parsed = lp.parse(lines, F.col("precision")).checkpoint(eager=True)
     statuses = vd.line_statuses(parsed, known).checkpoint(eager=True)
     tag = F.lit(int(epoch))
