@@ -58,9 +58,12 @@ def unique_records(records: DataFrame, request_col: str = "batch_id", seq_col: s
 
     Copies of a record are equal rows, so removing repeats of (request, position, id) is
     removing repeats of the id.  The repartition spreads a large request over many tasks by
-    position and already satisfies the de-duplication, so record text is shuffled once.
+    position and already satisfies the de-duplication, so record text is shuffled once.  Its
+    partition count is the session's shuffle partitions: parsing costs CPU per line, not
+    per byte, so these partitions must not be merged by size.
     """
-    return records.repartition(request_col, seq_col).dropDuplicates([request_col, seq_col, id_col])
+    n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(n, request_col, seq_col).dropDuplicates([request_col, seq_col, id_col])
 
 
 def record_lines(records: DataFrame, request_col: str = "batch_id", seq_col: str = "seq",
