@@ -5,7 +5,8 @@ probability r - floor(r).  Drawing those extra copies independently would miss t
 chance.  The cube method instead moves all probabilities of a block together, in directions that
 leave the expected number of words and of documents unchanged, until they reach 0 or 1.  At most
 two documents per block stay undecided; they are gathered into new blocks, and so on, until one
-block per source is left, where dropping the constraints one by one settles the last few.
+block per source is left.  There the last few documents are settled together, by the choice that
+comes nearest to the target.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pointframe.llm.storage import settle, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
-BLOCK = 1024
+BLOCK = 1024     # documents whose probabilities move together
+LANDING = 12     # documents of a source's last block that are settled at once
 _UNIT = "source_no int, doc_id long, size long, n long, p double"
 
 
@@ -47,29 +49,18 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
     return out
 
 
-def _direction(sizes: list[float]) -> tuple[float, ...]:
-    """A move of up to three probabilities that keeps their sum and the expected words."""
-    if len(sizes) == 3:
-        a, b, c = sizes
-        return (b - c, c - a, a - b) if not a == b == c else (1.0, -1.0, 0.0)
-    return (1.0, -1.0) if len(sizes) == 2 else (1.0,)
-
-
-def balance(p: np.ndarray, sizes: np.ndarray, rng: np.random.Generator, land: bool) -> np.ndarray:
-    """Move the probabilities ``p`` to 0 or 1; without ``land`` up to two stay in between."""
-    p, sizes, luck = p.astype(float).tolist(), sizes.astype(float).tolist(), rng.random(len(p) + 3).tolist()
+def balance(p: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Move the probabilities ``p`` to 0 or 1, all but two of them at most."""
+    p, sizes, luck = p.astype(float).tolist(), sizes.astype(float).tolist(), rng.random(len(p)).tolist()
     active: list[int] = []
     waiting = iter([i for i, x in enumerate(p) if 0 < x < 1])
     while True:
         while len(active) < 3 and (i := next(waiting, None)) is not None:
             active.append(i)
-        if not active or len(active) < 3 and not land:
+        if len(active) < 3:
             return np.array(p)
-        if len(active) == 2:  # one of the two constraints has to go: keep the words
-            a, b = (sizes[i] for i in active)
-            move = (b, -a) if a and b else (1.0, -1.0)
-        else:
-            move = _direction([sizes[i] for i in active])
+        a, b, c = (sizes[i] for i in active)
+        move = (b - c, c - a, a - b) if not a == b == c else (1.0, -1.0, 0.0)
         pairs = [(p[i], u) for i, u in zip(active, move) if u]
         up = min((1 - x) / u if u > 0 else x / -u for x, u in pairs)
         down = min(x / u if u > 0 else (1 - x) / -u for x, u in pairs)
@@ -80,13 +71,28 @@ def balance(p: np.ndarray, sizes: np.ndarray, rng: np.random.Generator, land: bo
         active = [i for i in active if 0 < p[i] < 1]
 
 
-def _flight(land: bool):
+def land(p: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Settle a few probabilities at once: the choice that comes nearest to the expected words,
+    and among equals to the expected number of documents."""
+    open_ = np.flatnonzero((p > 0) & (p < 1))
+    chosen = (np.arange(1 << len(open_))[:, None] >> np.arange(len(open_))) & 1
+    words = np.abs(chosen @ sizes[open_] - p[open_] @ sizes[open_]) / max(sizes.sum(), 1)
+    rows = np.abs(chosen.sum(axis=1) - p[open_].sum()) / max(len(p), 1)
+    out = p.copy()
+    out[open_] = chosen[np.argmin(words + rows / 100)]
+    return out
+
+
+def _flight(last: bool):
     def fly(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        seed = np.random.default_rng([int(k) for k in key])
-        # large documents first: what stays undecided to the end, and is rounded, is then small
-        block = block.sort_values(["size", "doc_id", "n"], ascending=False, kind="stable")
-        p = balance(block["p"].to_numpy(), (block["size"] * block["n"]).to_numpy(), seed, land)
-        return block.assign(p=p)[["source_no", "doc_id", "size", "n", "p"]]
+        rng = np.random.default_rng([int(k) for k in key])
+        block = block.sort_values(["size", "doc_id", "n"], kind="stable")
+        p, words = block["p"].to_numpy(float).copy(), (block["size"] * block["n"]).to_numpy(float)
+        order = rng.permutation(len(p))
+        if last:  # some documents of every length are kept for the landing
+            order = order[~np.isin(order, np.linspace(0, len(p) - 1, LANDING).astype(int))]
+        p[order] = balance(p[order], words[order], rng)
+        return block.assign(p=land(p, words) if last else p)[["source_no", "doc_id", "size", "n", "p"]]
 
     return fly
 
@@ -99,12 +105,12 @@ def choose_extra(units: DataFrame) -> DataFrame:
     done, level = [], 0
     while True:
         most = units.groupBy("source_no").count().agg(F.max("count")).first()[0] or 0
-        land = most <= BLOCK
+        last = most <= BLOCK
         spread = F.pmod(F.xxhash64(F.lit(level), "doc_id", "size"), F.lit(-(-most // BLOCK) or 1)).cast("int")
         flown = settle(units.withColumn("block", spread).groupBy("source_no", "block")
-                       .applyInPandas(_flight(land), _UNIT), "balanced-units")
+                       .applyInPandas(_flight(last), _UNIT), "balanced-units")
         done.append(flown.filter("p in (0, 1)"))
-        if land:
+        if last:
             return reduce(DataFrame.unionByName, done)
         units, level = flown.filter("p not in (0, 1)"), level + 1
 
