@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.llm.storage import table
@@ -104,13 +104,14 @@ class _Rows(dict):
 
     def __missing__(self, token: str) -> int:
         parts = letters(token)
+        scores = [found for part in parts if (found := self.model.score(part))]
         row = 0
         if parts:
             row, self.used = self.used, self.used + 1
             if row == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[row, :self.size] = np.sum([s for p in parts if (s := self.model.score(p))] or [[0.0]], axis=0)
-            self.table[row, self.size] = len(parts)
+            total = scores[0] if len(scores) == 1 else [sum(x) for x in zip(*scores)] or [0.0] * self.size
+            self.table[row] = (*total, len(parts))
         self[token] = row
         return row
 
@@ -120,22 +121,20 @@ class _Rows(dict):
             self.used = 1
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, lang_pred and score (probability of that language, 0 to 1) of every row.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """Struct of lang and score (probability of that language, 0 to 1) of a text.
 
     A null text, or one without letters, is ``und`` with score 0; so is every text if the model
-    knows no language.  Ties go to the first language by name.  Only the text is used.
+    knows no language.  Ties go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+    @F.pandas_udf("lang string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = _Rows(model)
         for batch in batches:
             langs, scores = [], []
-            for text in batch["text"]:
+            for text in batch:
                 found = np.fromiter(map(rows.__getitem__, (text or "").split()), np.int64)
-                total = rows.table[found].sum(axis=0) if len(found) else np.zeros(rows.size + 1)
+                total = rows.table[found].sum(axis=0)
                 rows.trim()
                 if not total[-1] or not model.languages:
                     langs.append(UNKNOWN)
@@ -144,13 +143,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                 best = int(total[:-1].argmax())
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(total[:-1] - total[best]).sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": langs, "score": scores})
+            yield pd.DataFrame({"lang": langs, "score": scores})
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInPandas(predict, "doc_id long, lang_pred string, score double"))
+    return predict(text.cast("string"))
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of documents that is kept out of training."""
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(3)) == 1, F.lit(False))
 
@@ -158,13 +156,18 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def identify_documents(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, from a model of the documents outside the held-out third."""
     docs = table(spark, root, "documents")
-    found = identify(docs, train(docs.filter(~held_out()).select("text", "lang")))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    model = train(docs.filter(~held_out()).select("text", "lang"))
+    return (docs.select("doc_id", held_out().alias("held_out"), language_of(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 
 def with_language(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, in their own columns.
 
-    Texts that are null or hold no letters are rejected.
+    The model is learnt from those of ``docs`` that have a language; without any, all documents
+    with letters stay.
     """
-    return docs.filter(F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}"))
+    model = train(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.filter(F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}"))
+    return docs.filter(language_of(F.col("text"), model)["lang"] != UNKNOWN)

@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.llm.storage import settle, table
@@ -27,7 +27,7 @@ LANDING = 12     # documents of a source's last block that are settled at once
 _UNIT = "source_no int, doc_id long, size long, n long, p double"
 
 
-def word_count(text: str) -> F.Column:
+def word_count(text: str) -> Column:
     """Number of words between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 

@@ -150,8 +150,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select("doc_id", "set_key", "cluster", own.alias("own"),
                      F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
              .select("doc_id", "set_key", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = (texts.join(tasks, "doc_id").groupBy("cluster", "i", "j")
-             .applyInPandas(lambda block: _link_block(block), "a long, b long"))
+    # tasks grow with the corpus, so they are never broadcast
+    links = (texts.join(tasks.hint("merge"), "doc_id").groupBy("cluster", "i", "j")
+             .applyInPandas(_link_block, "a long, b long"))
 
     groups = components(links)
     joined = groups.join(sets.select(F.col("set_key").alias("node"), "doc_id"), "node")
