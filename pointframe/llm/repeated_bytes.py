@@ -6,7 +6,7 @@ every string of ``LENGTH`` bytes belongs to exactly one phrase.  The phrases for
 which a text that was copied a thousand times appears once.
 
 Phrases are sorted by trigger and content.  A phrase that a document with a smaller id also has is
-repeated as a whole.  Where different phrases follow the same trigger, their strings of ``LENGTH``
+repeated as a whole.  Where different phrases agree on a trigger and the text on one side, their strings of ``LENGTH``
 bytes are sorted too and compared one by one.  A full suffix array would order strings beyond that
 length, which the result does not depend on.
 """
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointframe.llm.storage import settle, table
@@ -29,6 +29,7 @@ from pointframe.llm.tokens import mix, text_bytes
 LENGTH = 50                  # bytes of the shortest repeated passage
 TRIGGER = 20                 # bytes of a trigger
 _NEAR = LENGTH - TRIGGER + 1  # triggers within one passage
+_SIDE = (LENGTH - TRIGGER) // 2
 _BLOCK = 1 << 20
 _PHRASES_PER_GROUP = 1_000_000
 _BASE = pow(3, 1001, 1 << 64)
@@ -51,6 +52,7 @@ class Phrases(NamedTuple):
     last: np.ndarray
     trigger: np.ndarray
     content: np.ndarray
+    sides: np.ndarray    # a byte for the text left of the trigger, one for that right of it
     strings: np.ndarray  # hash of the string of LENGTH bytes at every position of the block
     begin: int           # position of the block
 
@@ -95,8 +97,13 @@ def parse(data: np.ndarray, at: np.ndarray) -> Iterator[Phrases]:
         edges = np.flatnonzero(cut)
         first, last = edges[:-1][whole[edges[:-1]]], edges[1:][whole[edges[:-1]]] - 1
         content = mix((sums[last + LENGTH] - sums[first]) * _DOWN[first] + (last - first).astype(np.uint64))
+        # every string holds the trigger and, on its left or on its right, _SIDE more bytes
+        at_trigger = place[first]
+        left, right = np.maximum(at_trigger - _SIDE, first), np.minimum(at_trigger + TRIGGER + _SIDE, last + LENGTH)
+        sides = ((mix((sums[at_trigger + TRIGGER] - sums[left]) * _DOWN[left]) >> np.uint64(56) << np.uint64(8))
+                 | (mix((sums[right] - sums[at_trigger]) * _DOWN[at_trigger]) >> np.uint64(56))).astype(np.uint16)
         strings = mix((sums[LENGTH:] - sums[:len(place)]) * _DOWN[:len(place)])
-        yield Phrases(first + begin, last + begin, windows[place[first]], content, strings, begin)
+        yield Phrases(first + begin, last + begin, windows[at_trigger], content, sides, strings, begin)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -108,12 +115,12 @@ def _parse_batches(groups: int):
         for batch in batches:
             data, at = text_bytes(batch["text"])
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            found = [(p.trigger, p.content, ids[np.searchsorted(at[1:], p.first, side="right")]) for p in parse(data, at)]
+            found = [(p.trigger, p.content, p.sides, ids[np.searchsorted(at[1:], p.first, side="right")]) for p in parse(data, at)]
             if not found:
                 continue
-            trigger, content, doc = (np.concatenate(x) for x in zip(*found))
+            trigger, content, sides, doc = (np.concatenate(x) for x in zip(*found))
             order = np.lexsort((doc, content, trigger))
-            trigger, content, doc = trigger[order], content[order], doc[order]
+            trigger, content, sides, doc = trigger[order], content[order], sides[order], doc[order]
             same = np.zeros(len(doc), bool)
             same[1:] = (trigger[1:] == trigger[:-1]) & (content[1:] == content[:-1])
             head = doc[np.maximum.accumulate(np.where(same, 0, np.arange(len(doc))))]
@@ -124,11 +131,12 @@ def _parse_batches(groups: int):
             group, late = group[by], same[by]
             numbers, begins = np.unique(group, return_index=True)
             bounds = np.append(begins, len(group))
-            columns = {"trigger": [], "content": [], "doc": [], "late_content": [], "late_doc": []}
+            columns = {"trigger": [], "content": [], "sides": [], "doc": [], "late_content": [], "late_doc": []}
             for a, b in zip(bounds[:-1], bounds[1:]):
                 new, old = by[a:b][~late[a:b]], by[a:b][late[a:b]]
                 columns["trigger"].append((trigger[new] >> np.uint64(32)).astype(np.uint32).tobytes())
                 columns["content"].append(content[new].tobytes())
+                columns["sides"].append(sides[new].tobytes())
                 columns["doc"].append(doc[new].tobytes())
                 columns["late_content"].append(content[old].tobytes())
                 columns["late_doc"].append(doc[old].tobytes())
@@ -143,15 +151,19 @@ def _compare(group: pa.Table) -> pa.Table:
     read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
     trigger, content, doc = read("trigger", np.uint32), read("content", np.uint64), read("doc", np.int64)
     order = np.lexsort((doc, content, trigger))
-    trigger, content, doc = trigger[order], content[order], doc[order]
+    trigger, content, doc, sides = trigger[order], content[order], doc[order], read("sides", np.uint16)[order]
     n = len(doc)
     new_trigger = np.append(True, trigger[1:] != trigger[:-1])[:n]
     new_phrase = new_trigger | np.append(True, content[1:] != content[:-1])[:n]
     which = np.cumsum(new_trigger) - 1
     begins = np.flatnonzero(new_trigger)
-    several = np.bincount(which[new_phrase], minlength=len(begins)) > 1
-    shared = (np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)) if n else several
-    open_ = new_phrase & (several & shared)[which]
+    open_ = np.zeros(n, bool)
+    if n:
+        shared = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
+        heads = np.flatnonzero(new_phrase & shared[which])
+        for side in (sides >> 8, sides & 255):  # different phrases that agree on one side
+            _, key, times = np.unique(which[heads] * 256 + side[heads], return_inverse=True, return_counts=True)
+            open_[heads[times[key] > 1]] = True
     first = doc[np.maximum.accumulate(np.where(new_phrase, np.arange(n), 0))] if n else doc
     known = ~new_phrase & (doc > first)
     docs = np.concatenate([doc[known], read("late_doc", np.int64), doc[open_]])
@@ -224,7 +236,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total / _NEAR / _PHRASES_PER_GROUP))
     parsed = texts.filter("doc_id is not null").mapInArrow(
-        _parse_batches(groups), "part long, trigger binary, content binary, doc binary, late_content binary, late_doc binary")
+        _parse_batches(groups), "part long, trigger binary, content binary, sides binary, doc binary, late_content binary, late_doc binary")
     found = parsed.groupBy("part").applyInArrow(_compare, "id long, known array<long>, open array<long>")
     found = found.groupBy("id").agg(F.flatten(F.collect_list("known")).alias("known"),
                                     F.flatten(F.collect_list("open")).alias("open"))
@@ -232,8 +244,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     opened = texts.join(found.filter(F.size("open") > 0).hint("merge"), F.col("doc_id") == F.col("id"))
     strings = opened.select("doc_id", "text", "open").mapInArrow(_strings, "string long, place long, id long")
-    first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    places = (strings.join(first, "string").filter("id > first").groupBy(F.col("id").alias("_id"))
+    first = F.min("id").over(Window.partitionBy("string"))
+    places = (strings.withColumn("first", first).filter("id > first").groupBy(F.col("id").alias("_id"))
               .agg(F.collect_set("place").alias("places")))
     return (texts.join(found.select("id", "known").hint("merge"), F.col("doc_id") == F.col("id"), "left")
             .join(places.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
