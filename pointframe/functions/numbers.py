@@ -19,19 +19,16 @@ def _plain(sci: Column) -> Column:
     return F.concat(sign, F.when(exp >= n - 1, whole).when(exp >= 0, split).otherwise(small))
 
 
-def float_text(x: Column) -> Column:
-    """A finite double as a plain decimal: no exponent or grouping, the shortest digits that
-    read back to the same value, at least one fraction digit (2.0, 10000000.0, 0.00000015).
+def _shortest(x: Column) -> Column:
+    """Scientific text of the fewest digits, 15 to 17, that read back to ``x``."""
+    tries = [F.format_string(f"%.{digits - 1}E", x) for digits in (15, 16, 17)]
+    return F.coalesce(*[F.when(t.cast("double") == x, t) for t in tries[:-1]], tries[-1])
 
-    The digits come from the JVM's double-to-text conversion, which is already plain between
-    1e-3 and 1e7; other magnitudes are rewritten without the exponent.  When the JVM gives
-    more than 17 significant digits (it sometimes does for large magnitudes), the correctly
-    rounded 17 digits are used instead.
-    """
-    text = x.cast("string")
-    significant = F.length(F.regexp_replace(F.substring_index(text, "E", 1), "^[-0.]+|[^0-9]", ""))
-    digits = F.when(significant > 17, F.format_string("%.16E", x)).otherwise(text)
-    return F.when(x.isNull(), None).when(~text.contains("E") & (significant <= 17), text).otherwise(_plain(digits))
+
+def _may_be_long(text: Column) -> Column:
+    """True for texts that may not be the shortest: 17 digits, or 16 with an exponent."""
+    digits = F.length(F.regexp_replace(F.substring_index(text, "E", 1), "^[-0.]+|[^0-9]", ""))
+    return (F.length(text) > 17) & (digits >= F.when(text.contains("E"), 16).otherwise(17))
 
 
 def with_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -40,21 +37,28 @@ def with_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     Done in separate projections so each intermediate text is computed once and the
     generated code stays small when many columns are formatted at once.
     """
-    def sig(c: Column) -> Column:
-        # A text of at most 18 characters cannot hold more than 17 digits.
-        return F.when(F.length(c) > 18,
-                      F.length(F.regexp_replace(F.substring_index(c, "E", 1), "^[-0.]+|[^0-9]", ""))).otherwise(0)
-
     df = df.withColumns({f"_ft_{o}": F.col(src).cast("string") for o, src in columns.items()})
-    df = df.withColumns({f"_fs_{o}": sig(F.col(f"_ft_{o}")) for o in columns})
-    df = df.withColumns({f"_fd_{o}": F.when(F.col(f"_fs_{o}") > 17, F.format_string("%.16E", F.col(src)))
+    df = df.withColumns({f"_fs_{o}": _may_be_long(F.col(f"_ft_{o}")) for o in columns})
+    df = df.withColumns({f"_fd_{o}": F.when(F.col(f"_fs_{o}"), _shortest(F.col(src)))
                          .otherwise(F.col(f"_ft_{o}")) for o, src in columns.items()})
     df = df.withColumns({o: F.when(F.col(src).isNull(), None)
-                         .when(~F.col(f"_ft_{o}").contains("E") & (F.col(f"_fs_{o}") <= 17), F.col(f"_ft_{o}"))
-                         .otherwise(_plain(F.col(f"_fd_{o}"))) for o, src in columns.items()})
+                         .when(F.col(f"_fd_{o}").contains("E"), _plain(F.col(f"_fd_{o}")))
+                         .otherwise(F.col(f"_fd_{o}")) for o, src in columns.items()})
     return df.drop(*[f"_{k}_{o}" for o in columns for k in ("ft", "fs", "fd")])
 
 
+def float_text(x: Column) -> Column:
+    """A finite double as a plain decimal: no exponent or grouping, the shortest digits that
+    read back to the same value, at least one fraction digit (2.0, 10000000.0, 0.00000015).
+
+    The JVM's own text is used unless it is long; it is then not always the shortest, so fewer
+    digits are tried.
+    """
+    text = x.cast("string")
+    digits = F.when(_may_be_long(text), _shortest(x)).otherwise(text)
+    return F.when(x.isNull(), None).when(digits.contains("E"), _plain(digits)).otherwise(digits)
+
+
 def is_finite(x: Column) -> Column:
     """True for a non-null double that is neither NaN nor infinite."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))

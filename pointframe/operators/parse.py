@@ -19,13 +19,15 @@ from .scan import running
 _QUOTED_OPEN = r'"(?:[^"\\]++|\\[\s\S])*+(?:"|\\?\z)'
 # One line of a record: the measurement and tags (up to the first unescaped space, where a
 # quote is an ordinary character), then the fields and time, where an LF inside a quoted
-# value stays in the line.  A backslash right before an LF or the end is kept as a character.
-_LINE_HEAD = r'(?:[^\\ \n]++|\\[^\n]|\\(?=\n|\z))*+'
-_LINE = r'(?:^|\n)(' + _LINE_HEAD + r'(?: (?:[^"\n]++|' + _QUOTED_OPEN + r')*+)?)'
+# value stays in the line.  Records are read with an LF in front, so that no match is empty and
+# a record's own leading LF gives a blank line.
+_LINE_HEAD = r'(?:[^\\ \n]++|\\ ?)*+'
+_LINE = r'\n(' + _LINE_HEAD + r'(?: (?:[^"\n]++|' + _QUOTED_OPEN + r')*+)?)'
 
-# A closed quoted string, an escape pair, and the three sections of a line.
+# A closed quoted string, a backslash with the character it escapes if that is a separator (a
+# backslash before anything else stands for itself), and the three sections of a line.
 _QUOTED = r'"(?:[^"\\]++|\\[\s\S])*+"'
-_ESC = r'\\[\s\S]'
+_ESC = r'\\[ ,=]?'
 _SERIES = r'((?:[^\\ ]++|' + _ESC + r')*+)'
 _FIELDSEC = r'((?:[^\\" ]++|' + _ESC + r'|' + _QUOTED + r')*+)'
 
@@ -82,7 +84,7 @@ def record_lines(records: DataFrame, request_col: str = "batch_id", seq_col: str
     gathered in one task.
     """
     present = records.filter(F.col(record_col).isNotNull() & (F.col(record_col) != ""))
-    lines_of = F.regexp_extract_all(F.col(record_col), F.lit(_LINE), 1)
+    lines_of = F.regexp_extract_all(F.concat(F.lit("\n"), record_col), F.lit(_LINE), 1)
     counts = (present.select(request_col, seq_col, id_col, F.size(lines_of).cast("long").alias("_n"))
               .dropDuplicates([request_col, seq_col, id_col]))
     offsets = running(counts, F.col("_n"), [F.col(seq_col)], [request_col],

@@ -151,8 +151,8 @@ def coerce_field(x: Column, declared: Column) -> Column:
     without a warning.
     """
     is_null = field_value_is_null(x)
-    f_to_i = (x["type"] == "float") & (declared == "integer") & is_finite(x["f"]) & \
-        (F.abs(x["f"]) < F.lit(9.2e18))
+    f_to_i = ((x["type"] == "float") & (declared == "integer") & is_finite(x["f"])
+              & (x["f"] >= F.lit(-2.0 ** 63)) & (x["f"] < F.lit(2.0 ** 63)))
     i_to_f = (x["type"] == "integer") & (declared == "float")
     same = x["type"] == declared
     null_d = F.lit(None).cast("double")

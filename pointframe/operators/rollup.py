@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.times import bucket_start, utc_date
 
@@ -60,6 +61,17 @@ def write_by_day(df: DataFrame, path: str, time_col: str = "time_ns") -> None:
      .partitionBy("date").parquet(path))
 
 
+def read_back(spark: SparkSession, path: str, schema: T.StructType, condition: str = "true") -> DataFrame:
+    """What a job has written to ``path``; nothing where it had no rows to write.
+
+    The schema is given, since a folder without files has none.  ``condition`` may use the
+    partition columns.
+    """
+    known = {f.name for f in schema}
+    parts = [T.StructField(c, T.StringType()) for c in ("date", "load") if c not in known]
+    return spark.read.schema(T.StructType([*schema.fields, *parts])).parquet(path).filter(condition).select(*schema.names)
+
+
 def merge_points(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
                  position: Sequence[str] = ("batch_no", "line_no")) -> DataFrame:
     """Fold repeated writes of a point (``keys``, null equal to null) into one row.

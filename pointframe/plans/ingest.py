@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import session as sess
 from ..functions.times import NS_PER_HOUR, bucket_start
 from ..operators import parse as lp
-from ..operators import store, validate as vd
+from ..operators import rollup, store, validate as vd
 from ..operators.scan import running
 from ..sources import tables as tb
 
@@ -56,6 +56,9 @@ def statuses(spark: SparkSession, root: str, partial: Column | None = None,
     return vd.line_statuses(staged_parsed_lines(spark, root, default_database), tb.column_types(spark, root), partial)
 
 
+LOG_COLUMNS = ["batch_id", "line_number", "database", "measurement", "time_ns", "status", "error"]
+
+
 def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables: str = "ingest") -> str:
     """Write the line log, accepted points per measurement and one reject row per rejected line.
 
@@ -64,8 +67,7 @@ def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables:
     """
     base = sess.table_dir(spark, root, tables)
     lines = lines.persist()
-    log = lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error",
-                       "source", F.col("line").alias("original_line"))
+    log = lines.select(*LOG_COLUMNS, "source", F.col("line").alias("original_line"))
     store.write_keyed(log, f"{base}/lines", load)
     accepted = lines.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, tb.column_types(spark, root))
@@ -89,7 +91,9 @@ def ingest_line_protocol(spark: SparkSession, root: str, default_database: str =
     """
     lines = statuses(spark, root, None, default_database)
     if write:
-        lines = spark.read.parquet(_store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}"))
+        schema = lines.select(*LOG_COLUMNS).schema
+        log = _store(spark, root, lines, load=f"batch-{sess.dataset_key(root)}")
+        lines = rollup.read_back(spark, log.rpartition("/")[0], schema, f"load = '{log.rpartition('=')[2]}'")
     return lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error")
 
 
@@ -255,9 +259,12 @@ def dedupe_resent_records(spark: SparkSession, root: str, requests_per_segment:
                    "_prev", how="max", inclusive=False)
     cand = prev.filter((F.col("attempt") == 2) & F.col("_prev").isNotNull()).select(
         F.col("batch_id").alias("_r"), F.col("_prev").alias("_p"))
-    mine = recs.join(cand, recs.batch_id == cand._r).select("_r", "_p", "seq", F.col("record").alias("_mine"))
-    theirs = recs.join(cand, recs.batch_id == cand._p).select("_r", "_p", "seq", F.col("record").alias("_theirs"))
-    differ = (mine.join(theirs, ["_r", "_p", "seq"], "full_outer")
+    # Records are matched by their place in the request, so other seq numbers make no difference.
+    ranked = running(recs, F.lit(1).cast("long"), [F.col("seq"), F.col("record_id")], ["batch_id"],
+                     F.call_function("div", F.col("seq"), F.lit(4096)), "_place", how="sum")
+    mine = ranked.join(cand, ranked.batch_id == cand._r).select("_r", "_place", F.struct("record").alias("_mine"))
+    theirs = ranked.join(cand, ranked.batch_id == cand._p).select("_r", "_place", F.struct("record").alias("_theirs"))
+    differ = (mine.join(theirs, ["_r", "_place"], "full_outer")
               .filter(~F.col("_mine").eqNullSafe(F.col("_theirs")))
               .select("_r").distinct())
     resends = cand.join(differ, "_r", "left_anti").select(F.col("_r").alias("batch_id"))

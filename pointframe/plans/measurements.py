@@ -170,8 +170,9 @@ def downsample_write_back(spark: SparkSession, root: str, database: str = "telem
     Written partitioned by UTC date with whole days replaced, so a re-run leaves the same rows.
     """
     path = sess.table_dir(spark, root, f"{database}/stat_downsampled")
-    rollup.write_by_day(_stat_rollup(tb.stat(spark, root)), path)
-    return spark.read.parquet(path).select("time_ns", "avg", "max")
+    points = _stat_rollup(tb.stat(spark, root))
+    rollup.write_by_day(points, path)
+    return rollup.read_back(spark, path, points.schema).select("time_ns", "avg", "max")
 
 
 def backfill_rollup_late_days(spark: SparkSession, root: str, since_batch_no: int | None = None,
@@ -183,14 +184,14 @@ def backfill_rollup_late_days(spark: SparkSession, root: str, since_batch_no: in
     stat = tb.stat(spark, root)
     if since_batch_no is None:
         lo, hi = stat.agg(F.min("batch_no"), F.max("batch_no")).first()
-        since_batch_no = (lo + hi) // 2
+        since_batch_no = ((lo or 0) + (hi or 0)) // 2
     day = bucket_start(F.col("time_ns"), NS_PER_DAY)
     touched = stat.filter(F.col("batch_no") >= F.lit(int(since_batch_no))).select(day.alias("_day")).distinct()
     rows = stat.withColumn("_day", day).join(touched, "_day", "left_semi").drop("_day")
     points = _stat_rollup(rows)
     path = sess.table_dir(spark, root, f"{database}/stat_downsampled")
     rollup.write_by_day(points, path)
-    written = spark.read.parquet(path).withColumn("_day", bucket_start(F.col("time_ns"), NS_PER_DAY))
+    written = rollup.read_back(spark, path, points.schema).withColumn("_day", bucket_start(F.col("time_ns"), NS_PER_DAY))
     return written.join(touched, "_day", "left_semi").select("time_ns", "avg", "max")
 
 
@@ -311,7 +312,7 @@ def merge_points(spark: SparkSession, root: str, database: str = "telemetry") ->
     merged = rollup.merge_points(tb.sensor(spark, root), SENSOR_TAGS + ["time_ns"], SENSOR_FIELDS)
     path = sess.table_dir(spark, root, f"{database}/sensor_merged")
     rollup.write_by_day(merged, path)
-    return spark.read.parquet(path).select(*SENSOR_TAGS, "time_ns", *SENSOR_FIELDS, "writes")
+    return rollup.read_back(spark, path, merged.schema).select(*SENSOR_TAGS, "time_ns", *SENSOR_FIELDS, "writes")
 
 
 def location_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import parse as lp
@@ -29,7 +30,8 @@ def known_columns(spark: SparkSession, catalogue: DataFrame, learned_dir: str, b
     """The stored catalogue plus column types learned by earlier micro-batches."""
     cols = catalogue.select("database", "measurement", "column_name", "role", "data_type")
     if _exists(spark, learned_dir):
-        learned = spark.read.parquet(learned_dir).filter(F.col("epoch") < before_epoch)
+        # a micro-batch without new columns leaves a folder without files, which has no schema
+        learned = spark.read.schema(T.StructType([*cols.schema.fields, T.StructField("epoch", T.LongType())])).parquet(learned_dir).filter(F.col("epoch") < before_epoch)
         cols = cols.unionByName(learned.select(*cols.columns))
     return cols
 
@@ -82,7 +84,9 @@ def start_ingest(records: DataFrame, requests: DataFrame, catalogue: DataFrame,
 
 def read_statuses(spark: SparkSession, out_root: str) -> DataFrame:
     """Line statuses of every ingested request."""
-    return spark.read.parquet(f"{out_root}/statuses")
+    schema = ("batch_id long, line_number long, database string, measurement string, time_ns long, status string,"
+              " error string, source string, line string, epoch long")
+    return spark.read.schema(schema).parquet(f"{out_root}/statuses")
 
 
 def _reject_counts(rejected: DataFrame) -> DataFrame:
@@ -97,8 +101,8 @@ def reject_counts(spark: SparkSession, out_root: str) -> DataFrame:
     Each micro-batch stores its own counts; a request is handled within one micro-batch, so
     lines and distinct requests add up across micro-batches.
     """
-    path = f"{out_root}/reject_counts"
+    path, schema = f"{out_root}/reject_counts", "source string, kind string, lines long, batches long"
     if not _exists(spark, path):
-        return spark.createDataFrame([], "source string, kind string, lines long, batches long")
-    return (spark.read.parquet(path).groupBy("source", "kind")
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(path).groupBy("source", "kind")
             .agg(F.sum("lines").cast("long").alias("lines"), F.sum("batches").cast("long").alias("batches")))

@@ -1,5 +1,10 @@
 """Line-protocol encoding: escaping, value text, undefined values, default tags, tag order."""
 
+import math
+import random
+import struct
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +25,6 @@ def fld(key, type_, value):
 
 
 def encode_one(spark, measurement, tags, fields, time_value=None, unit="ns"):
-    from decimal import Decimal
-
     time_value = None if time_value is None else Decimal(time_value)
     df = spark.createDataFrame([(measurement, tags, fields, time_value, unit)],
                                f"m string, tags {TAGS}, fields {FIELDS}, tv decimal(38,9), unit string")
@@ -30,114 +33,91 @@ def encode_one(spark, measurement, tags, fields, time_value=None, unit="ns"):
     return df.select(line.alias("line")).first().line
 
 
-EUROPE = [{"key": "location", "value": "europe"}]
-LEVEL = [fld("level", "integer", 2)]
+# made-up plant readings
+HALL = [{"key": "hall", "value": "west"}]
+TURNS = [fld("turns", "integer", 12)]
 
 
-@pytest.mark.parametrize("measurement,expected", [
-    ("h2 o", "h2\\ o,location=europe level=2i"),
-    ("h2=o", "h2=o,location=europe level=2i"),
-    ("h2,o", "h2\\,o,location=europe level=2i"),
+@pytest.mark.parametrize("name,written", [
+    ("paint shop", "paint\\ shop"), ("a,b,c", "a\\,b\\,c"), ("ratio=high", "ratio=high"), ("tab\there", "tab\\there"),
+    ("two\nlines\r", "two\\nlines\\r"), ("back\\slash", "back\\slash"),
 ])
-def test_measurement_escapes(spark, measurement, expected):
-    assert encode_one(spark, measurement, EUROPE, LEVEL) == expected
-
-
-def test_empty_and_null_tags_are_left_out(spark):
-    tags = EUROPE + [{"key": "", "value": "x"}, {"key": "a", "value": ""}, {"key": "b", "value": None}]
-    assert encode_one(spark, "h2o", tags, LEVEL) == "h2o,location=europe level=2i"
-
+def test_measurement_names(spark, name, written):
+    assert encode_one(spark, name, HALL, TURNS) == f"{written},hall=west turns=12i"
 
-def test_control_characters_in_names(spark):
-    tags = [{"key": "new\nline", "value": "new\nline"}, {"key": "carriage\rreturn", "value": "carriage\rreturn"},
-            {"key": "t\tab", "value": "t\tab"}]
-    assert encode_one(spark, "h\n2\ro\t_data", tags, LEVEL) == \
-        "h\\n2\\ro\\t_data,carriage\\rreturn=carriage\\rreturn,new\\nline=new\\nline,t\\tab=t\\tab level=2i"
 
-
-def test_equals_signs(spark):
-    line = encode_one(spark, "h=2o", [{"key": "l=ocation", "value": "e=urope"}], [fld("l=evel", "integer", 2)])
-    assert line == "h=2o,l\\=ocation=e\\=urope l\\=evel=2i"
-
-
-@pytest.mark.parametrize("value,expected", [
-    ("string esc\\ape value", 'level="string esc\\\\ape value"'),
-    ('string esc"ape value', 'level="string esc\\"ape value"'),
+@pytest.mark.parametrize("text,written", [
+    ("x y", "x\\ y"), ("k=v", "k\\=v"), ("1,5", "1\\,5"), ("up\ndown", "up\\ndown"), ("c\rr", "c\\rr"), ("q\tr", "q\\tr"),
 ])
-def test_string_escapes(spark, value, expected):
-    assert encode_one(spark, "h2o", EUROPE, [fld("level", "string", value)]) == f"h2o,location=europe {expected}"
+def test_separators_in_keys_and_tag_values(spark, text, written):
+    line = encode_one(spark, "saw", [{"key": text, "value": text}], [fld(text, "boolean", True)])
+    assert line == f"saw,{written}={written} {written}=true"
 
 
-def test_null_fields_dropped_and_types(spark):
-    fields = LEVEL + [fld("accepted", "boolean", True), fld("power", "float", 2.56), fld("clean", "float", None)]
-    assert encode_one(spark, "h2o", EUROPE, fields) == "h2o,location=europe accepted=true,level=2i,power=2.56"
+def test_tags_without_key_or_value_are_left_out(spark):
+    tags = [{"key": "zone", "value": None}, {"key": "shift", "value": ""}, {"key": "", "value": "late"}, *HALL]
+    assert encode_one(spark, "saw", tags, TURNS) == "saw,hall=west turns=12i"
 
 
-def test_nan_and_infinite_fields(spark):
-    odd = [fld("a", "float", float("nan")), fld("b", "float", float("inf")), fld("c", "float", float("-inf"))]
-    assert encode_one(spark, "h2o", EUROPE, LEVEL + odd) == "h2o,location=europe level=2i"
-    assert encode_one(spark, "h2o", EUROPE, odd) is None
+def test_string_values_escape_quotes_and_backslashes_only(spark):
+    line = encode_one(spark, "saw", [], [fld("note", "string", 'say "ok", then C:\\log = 1')])
+    assert line == 'saw note="say \\"ok\\", then C:\\\\log = 1"'
 
 
-def test_every_field_type(spark):
-    fields = [fld("bigDecimal", "float", 33.45), fld("boolean", "boolean", False), fld("double", "float", 2.0),
-              fld("integer", "integer", 7), fld("string", "string", "string value")]
-    assert encode_one(spark, "h2o", EUROPE, fields) == \
-        'h2o,location=europe bigDecimal=33.45,boolean=false,double=2.0,integer=7i,string="string value"'
+def test_fields_are_sorted_and_typed_and_undefined_ones_dropped(spark):
+    fields = [fld("speed", "float", 0.125), fld("on", "boolean", False), fld("lost", "integer", None),
+              fld("hot", "float", float("inf")), fld("cold", "float", float("nan")), fld("label", "string", "K7"), *TURNS]
+    assert encode_one(spark, "saw", HALL, fields) == 'saw,hall=west label="K7",on=false,speed=0.125,turns=12i'
+    assert encode_one(spark, "saw", HALL, [fld("hot", "float", float("-inf"))]) is None
 
 
 @pytest.mark.parametrize("value,unit,expected", [
-    ("1.23", "ns", "1"), ("1.9", "s", "1000000000"), ("-1.9", "s", "-1000000000"), ("0.5", "ms", "0"),
-    ("43658216763800123456", "ns", "43658216763800123456"), ("1655029563800123456", "nanosecond", "1655029563800123456"),
+    ("7.99", "us", "7000"), ("-3.2", "ms", "-3000000"), ("0.999", "second", "0"), ("90000000000000000017", "ns", "90000000000000000017"),
 ])
-def test_time_text(spark, value, unit, expected):
-    line = encode_one(spark, "h2o", EUROPE, LEVEL, value, unit)
-    assert line == f"h2o,location=europe level=2i {expected}"
+def test_times_lose_their_fraction_before_scaling(spark, value, unit, expected):
+    assert encode_one(spark, "saw", [], TURNS, value, unit) == f"saw turns=12i {expected}"
 
 
-@pytest.mark.parametrize("x,text", [
-    (2.0, "2.0"), (1e7, "10000000.0"), (1.5e-7, "0.00000015"), (-0.0, "-0.0"), (0.1, "0.1"),
-    (123456.789, "123456.789"), (1e22, "10000000000000000000000.0"), (3.3064689318809584, "3.3064689318809584"),
-    (-1.401284, "-1.401284"), (1.0e-5, "0.00001"),
-])
-def test_float_text(spark, x, text):
-    assert spark.range(1).select(float_text(F.lit(x).cast("double")).alias("t")).first().t == text
+def test_float_text_is_the_shortest_that_reads_back(spark):
+    rng = random.Random(5)
+    values = [1e23, 9007199254740993.0, 1.7976931348623157e308, 0.001, -0.0, 64.0, 1e7, 123456789.125]
+    values += [struct.unpack("<d", struct.pack("<Q", rng.getrandbits(64)))[0] for _ in range(3000)]
+    values = [v for v in values if math.isfinite(v) and (v == 0 or abs(v) > 1e-300)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for row in df.select("x", float_text(F.col("x")).alias("t")).collect():
+        want = format(Decimal(repr(row.x)), "f")
+        assert row.t == (want if "." in want else want + ".0")
 
 
-POINT_TAGS = [{"key": "host", "value": "h1"}, {"key": "region", "value": "point-region"}]
+OWN_TAGS = [{"key": "cell", "value": "c4"}, {"key": "line", "value": "own"}]
 
 
 @pytest.mark.parametrize("defaults,order,expected", [
-    (None, None, "measurement,host=h1,region=point-region field1=42i"),
-    ([("region", "default-region"), ("rack", "r1")], ["region", "host"],
-     "measurement,region=default-region,host=h1,rack=r1 field1=42i"),
-    (None, ["region"], "measurement,region=point-region,host=h1 field1=42i"),
-    ([("rack", "r1")], None, "measurement,host=h1,rack=r1,region=point-region field1=42i"),
-    ([("rack", "r1"), ("zone", "z1"), ("", "e"), (None, "n")], ["region", "", None, "region", "missing", "host"],
-     "measurement,region=point-region,host=h1,rack=r1,zone=z1 field1=42i"),
+    ([], None, "cell=c4,line=own"),
+    ([("line", "shared"), ("bay", "9")], None, "bay=9,cell=c4,line=shared"),
+    ([("bay", "9"), (None, "x"), ("", "y")], ["line", "absent", None, "line", ""], "line=own,bay=9,cell=c4"),
 ])
 def test_default_tags_and_order(spark, defaults, order, expected):
-    d = None if defaults is None else [{"key": k, "value": v} for k, v in defaults]
-    df = spark.createDataFrame([(POINT_TAGS, d, order, [fld("field1", "integer", 42)])],
+    df = spark.createDataFrame([(OWN_TAGS, [{"key": k, "value": v} for k, v in defaults], order, TURNS)],
                                f"tags {TAGS}, defaults {TAGS}, tag_order array<string>, fields {FIELDS}")
     tags = pts.order_tags(pts.merge_default_tags(F.col("tags"), F.col("defaults")), F.col("tag_order"))
-    line = encode.line(F.lit("measurement"), tags, pts.drop_undefined_fields(F.col("fields")), F.lit(None).cast("string"))
-    assert df.select(line.alias("l")).first().l == expected
+    line = encode.line(F.lit("saw"), tags, pts.drop_undefined_fields(F.col("fields")), F.lit(None).cast("string"))
+    assert df.select(line.alias("l")).first().l == f"saw,{expected} turns=12i"
 
 
 def test_default_with_empty_value_removes_tag(spark):
-    df = spark.createDataFrame([(POINT_TAGS, [{"key": "host", "value": ""}])], f"tags {TAGS}, defaults {TAGS}")
+    df = spark.createDataFrame([(OWN_TAGS, [{"key": "cell", "value": ""}])], f"tags {TAGS}, defaults {TAGS}")
     out = df.select(pts.merge_default_tags(F.col("tags"), F.col("defaults")).alias("t")).first().t
-    assert [(r.key, r.value) for r in out] == [("region", "point-region")]
+    assert [(r.key, r.value) for r in out] == [("line", "own")]
 
 
 def test_payloads_join_lines_in_order_without_trailing_newline(spark):
-    lines = spark.createDataFrame([(7, 2, "cpu,tag=two value=2.0"), (7, 1, "mem,tag=one value=1.0"), (8, 3, None)],
+    lines = spark.createDataFrame([(7, 2, "saw,bay=2 turns=40i 1700"), (7, 1, "drill depth=3.5"), (8, 3, None)],
                                   "batch_id long, point_id long, line string")
     out = {r.batch_id: r for r in encode.payloads(lines, gzip_threshold=40).collect()}
     assert set(out) == {7}
-    assert out[7].body == "mem,tag=one value=1.0\ncpu,tag=two value=2.0"
-    assert out[7].lines == 2 and out[7].body_bytes == 43 and out[7].gzipped
+    assert out[7].body == "drill depth=3.5\nsaw,bay=2 turns=40i 1700"
+    assert out[7].lines == 2 and out[7].body_bytes == 40 and out[7].gzipped
 
 
 def test_payload_files_round_trip(spark, tmp_path):

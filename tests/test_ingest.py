@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pointframe.functions.keys import escape_key
 from pointframe.operators import parse as lp
 from pointframe.operators import validate as vd
+from pointframe.operators.points import coerce_field
 from pointframe.plans import ingest as ig
 
 BATCHES = ("batch_id long, source string, database string, precision string, accept_partial boolean, "
@@ -26,18 +28,18 @@ def batch(bid, partial=True, precision=None, source="w1", attempt=1, received=5_
     return (bid, source, None, precision, partial, None, None, attempt, received)
 
 
-HOME = "home,room=Sunroom temp=96 1735545600\nhome,room=Sunroom temp=\"hi\" 1735545610\nhome,room=Sunroom temp=88i 1735545620"
+KILN = "kiln,hall=west heat=412.5 1767225601\nkiln,hall=west heat=\"off\" 1767225602\nkiln,hall=west heat=409i 1767225603"
 
 
 def test_type_conflicts_partial_and_strict(spark, tmp_path):
     root = make_root(spark, tmp_path, [batch(1, True), batch(2, False)],
-                     [(1, 1, 0, HOME), (2, 2, 0, HOME)])
+                     [(1, 1, 0, KILN), (2, 2, 0, KILN)])
     rows = {(r.batch_id, r.line_number): r for r in ig.ingest_line_protocol(spark, root, write=False).collect()}
     assert [rows[(1, n)].status for n in (1, 2, 3)] == ["accepted", "rejected", "rejected"]
     assert "expected float, got string" in rows[(1, 2)].error
     assert "expected float, got integer" in rows[(1, 3)].error
     assert [rows[(2, n)].status for n in (1, 2, 3)] == ["batch_rejected", "rejected", "rejected"]
-    assert rows[(1, 1)].time_ns == 1735545600 and rows[(1, 1)].database == "telemetry"
+    assert rows[(1, 1)].time_ns == 1767225601 and rows[(1, 1)].database == "telemetry"
 
     conflicts = {(r.batch_id, r.line_number, r.expected_type, r.actual_type)
                  for r in ig.reject_type_conflicts(spark, root).collect()}
@@ -51,8 +53,8 @@ def test_type_conflicts_partial_and_strict(spark, tmp_path):
 
 
 def test_stored_type_wins_over_first_seen(spark, tmp_path):
-    types = [(1, "telemetry", "home", "temp", "field", "integer", 0), (2, "telemetry", "home", "room", "tag", "string", 0)]
-    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, HOME), (2, 1, 1, "home,temp=1 x=1")], types)
+    types = [(1, "telemetry", "kiln", "heat", "field", "integer", 0), (2, "telemetry", "kiln", "hall", "tag", "string", 0)]
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, KILN), (2, 1, 1, "kiln,heat=1 x=1")], types)
     rows = {r.line_number: r for r in ig.ingest_line_protocol(spark, root, write=False).collect()}
     assert [rows[n].status for n in (1, 2, 3, 4)] == ["rejected", "rejected", "accepted", "rejected"]
     assert "expected integer, got float" in rows[1].error
@@ -94,10 +96,10 @@ def test_resent_request_dropped(spark, tmp_path):
 
 
 def test_rendered_report_parts(spark):
-    df = spark.createDataFrame([(2, "bad line", "bad lp"), (2, "only error message", None), (None, "only error message", None)],
+    df = spark.createDataFrame([(7, "no such unit", "pump f=1"), (7, "disk full", None), (None, "disk full", None)],
                                "n long, m string, o string")
     got = [r.x for r in df.select(vd.rendered(F.col("n"), F.col("m"), F.col("o")).alias("x")).collect()]
-    assert got == ["line 2: bad line (bad lp)", "line 2: only error message", "only error message"]
+    assert got == ["line 7: no such unit (pump f=1)", "line 7: disk full", "disk full"]
 
 
 @pytest.mark.parametrize("line,error", [
@@ -139,3 +141,40 @@ def test_quote_outside_field_values_does_not_join_lines(spark, tmp_path):
     root = make_root(spark, tmp_path, [batch(1)], records)
     got = [(r.line_number, r.line) for r in ig.split_records_into_lines(spark, root).orderBy("line_number").collect()]
     assert got == [(1, 'm,t=a"b f=1'), (2, 'm s="x\ny",g=2'), (3, "last f=3\\")]
+
+
+def test_leading_line_feeds_keep_their_numbers(spark, tmp_path):
+    # made-up records: one that begins with LF, one that is a single LF
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, "\na f=1\nb f=2"), (2, 1, 1, "\n"), (3, 1, 2, "c f=3")])
+    got = [(r.line_number, r.line) for r in ig.split_records_into_lines(spark, root).orderBy("line_number").collect()]
+    assert got == [(2, "a f=1"), (3, "b f=2"), (6, "c f=3")]
+
+
+def test_resends_are_recognised_by_order_not_by_number(spark, tmp_path):
+    batches = [batch(1), batch(2, attempt=2), batch(3, source="w2"), batch(4, attempt=2, source="w2")]
+    records = [(1, 1, 0, "a f=1"), (2, 1, 1, "b f=2"), (3, 2, 1, "a f=1"), (4, 2, 2, "b f=2"),
+               (5, 3, 0, "c f=1"), (6, 4, 0, "c f=1"), (7, 4, 1, None)]
+    root = make_root(spark, tmp_path, batches, records)
+    assert {r.record_id for r in ig.dedupe_resent_records(spark, root).collect()} == {1, 2, 5, 6, 7}
+
+
+def test_only_empty_records(spark, tmp_path):
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, None), (2, 1, 1, "")])
+    assert ig.ingest_line_protocol(spark, root).collect() == []
+
+
+@pytest.mark.parametrize("value", ["a\\,b", "c:\\dir x", "\\=", "\\\\, z"])
+def test_backslashes_in_tag_values_survive(spark, value):
+    tags = [{"key": "path", "value": value}]
+    df = spark.createDataFrame([(tags,)], "tags array<struct<key:string,value:string>>")
+    written = df.select(F.concat(F.lit("m,path="), escape_key(F.col("tags")[0]["value"]), F.lit(" f=1")).alias("line"))
+    row = lp.parse(written, F.lit(None).cast("string")).first()
+    assert row.error is None and row.tags == {"path": value}
+
+
+def test_floats_up_to_the_largest_integer_are_coerced(spark):
+    df = spark.createDataFrame([(x,) for x in (9.21e18, 9223372036854774784.0, 2.0 ** 63, -2.0 ** 63)], "x double")
+    field = F.struct(F.lit("k").alias("key"), F.lit("float").alias("type"), F.col("x").alias("f"), F.lit(None).cast("long").alias("i"),
+                     F.lit(None).cast("string").alias("s"), F.lit(None).cast("boolean").alias("b"))
+    got = [(r.c.i, r.c.warning) for r in df.select(coerce_field(field, F.lit("integer")).alias("c")).collect()]
+    assert got == [(9210000000000000000, False), (9223372036854774784, False), (None, True), (-2 ** 63, False)]

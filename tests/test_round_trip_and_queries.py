@@ -41,9 +41,9 @@ def test_line_numbers_per_file(spark, tmp_path):
 
 
 def test_sql_parameters_values_and_errors(spark):
-    got = query.run_sql(spark, "SELECT name FROM (VALUES ('Alice', 4.56), ('Bob', 8.1)) AS data(name, value) "
-                               "WHERE value > :v GROUP BY name", {"v": 5})
-    assert [r.name for r in got.collect()] == ["Bob"]
+    got = query.run_sql(spark, "SELECT name FROM (VALUES ('valve', 3.25), ('pump', 9.5)) AS data(name, value) "
+                               "WHERE value > :v GROUP BY name", {"v": 6})
+    assert [r.name for r in got.collect()] == ["pump"]
     with pytest.raises(ValueError):
         query.run_sql(spark, "  ")
     with pytest.raises(TypeError):
@@ -60,13 +60,13 @@ def test_normalize_time_by_type(spark):
 def test_ingested_measurement_reads_back(spark, tmp_path):
     from pointframe import session as sess
     from pointframe.operators import store
-    from tests.test_ingest import HOME, batch, make_root
+    from tests.test_ingest import KILN, batch, make_root
 
-    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, HOME + "\nplant/line-1/press,id=p1 speed=1.5 7")])
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, KILN + "\nplant/line-1/press,id=p1 speed=1.5 7")])
     ingest.ingest_line_protocol(spark, root).collect()
     base = sess.table_dir(spark, root, "ingest") + "/measurements"
-    home = store.read_measurement(spark, base, "telemetry", "home").collect()
-    assert [(r.room, r.temp, r.time_ns) for r in home] == [("Sunroom", 96.0, 1735545600)]
+    kiln = store.read_measurement(spark, base, "telemetry", "kiln").collect()
+    assert [(r.hall, r.heat, r.time_ns) for r in kiln] == [("west", 412.5, 1767225601)]
     press = store.read_measurement(spark, base, "telemetry", "plant/line-1/press").collect()
     assert [(r.id, r.speed, r.time_ns) for r in press] == [("p1", 1.5, 7)]
 
@@ -90,15 +90,15 @@ def test_points_by_role_metadata(spark):
 
     schema = T.StructType([
         T.StructField("measurement", T.StringType()),
-        T.StructField("host", T.StringType(), metadata={"role": "tag"}),
-        T.StructField("mem_total", T.LongType(), metadata={"role": "field"}),
-        T.StructField("temperature", T.DoubleType()),
+        T.StructField("line", T.StringType(), metadata={"role": "tag"}),
+        T.StructField("cycles", T.LongType(), metadata={"role": "field"}),
+        T.StructField("torque", T.DoubleType()),
         T.StructField("time", T.LongType()),
     ])
-    df = spark.createDataFrame([("host", None, 2048, 100.8766, 123456)], schema)
+    df = spark.createDataFrame([("press", None, 17, 0.375, 9000001)], schema)
     r = to_points_by_role(df).first()
-    assert r.measurement == "host" and r.tags == {} and r.time_ns == 123456000000
-    assert r.fields["mem_total"].i == 2048 and r.fields["temperature"].f == 100.8766
+    assert r.measurement == "press" and r.tags == {} and r.time_ns == 9000001000000
+    assert r.fields["cycles"].i == 17 and r.fields["torque"].f == 0.375
 
 
 def test_coerce_columns_casts_or_warns(spark):

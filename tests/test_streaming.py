@@ -69,11 +69,11 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
     from pointframe.plans import ingest as ig
     from pointframe.sources import tables as tb
     from pointframe.streaming import ingest as si
-    from tests.test_ingest import HOME, batch, make_root
+    from tests.test_ingest import KILN, batch, make_root
 
     # made-up requests: a first-seen type set in request 1 and broken in request 3 (strict)
     records = [(1, 1, 0, "home,room=a temp=1.5 1"), (2, 2, 0, "home,room=b temp=2.5\nbad"),
-               (3, 3, 0, HOME), (4, 4, 0, "m f=1i 9")]
+               (3, 3, 0, KILN), (4, 4, 0, "m f=1i 9")]
     root = make_root(spark, tmp_path / "tables", [batch(1), batch(2), batch(3, partial=False), batch(4)], records)
     recs = tb.lp_records(spark, root)
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
