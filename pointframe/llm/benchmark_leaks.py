@@ -26,7 +26,7 @@ RANK = 64
 COSINE = 0.4
 COMMON = 0.6       # least share of an item's words, in order, that a leak repeats
 ANSWER = 0.5       # least share of the answer's
-_CHUNK = 200_000   # words worked on at once
+_CHUNK = 20_000    # words worked on at once
 
 
 @dataclass
@@ -127,6 +127,10 @@ class Item:
     answer: int              # words at the end that hold the answer
     places: dict[int, int]   # bits of the positions of each word
 
+    def may_leak_into(self, words: set[int]) -> bool:
+        """False if too few of the item's words are there at all, in whatever order."""
+        return sum(self.places[w].bit_count() for w in words.intersection(self.places)) >= COMMON * self.length
+
     def leaks_into(self, words: list[int]) -> float:
         """Share of the item repeated in ``words``, or 0 if too little of it or of its answer is."""
         n = common_in_order(words, self.places) & ((1 << self.length) - 1)
@@ -171,8 +175,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Colu
         starts = _step_starts(at)
         text_of = np.searchsorted(at, starts, side="right") - 1
         found: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        done = 0
-        last = None
+        reach = max([STEP, *(item.length for item in items)])
+        done, last = 0, None
         for steps in _chunks(words, starts):
             image = np.add.reduceat(space[steps.features], steps.begins, axis=0)
             own = text_of[done:done + len(image)]
@@ -184,14 +188,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Colu
             pairs = image.copy()
             follows = own[:-1] == own[1:]
             pairs[:-1][follows] += image[1:][follows]
-            for step, item in zip(*np.nonzero(_unit(pairs) @ wanted >= COSINE)):
+            before = -1
+            for step, item in zip(*(x.tolist() for x in np.nonzero(_unit(pairs) @ wanted >= COSINE))):
                 text, begin = own[step], starts[offset + step]
-                if items[item].item_id in found[text] or not items[item].length:
-                    continue
-                reach = max(items[item].length, STEP)
-                near = words[max(begin - reach, at[text]):min(begin + 2 * STEP + reach, at[text + 1])]
-                if share := items[item].leaks_into(near.tolist()):
-                    found[text][items[item].item_id] = share
+                if step != before:
+                    before, near = step, words[max(begin - reach, at[text]):min(begin + 2 * STEP + reach, at[text + 1])].tolist()
+                    there = set(near)
+                candidate = items[item]
+                if (candidate.length and candidate.item_id not in found[text] and candidate.may_leak_into(there)
+                        and (share := candidate.leaks_into(near))):
+                    found[text][candidate.item_id] = share
         return pd.Series([[{"item_id": i, "share": s} for i, s in sorted(f.items())] for f in found])
 
     return find(F.col(text_col).cast("string"))

@@ -94,7 +94,7 @@ def train(labelled: DataFrame, train_rows: int = TRAIN_ROWS, model_words: int =
 class _Rows(dict):
     """Row of the score table for each token as written; new tokens are scored when first met."""
 
-    MOST = 400_000
+    MOST = 200_000
 
     def __init__(self, model: LanguageModel):
         super().__init__()

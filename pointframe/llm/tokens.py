@@ -2,7 +2,7 @@
 
 Words are the runs between ASCII white space, with A-Z taken as a-z.  A word's hash is a
 polynomial of its bytes modulo 2**64, read off running sums over a whole block of text, so the
-cost per byte is a few array operations.  Texts are worked through in blocks of a few megabytes,
+cost per byte is a few array operations.  Texts are worked through in blocks of half a megabyte,
 cut between words; memory therefore does not grow with the length of a text.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(2024).integers(1, 1 << 64, 256, dtype=np.uint64)
