@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.llm.storage import table
+from pointframe.llm.storage import settle, table
 from pointframe.llm.tokens import word_hashes
 
 STEP = 24          # words from one passage to the next; a passage has twice as many
@@ -26,6 +26,7 @@ RANK = 64
 COSINE = 0.4
 COMMON = 0.6       # least share of an item's words, in order, that a leak repeats
 ANSWER = 0.5       # least share of the answer's
+PRESENCE_BITS = 2048  # words near a passage are hashed to so many bits
 _CHUNK = 20_000    # words worked on at once
 
 
@@ -45,9 +46,12 @@ def _step_starts(at: np.ndarray) -> np.ndarray:
     return np.repeat(at[:-1], counts) + STEP * (np.arange(counts.sum()) - before)
 
 
-def _chunks(words: np.ndarray, starts: np.ndarray) -> Iterator[_Steps]:
-    features = (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-    ends = np.append(starts[1:], len(words))
+def _features(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16)
+
+
+def _chunks(features: np.ndarray, starts: np.ndarray) -> Iterator[_Steps]:
+    ends = np.append(starts[1:], len(features))
     per_chunk = _CHUNK // STEP
     for i in range(0, len(starts), per_chunk):
         first, last = starts[i], ends[min(i + per_chunk, len(starts)) - 1]
@@ -55,23 +59,32 @@ def _chunks(words: np.ndarray, starts: np.ndarray) -> Iterator[_Steps]:
         yield _Steps(features[first:last], begins, np.diff(np.append(begins, last - first)))
 
 
-def _add_up(docs: DataFrame, shape: tuple[int, int], part: Callable[[_Steps], np.ndarray]) -> np.ndarray:
-    """Sum of ``part`` over all texts; each task sends one matrix, Spark adds them by rows."""
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, at = word_hashes(batch["text"])
+        features = _features(words)
+        yield pa.RecordBatch.from_pydict({"features": pa.array(
+            [features[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())})
+
+
+def _add_up(texts: DataFrame, shape: tuple[int, int], add_to: Callable[[np.ndarray, _Steps], None]) -> np.ndarray:
+    """What ``add_to`` adds up over all texts; each task sends one matrix, Spark adds them by rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            words, at = word_hashes(batch["text"])
-            for steps in _chunks(words, _step_starts(at)):
-                total += part(steps)
-        rows = np.array_split(total, 16)
+            rows = batch["features"].to_pylist()
+            at = np.cumsum([0, *(len(r) // 2 for r in rows)])
+            for steps in _chunks(np.frombuffer(b"".join(rows), np.uint16), _step_starts(at)):
+                add_to(total, steps)
+        pieces = np.array_split(total, 16)
         yield pa.RecordBatch.from_pydict({"piece": pa.array(range(16), pa.int32()),
-                                          "sums": pa.array([r.tobytes() for r in rows], pa.binary())})
+                                          "sums": pa.array([r.tobytes() for r in pieces], pa.binary())})
 
     @F.pandas_udf("binary")
     def add(sums: pd.Series) -> bytes:
         return np.sum([np.frombuffer(s) for s in sums], axis=0).tobytes()
 
-    summed = (docs.select("text").mapInArrow(run, "piece int, sums binary").groupBy("piece")
+    summed = (texts.mapInArrow(run, "piece int, sums binary").groupBy("piece")
               .agg(add("sums").alias("sums")).collect())
     if not summed:
         return np.zeros(shape)
@@ -84,29 +97,68 @@ def fit_space(docs: DataFrame) -> np.ndarray:
     Directions are scaled to equal variance, so that common words do not make all passages alike.
     """
     size = 1 << FEATURE_BITS
-    counts = _add_up(docs, (size, 1), lambda s: np.bincount(s.features, minlength=size)[:, None])[:, 0]
-    idf = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)[:, None]
+    texts = settle(docs.select("text").mapInArrow(_feature_rows, "features binary"), "word-features")
 
-    def images(steps: _Steps, vectors: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(vectors[steps.features], steps.begins, axis=0)
+    def count(total: np.ndarray, steps: _Steps) -> None:
+        total[:, 0] += np.bincount(steps.features, minlength=size)
 
-    test = idf * np.random.default_rng(11).standard_normal((size, RANK), dtype=np.float32)
+    counts = _add_up(texts, (size, 1), count)[:, 0]
+    idf = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)[:, None]
+    test = _padded(idf * np.random.default_rng(11).standard_normal((size, RANK), dtype=np.float32))
 
-    def project_back(steps: _Steps) -> np.ndarray:
-        image = images(steps, test)
+    def project_back(total: np.ndarray, steps: _Steps) -> None:
+        image = _images(steps, test)
         order = np.argsort(steps.features, kind="stable")
-        found, first = np.unique(steps.features[order], return_index=True)
-        out = np.zeros((size, RANK))
-        out[found] = np.add.reduceat(image[np.repeat(np.arange(len(image)), steps.sizes)[order]], first, axis=0)
-        return out
+        features = steps.features[order]
+        first = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
+        of_words = image.T.copy().take(np.repeat(np.arange(len(image)), steps.sizes)[order], axis=1)
+        total[features[first]] += np.add.reduceat(of_words, first, axis=1).T
 
-    basis, _ = np.linalg.qr(_add_up(docs, (size, RANK), project_back) * idf)
+    basis, _ = np.linalg.qr(_add_up(texts, (size, RANK), project_back) * idf)
     vectors = (idf * basis).astype(np.float32)
-    spread, turn = np.linalg.eigh(_add_up(docs, (RANK, RANK), lambda s: (i := images(s, vectors)).T @ i))
+    padded = _padded(vectors)
+
+    def spread_of(total: np.ndarray, steps: _Steps) -> None:
+        image = _images(steps, padded)
+        total += image.T @ image
+
+    spread, turn = np.linalg.eigh(_add_up(texts, (RANK, RANK), spread_of))
     keep = spread > max(spread.max(), 1e-12) * 1e-9
     return (vectors @ (turn[:, keep] / np.sqrt(spread[keep]))).astype(np.float32)
 
 
+def _padded(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` with a last row of zeros, which stands for a missing word."""
+    return np.vstack([vectors, np.zeros_like(vectors[:1])])
+
+
+def _images(steps: _Steps, padded: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each step's words, added up place by place."""
+    grid = np.full((STEP, len(steps.begins)), len(padded) - 1, np.uint16)
+    place = np.arange(len(steps.features)) - np.repeat(steps.begins, steps.sizes)
+    grid[place, np.repeat(np.arange(len(steps.begins)), steps.sizes)] = steps.features
+    image = padded.take(grid[0], axis=0)
+    for features in grid[1:]:
+        image += padded.take(features, axis=0)
+    return image
+
+
+def _presence(words: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
+    """Words within ``reach`` of the passage that begins at each step, as a set of hashed bits."""
+    own = np.zeros((len(starts), PRESENCE_BITS // 64), np.uint64)
+    step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
+    bit = words & np.uint64(PRESENCE_BITS - 1)
+    np.bitwise_or.at(own, (step, (bit >> np.uint64(6)).astype(np.intp)), np.uint64(1) << (bit & np.uint64(63)))
+    if not reach:
+        return own
+    near, sides = own.copy(), -(-reach // STEP)
+    for shift in range(1, sides + 2):
+        near[:-shift] |= own[shift:]
+        if shift <= sides:
+            near[shift:] |= own[:-shift]
+    return near
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
 
@@ -127,10 +179,6 @@ class Item:
     answer: int              # words at the end that hold the answer
     places: dict[int, int]   # bits of the positions of each word
 
-    def may_leak_into(self, words: set[int]) -> bool:
-        """False if too few of the item's words are there at all, in whatever order."""
-        return sum(self.places[w].bit_count() for w in words.intersection(self.places)) >= COMMON * self.length
-
     def leaks_into(self, words: list[int]) -> float:
         """Share of the item repeated in ``words``, or 0 if too little of it or of its answer is."""
         n = common_in_order(words, self.places) & ((1 << self.length) - 1)
@@ -164,21 +212,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Colu
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id is not null").distinct().toPandas()
     items, words, at = _items(rows)
     space = fit_space(docs.select(F.col(text_col).cast("string").alias("text")))
-    features = (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    features = _features(words)
     wanted = np.array([space[features[at[i]:at[i + 1]]].sum(axis=0) for i in range(len(items))]).reshape(len(items), space.shape[1])
-    shared = docs.sparkSession.sparkContext.broadcast((items, space, _unit(wanted).T))
+    present = np.array([_presence(words[i:j], np.zeros(1, np.int64), 0)[0] for i, j in zip(at[:-1], at[1:])],
+                       np.uint64).reshape(len(items), PRESENCE_BITS // 64)
+    shared = docs.sparkSession.sparkContext.broadcast((items, _padded(space), _unit(wanted).T, present))
 
     @F.pandas_udf("array<struct<item_id: long, share: double>>")
     def find(texts: pd.Series) -> pd.Series:
-        items, space, wanted = shared.value
+        items, space, wanted, present = shared.value
+        may_miss = np.array([(1 - COMMON) * item.length + 1e-9 for item in items])
         words, at = word_hashes(pa.array(texts, pa.large_string()))
         starts = _step_starts(at)
         text_of = np.searchsorted(at, starts, side="right") - 1
         found: list[dict[int, float]] = [{} for _ in range(len(texts))]
         reach = max([STEP, *(item.length for item in items)])
+        around = _presence(words, starts, reach)
         done, last = 0, None
-        for steps in _chunks(words, starts):
-            image = np.add.reduceat(space[steps.features], steps.begins, axis=0)
+        for steps in _chunks(_features(words), starts):
+            image = _images(steps, space)
             own = text_of[done:done + len(image)]
             if last is not None:  # the passage that crosses from the chunk before
                 image, own = np.concatenate([last[0], image]), np.concatenate([last[1], own])
@@ -188,16 +240,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Colu
             pairs = image.copy()
             follows = own[:-1] == own[1:]
             pairs[:-1][follows] += image[1:][follows]
-            before = -1
-            for step, item in zip(*(x.tolist() for x in np.nonzero(_unit(pairs) @ wanted >= COSINE))):
-                text, begin = own[step], starts[offset + step]
-                if step != before:
-                    before, near = step, words[max(begin - reach, at[text]):min(begin + 2 * STEP + reach, at[text + 1])].tolist()
-                    there = set(near)
-                candidate = items[item]
-                if (candidate.length and candidate.item_id not in found[text] and candidate.may_leak_into(there)
-                        and (share := candidate.leaks_into(near))):
-                    found[text][candidate.item_id] = share
+            step, item = np.nonzero(_unit(pairs) @ wanted >= COSINE)
+            # each of an item's words that is nowhere near is missing from the common subsequence too
+            missing = np.bitwise_count(present[item] & ~around[offset + step]).sum(axis=1)
+            hopeful = missing <= may_miss[item]
+            for step, item in zip(step[hopeful].tolist(), item[hopeful].tolist()):
+                candidate, text, begin = items[item], own[step], starts[offset + step]
+                if candidate.length and candidate.item_id not in found[text]:
+                    near = words[max(begin - reach, at[text]):min(begin + 2 * STEP + reach, at[text + 1])].tolist()
+                    if share := candidate.leaks_into(near):
+                        found[text][candidate.item_id] = share
         return pd.Series([[{"item_id": i, "share": s} for i, s in sorted(f.items())] for f in found])
 
     return find(F.col(text_col).cast("string"))
