@@ -33,7 +33,7 @@ def register_measurements(tables: Mapping[str, DataFrame]) -> list[str]:
     """Expose each measurement frame as a temporary view under its measurement name, and
     register the SQL time functions."""
     for name, frame in tables.items():
-        frame.createOrReplaceTempView(name)
+        frame.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
     if tables:
         register_sql_functions(next(iter(tables.values())).sparkSession)
     return list(tables)

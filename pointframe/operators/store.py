@@ -12,6 +12,8 @@ rows stay.  Stored rows keep their write position (batch_no, line_no).
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
@@ -19,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
+from ..session import path_exists
 from .points import SLOT
 
+
 def table_token(name: str) -> str:
     """A folder-safe, reversible token for a name: percent-encoding with '+' for '%'.
 
@@ -32,18 +36,22 @@ def table_token(name: str) -> str:
 
 # Columns every stored table carries next to its tags and fields.
 SYSTEM_COLUMNS = ["time_ns", "batch_no", "line_no", "date", "load", "table"]
+SQL_TYPES = {"float": "double", "integer": "bigint", "string": "string", "boolean": "boolean"}
+COLUMN_NAMES = "database string, measurement string, column_name string, stored_name string, data_type string"
 
 
-def stored_names(names: list[str]) -> dict[str, str]:
+def stored_names(names: list[str], given: Mapping[str, str] | None = None) -> dict[str, str]:
     """Column name in storage for each tag or field name.
 
     Spark matches column names ignoring case, so a name equal (ignoring case) to a system
     column or to an earlier name is stored with a suffix ``~2``, ``~3``...; every other name
-    is stored as it is.
+    is stored as it is.  Names in ``given`` keep the column that they have there.
     """
-    taken = {c.lower() for c in SYSTEM_COLUMNS}
-    out = {}
+    out = dict(given or {})
+    taken = {c.lower() for c in [*SYSTEM_COLUMNS, *out.values()]}
     for name in names:
+        if name in out:
+            continue
         candidate, n = name, 1
         while candidate.lower() in taken:
             n += 1
@@ -58,6 +66,32 @@ def measurement_path(root: str, database: str, measurement: str) -> str:
     return f"{root.rstrip('/')}/{table_token(database)}/table={table_token(measurement)}"
 
 
+def _columns_path(root: str) -> str:
+    return f"{root.rstrip('/')}-columns"
+
+
+def stored_columns(spark: SparkSession, root: str) -> dict[tuple[str, str], dict[str, tuple[str, str]]]:
+    """Stored name and type of every tag and field, by (database, measurement)."""
+    found: dict[tuple[str, str], dict[str, tuple[str, str]]] = {}
+    if path_exists(spark, _columns_path(root)):
+        for r in spark.read.schema(COLUMN_NAMES).parquet(_columns_path(root)).collect():
+            found.setdefault((r.database, r.measurement), {})[r.column_name] = (r.stored_name, r.data_type)
+    return found
+
+
+def _name_columns(spark: SparkSession, columns: dict[tuple[str, str], list], root: str) -> dict[tuple[str, str], dict[str, str]]:
+    """Stored name of every column; names given by earlier loads hold, new ones are recorded."""
+    known, named, new = stored_columns(spark, root), {}, []
+    for (database, measurement), own in columns.items():
+        given = {name: stored for name, (stored, _) in known.get((database, measurement), {}).items()}
+        named[database, measurement] = stored_names([name for name, _, _ in sorted(own)], given)
+        new += [(database, measurement, name, named[database, measurement][name], data_type)
+                for name, _, data_type in own if name not in given]
+    if new:
+        spark.createDataFrame(new, COLUMN_NAMES).coalesce(1).write.mode("append").parquet(_columns_path(root))
+    return named
+
+
 def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Stored columns plus the tags and fields accepted lines introduce, with ``is_new``.
 
@@ -92,10 +126,14 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
     present = {(r.database, r.measurement) for r in accepted.select("database", "measurement").distinct().collect()}
     columns: dict[tuple[str, str], list] = {}
     for r in schema.collect():
-        columns.setdefault((r.database, r.measurement), []).append((r.column_name, r.role, r.data_type))
+        if r.role == "field" and r.data_type not in SLOT:
+            warnings.warn(f"{r.measurement}.{r.column_name} is not stored: unsupported type {r.data_type}")
+        elif r.role in ("tag", "field"):
+            columns.setdefault((r.database, r.measurement), []).append((r.column_name, r.role, r.data_type))
+    named = _name_columns(spark, columns, root)
     groups: dict[tuple, list[str]] = {}
     for database, measurement in sorted(present):
-        signature = tuple(sorted(c for c in columns.get((database, measurement), []) if c[1] in ("tag", "field")))
+        signature = tuple(sorted((*c, named[database, measurement][c[0]]) for c in columns.get((database, measurement), [])))
         groups.setdefault((database, signature), []).append(measurement)
 
     def write_group(item):
@@ -105,11 +143,9 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
         for name in names:
             token = F.when(F.col("measurement") == name, F.lit(table_token(name))).otherwise(token)
         out = [token.alias("table")]
-        names_in_storage = stored_names([name for name, _, _ in signature])
-        out += [F.col("tags")[name].alias(names_in_storage[name]) for name, role, _ in signature if role == "tag"]
-        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]])
-                .alias(names_in_storage[name])
-                for name, role, data_type in signature if role == "field" and data_type in SLOT]
+        out += [F.col("tags")[name].alias(stored) for name, role, _, stored in signature if role == "tag"]
+        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(stored)
+                for name, role, data_type, stored in signature if role == "field"]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
         # Rebalance on (table, date): each task writes few partition folders (few files), and
@@ -136,3 +172,21 @@ def read_measurement(spark: SparkSession, root: str, database: str, measurement:
     df = spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
     names = sorted(c for c in df.columns if c not in SYSTEM_COLUMNS)
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")
+
+
+def database_measurements(spark: SparkSession, root: str, database: str) -> dict[str, DataFrame]:
+    """Every measurement stored for one database, by name, ready for SQL.
+
+    Besides tags, fields, ``time_ns``, ``batch_no`` and ``line_no``, each has the column ``date``
+    (UTC day of the time); a condition on it leaves other days unread.  Schemas come from the
+    recorded columns, not from the files, so a measurement without rows is an empty table.
+    """
+    found = {}
+    for (owner, measurement), columns in stored_columns(spark, root).items():
+        if owner == database:
+            own = [f"`{stored.replace('`', '``')}` {SQL_TYPES[kind]}" for stored, kind in sorted(columns.values())]
+            schema = ", ".join([*own, "time_ns bigint, batch_no bigint, line_no bigint, date date"])
+            path = measurement_path(root, database, measurement)
+            found[measurement] = (spark.read.schema(schema + ", load string").parquet(path).drop("load")
+                                  if path_exists(spark, path) else spark.createDataFrame([], schema))
+    return found

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
-from ..functions.times import NS_PER_HOUR, bucket_start
+from ..functions.times import NS_PER_HOUR, bucket_start, instant_ns
 from ..operators import parse as lp
-from ..operators import rollup, store, validate as vd
+from ..operators import query, rollup, store, validate as vd
 from ..operators.scan import running
 from ..sources import tables as tb
 
@@ -97,6 +97,33 @@ def ingest_line_protocol(spark: SparkSession, root: str, default_database: str =
     return lines.select("batch_id", "line_number", "database", "measurement", "time_ns", "status", "error")
 
 
+DAILY_ROOM_TEMPERATURE = """
+SELECT room, date AS day, count(temp) AS readings, avg(temp) AS mean_temp
+FROM home
+WHERE time_ns >= :start AND time_ns < :end
+  AND date >= date_add(DATE'1970-01-01', CAST(:start div 86400000000000 AS INT))
+  AND date <= date_add(DATE'1970-01-01', CAST(:end div 86400000000000 AS INT))
+GROUP BY room, date
+HAVING count(temp) > 0"""
+
+
+def query_ingested_database(spark: SparkSession, root: str, database: str = "telemetry",
+                            text: str = DAILY_ROOM_TEMPERATURE, params: dict | None = None) -> DataFrame:
+    """Ingest all requests, then run SQL with bound parameters over what one database stores.
+
+    Every measurement of ``database``, and none of another one, is a table under its own name.
+    The SQL runs in a session of its own, so the caller's views stay as they are.  By default:
+    daily mean temperature per room over two weeks.
+    """
+    ingest_line_protocol(spark, root)
+    session = spark.newSession()
+    stored = store.database_measurements(session, f"{sess.table_dir(spark, root, 'ingest')}/measurements", database)
+    query.register_measurements(stored)
+    if params is None and text == DAILY_ROOM_TEMPERATURE:
+        params = {"start": instant_ns("2026-03-09T00:00:00Z"), "end": instant_ns("2026-03-23T00:00:00Z")}
+    return query.run_sql(session, text, params)
+
+
 def strict_batch_write(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every request strict: a request with any bad line stores nothing.
 

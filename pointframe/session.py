@@ -47,6 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def dataset_key(source: str) -> str:
     """Short stable key of an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -17,19 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import parse as lp
 from ..operators import store, validate as vd
+from ..session import path_exists
 
 STATUS_COLUMNS = ["batch_id", "line_number", "database", "measurement", "time_ns", "status", "error"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def known_columns(spark: SparkSession, catalogue: DataFrame, learned_dir: str, before_epoch: int) -> DataFrame:
     """The stored catalogue plus column types learned by earlier micro-batches."""
     cols = catalogue.select("database", "measurement", "column_name", "role", "data_type")
-    if _exists(spark, learned_dir):
+    if path_exists(spark, learned_dir):
         # a micro-batch without new columns leaves a folder without files, which has no schema
         learned = spark.read.schema(T.StructType([*cols.schema.fields, T.StructField("epoch", T.LongType())])).parquet(learned_dir).filter(F.col("epoch") < before_epoch)
         cols = cols.unionByName(learned.select(*cols.columns))
@@ -102,7 +98,7 @@ def reject_counts(spark: SparkSession, out_root: str) -> DataFrame:
     lines and distinct requests add up across micro-batches.
     """
     path, schema = f"{out_root}/reject_counts", "source string, kind string, lines long, batches long"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).parquet(path).groupBy("source", "kind")
             .agg(F.sum("lines").cast("long").alias("lines"), F.sum("batches").cast("long").alias("batches")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.keys import escape_key
 from pointframe.operators import parse as lp
+from pointframe.operators import store
 from pointframe.operators import validate as vd
 from pointframe.operators.points import coerce_field
 from pointframe.plans import ingest as ig
@@ -122,7 +123,6 @@ def test_parse_values_and_escapes(spark):
 
 def test_names_clashing_with_storage_columns_are_stored(spark, tmp_path):
     from pointframe import session as sess
-    from pointframe.operators import store
 
     # made-up lines whose keys clash, ignoring case, with each other and with storage columns
     records = [(1, 1, 0, "m,Load=a date=1i,table=2i 5\nm,load=b Date=3i 6")]
@@ -178,3 +178,23 @@ def test_floats_up_to_the_largest_integer_are_coerced(spark):
                      F.lit(None).cast("string").alias("s"), F.lit(None).cast("boolean").alias("b"))
     got = [(r.c.i, r.c.warning) for r in df.select(coerce_field(field, F.lit("integer")).alias("c")).collect()]
     assert got == [(9210000000000000000, False), (9223372036854774784, False), (None, True), (-2 ** 63, False)]
+
+
+def test_columns_keep_their_place_across_loads(spark, tmp_path):
+    parsed = "database string, measurement string, tags map<string,string>, " \
+             "fields map<string,struct<type:string,f:double,i:long,s:string,b:boolean>>, time_ns long, batch_id long, line_number long"
+    empty = spark.createDataFrame([], TYPES)
+    for load, name in enumerate(["temp", "Temp"], 1):
+        points = spark.createDataFrame([("plant", "oven", {}, {name: ("float", float(load), None, None, None)}, load, load, 1)], parsed)
+        known = empty if load == 1 else spark.createDataFrame([(1, "plant", "oven", "temp", "field", "float", 0)], TYPES)
+        store.write_points(spark, points, store.evolve_schema(points, known), f"{tmp_path}/m", f"load-{load}")
+    oven = store.database_measurements(spark, f"{tmp_path}/m", "plant")["oven"].orderBy("time_ns").collect()
+    assert [(r["temp"], r["Temp~2"]) for r in oven] == [(1.0, None), (None, 2.0)]
+
+
+def test_sql_over_an_ingested_database(spark, tmp_path):
+    day = 1_773_100_800_000_000_000  # 2026-03-10
+    body = f"home,room=den temp=20.0 {day}\nhome,room=den temp=22.0 {day + 1}\nhome temp=5.0 {day - 86_400 * 10**11}\nhome,room=attic hum=1.0 {day}"
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, body)])
+    rows = ig.query_ingested_database(spark, root).collect()
+    assert [(r.room, str(r.day), r.readings, r.mean_temp) for r in rows] == [("den", "2026-03-10", 2, 21.0)]
