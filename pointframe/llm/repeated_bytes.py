@@ -180,15 +180,20 @@ def _compare(group: pa.Table) -> pa.Table:
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and position of every string in the open phrases."""
     for batch in batches:
-        for i in range(len(batch)):
-            data, at = text_bytes(batch["text"].slice(i, 1))
-            wanted = np.asarray(batch["open"][i].values).view(np.uint64)
-            for p in parse(data, at):
-                hit = np.isin(p.content, wanted)
-                places = _ranges(p.first[hit], p.last[hit] + 1)
-                yield pa.RecordBatch.from_pydict({
-                    "string": pa.array(p.strings[places - p.begin].view(np.int64)), "place": pa.array(places, pa.int64()),
-                    "id": pa.array(np.full(len(places), batch["doc_id"][i].as_py()), pa.int64())})
+        data, at = text_bytes(batch["text"])
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        opened = batch["open"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        owner = np.repeat(np.arange(len(ids), dtype=np.uint64), batch["open"].value_lengths().to_numpy(zero_copy_only=False))
+        wanted = np.sort(mix(opened + owner))
+        for p in parse(data, at):
+            text = np.searchsorted(at[1:], p.first, side="right")
+            key = mix(p.content + text.astype(np.uint64))
+            hit = np.searchsorted(wanted, key, side="right") > np.searchsorted(wanted, key)
+            places = _ranges(p.first[hit], p.last[hit] + 1)
+            text = np.repeat(text[hit], p.last[hit] + 1 - p.first[hit])
+            yield pa.RecordBatch.from_pydict({
+                "string": pa.array(p.strings[places - p.begin].view(np.int64)),
+                "place": pa.array(places - at[text], pa.int64()), "id": pa.array(ids[text], pa.int64())})
 
 
 def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
