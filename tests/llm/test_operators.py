@@ -71,6 +71,27 @@ def test_shared_passage_is_found_once_per_document(docs):
     assert found == {(1, 0), (2, 0), (10, 9)}
 
 
+def numbered(start: int, n: int) -> list[str]:
+    return [f"w{i}" for i in range(start, start + n)]
+
+
+def passages_of(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return similar_passages.similar_passages(docs).collect()
+
+
+def test_short_passages_with_a_changed_word_are_found(spark):
+    texts = []
+    for k, size in enumerate(range(50, 71, 2)):
+        passage = numbered(1000 * k, size)
+        near = [*passage[:size // 2], "changed", *passage[size // 2 + 1:]]
+        texts += [numbered(1000 * k + 200, 30) + passage + numbered(1000 * k + 300, 30),
+                  numbered(1000 * k + 400, 20) + near + numbered(1000 * k + 500, 40)]
+    found = passages_of(spark, texts)
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i + 1, i) for i in range(0, len(texts), 2)}
+    assert all(r.words >= 50 and r.similarity >= 0.75 for r in found)
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(docs, rows):
     got = shard_by_size.assign_shards(docs, shards=3).collect()
     assert len(got) == len(rows)
