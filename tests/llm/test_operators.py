@@ -92,6 +92,18 @@ def test_short_passages_with_a_changed_word_are_found(spark):
     assert all(r.words >= 50 and r.similarity >= 0.75 for r in found)
 
 
+def test_both_sides_of_a_removed_paragraph_are_found(spark):
+    left, right = numbered(0, 60), numbered(100, 60)
+    found = passages_of(spark, [left + numbered(200, 40) + right, numbered(300, 10) + left + right])
+    assert {(r.begin, r.words, r.first_begin, r.similarity) for r in found} == {(10, 60, 0, 1.0), (70, 60, 100, 1.0)}
+
+
+def test_a_passage_that_the_earlier_text_repeats_is_found(spark):
+    passage = numbered(0, 60)
+    found = passages_of(spark, [passage + numbered(100, 50) + passage, numbered(200, 10) + passage + numbered(300, 10)])
+    assert [(r.begin, r.words, r.similarity) for r in found] == [(10, 60, 1.0)]
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(docs, rows):
     got = shard_by_size.assign_shards(docs, shards=3).collect()
     assert len(got) == len(rows)
