@@ -1,14 +1,13 @@
-"""Finding benchmark items in documents, also where they were reworded, by latent semantics.
+"""Finding benchmark items in documents, also where they were reworded.
 
-Texts are read in overlapping passages.  A randomised singular value decomposition of the TF-IDF
-weights of all passages gives a small latent space; its three passes add up fixed-size matrices
-over the corpus.  Passages near a benchmark item in that space are candidates, which the longest
-common subsequence of words with the item, and with its answer, confirms or rejects.
+An item leaks where its longest common subsequence of words with a stretch of text, and that of its
+answer, is long enough.  Such a stretch has at least as many words that the item has too.  These
+are counted for all items at once, step by step along the text, and only where there are enough
+of them, and enough different ones, is the subsequence worked out.  So no leak is passed over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,26 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.llm.storage import settle, table
+from pointframe.llm.storage import table
 from pointframe.llm.tokens import word_hashes
 
 STEP = 24          # words from one passage to the next; a passage has twice as many
-FEATURE_BITS = 13  # words are hashed to so many bits
-RANK = 64
-COSINE = 0.4
 COMMON = 0.6       # least share of an item's words, in order, that a leak repeats
 ANSWER = 0.5       # least share of the answer's
 PRESENCE_BITS = 2048  # words near a passage are hashed to so many bits
-_CHUNK = 20_000    # words worked on at once
-
-
-@dataclass
-class _Steps:
-    """Some words of a batch, as features, and the steps of ``STEP`` words they form."""
-
-    features: np.ndarray
-    begins: np.ndarray  # first word of each step
-    sizes: np.ndarray
+_CHUNK = 1024      # steps worked on at once
+_GROUP = 256       # items looked for at once
 
 
 def _step_starts(at: np.ndarray) -> np.ndarray:
@@ -46,103 +34,6 @@ def _step_starts(at: np.ndarray) -> np.ndarray:
     return np.repeat(at[:-1], counts) + STEP * (np.arange(counts.sum()) - before)
 
 
-def _features(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16)
-
-
-def _chunks(features: np.ndarray, starts: np.ndarray) -> Iterator[_Steps]:
-    ends = np.append(starts[1:], len(features))
-    per_chunk = _CHUNK // STEP
-    for i in range(0, len(starts), per_chunk):
-        first, last = starts[i], ends[min(i + per_chunk, len(starts)) - 1]
-        begins = starts[i:i + per_chunk] - first
-        yield _Steps(features[first:last], begins, np.diff(np.append(begins, last - first)))
-
-
-def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, at = word_hashes(batch["text"])
-        features = _features(words)
-        yield pa.RecordBatch.from_pydict({"features": pa.array(
-            [features[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())})
-
-
-def _add_up(texts: DataFrame, shape: tuple[int, int], add_to: Callable[[np.ndarray, _Steps], None]) -> np.ndarray:
-    """What ``add_to`` adds up over all texts; each task sends one matrix, Spark adds them by rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            rows = batch["features"].to_pylist()
-            at = np.cumsum([0, *(len(r) // 2 for r in rows)])
-            for steps in _chunks(np.frombuffer(b"".join(rows), np.uint16), _step_starts(at)):
-                add_to(total, steps)
-        pieces = np.array_split(total, 16)
-        yield pa.RecordBatch.from_pydict({"piece": pa.array(range(16), pa.int32()),
-                                          "sums": pa.array([r.tobytes() for r in pieces], pa.binary())})
-
-    @F.pandas_udf("binary")
-    def add(sums: pd.Series) -> bytes:
-        return np.sum([np.frombuffer(s) for s in sums], axis=0).tobytes()
-
-    summed = (texts.mapInArrow(run, "piece int, sums binary").groupBy("piece")
-              .agg(add("sums").alias("sums")).collect())
-    if not summed:
-        return np.zeros(shape)
-    return np.concatenate([np.frombuffer(r.sums) for r in sorted(summed, key=lambda r: r.piece)]).reshape(shape)
-
-
-def fit_space(docs: DataFrame) -> np.ndarray:
-    """Latent vector of every word feature, with the TF-IDF weight in it.
-
-    Directions are scaled to equal variance, so that common words do not make all passages alike.
-    """
-    size = 1 << FEATURE_BITS
-    texts = settle(docs.select("text").mapInArrow(_feature_rows, "features binary"), "word-features")
-
-    def count(total: np.ndarray, steps: _Steps) -> None:
-        total[:, 0] += np.bincount(steps.features, minlength=size)
-
-    counts = _add_up(texts, (size, 1), count)[:, 0]
-    idf = np.log((counts.sum() + 1) / (counts + 1)).astype(np.float32)[:, None]
-    test = _padded(idf * np.random.default_rng(11).standard_normal((size, RANK), dtype=np.float32))
-
-    def project_back(total: np.ndarray, steps: _Steps) -> None:
-        image = _images(steps, test)
-        order = np.argsort(steps.features, kind="stable")
-        features = steps.features[order]
-        first = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
-        of_words = image.T.copy().take(np.repeat(np.arange(len(image)), steps.sizes)[order], axis=1)
-        total[features[first]] += np.add.reduceat(of_words, first, axis=1).T
-
-    basis, _ = np.linalg.qr(_add_up(texts, (size, RANK), project_back) * idf)
-    vectors = (idf * basis).astype(np.float32)
-    padded = _padded(vectors)
-
-    def spread_of(total: np.ndarray, steps: _Steps) -> None:
-        image = _images(steps, padded)
-        total += image.T @ image
-
-    spread, turn = np.linalg.eigh(_add_up(texts, (RANK, RANK), spread_of))
-    keep = spread > max(spread.max(), 1e-12) * 1e-9
-    return (vectors @ (turn[:, keep] / np.sqrt(spread[keep]))).astype(np.float32)
-
-
-def _padded(vectors: np.ndarray) -> np.ndarray:
-    """``vectors`` with a last row of zeros, which stands for a missing word."""
-    return np.vstack([vectors, np.zeros_like(vectors[:1])])
-
-
-def _images(steps: _Steps, padded: np.ndarray) -> np.ndarray:
-    """Sum of the vectors of each step's words, added up place by place."""
-    grid = np.full((STEP, len(steps.begins)), len(padded) - 1, np.uint16)
-    place = np.arange(len(steps.features)) - np.repeat(steps.begins, steps.sizes)
-    grid[place, np.repeat(np.arange(len(steps.begins)), steps.sizes)] = steps.features
-    image = padded.take(grid[0], axis=0)
-    for features in grid[1:]:
-        image += padded.take(features, axis=0)
-    return image
-
-
 def _presence(words: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
     """Words within ``reach`` of the passage that begins at each step, as a set of hashed bits."""
     own = np.zeros((len(starts), PRESENCE_BITS // 64), np.uint64)
@@ -159,15 +50,11 @@ def _presence(words: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
     return near
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-20)
-
-
 def common_in_order(words: list[int], places: dict[int, int]) -> int:
     """Words set in the longest common subsequence with ``words``, as bits of the other text."""
     row = -1
-    for w in words:
-        hit = row & places.get(w, 0)
+    for places_of_word in filter(None, map(places.get, words)):
+        hit = row & places_of_word
         row = (row + hit) | (row - hit)
     return ~row
 
@@ -202,54 +89,82 @@ def _items(benchmark: pd.DataFrame) -> tuple[list[Item], np.ndarray, np.ndarray]
     return items, words, at
 
 
+class Finder:
+    """Looks for some items of a benchmark in many texts at once."""
+
+    def __init__(self, benchmark: pd.DataFrame) -> None:
+        self.items, words, at = _items(benchmark)
+        lengths = np.diff(at)
+        self.least = COMMON * lengths - 1e-9
+        self.least[lengths == 0] = np.inf
+        self.may_miss = (1 - COMMON) * lengths + 1e-9
+        self.reach = max([STEP, *lengths.tolist()])
+        self.present = np.array([_presence(words[i:j], np.zeros(1, np.int64), 0)[0] for i, j in zip(at[:-1], at[1:])],
+                                np.uint64).reshape(len(lengths), PRESENCE_BITS // 64)
+        self.known = np.unique(words)
+        self.holds = np.zeros((len(self.known) + 1, len(lengths)), np.uint8)  # the last row is for all other words
+        self.holds[np.searchsorted(self.known, words), np.repeat(np.arange(len(lengths)), lengths)] = 1
+
+    def _counts(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Words of each step that each item has too, added up place by place."""
+        key = np.searchsorted(self.known, words)
+        key[self.known[np.minimum(key, len(self.known) - 1)] != words] = len(self.known)
+        sizes = np.diff(np.append(starts, len(words)))
+        grid = np.full((STEP, len(starts)), len(self.known))
+        grid[np.arange(len(words)) - np.repeat(starts, sizes), np.repeat(np.arange(len(starts)), sizes)] = key
+        counts = self.holds.take(grid[0], axis=0)
+        for keys in grid[1:]:
+            counts += self.holds.take(keys, axis=0)
+        return counts
+
+    def find(self, texts: pa.Array) -> list[dict[int, float]]:
+        """Share of each item that each text repeats, where it leaks."""
+        words, at = word_hashes(texts)
+        found: list[dict[int, float]] = [{} for _ in range(len(at) - 1)]
+        starts = _step_starts(at)
+        if not len(self.known) or not len(starts):
+            return found
+        text_of = np.searchsorted(at, starts, side="right") - 1
+        around, sides = _presence(words, starts, self.reach), -(-self.reach // STEP)
+        for begin in range(0, len(starts), _CHUNK):
+            end = min(begin + _CHUNK, len(starts))
+            low, high = max(begin - sides, 0), min(end + sides + 1, len(starts))
+            last = starts[high] if high < len(starts) else len(words)
+            counts = self._counts(words[starts[low]:last], starts[low:high] - starts[low])
+            sums = np.zeros((len(counts) + 1, len(self.items)), np.int32)
+            np.cumsum(counts, axis=0, out=sums[1:])
+            own = np.arange(begin, end) - low
+            near = sums[np.minimum(own + sides + 2, high - low)] - sums[np.maximum(own - sides, 0)]
+            step, item = np.nonzero(near >= self.least)
+            # each of an item's words that is nowhere near is missing from the common subsequence too
+            missing = np.bitwise_count(self.present[item] & ~around[begin + step]).sum(axis=1)
+            hopeful = missing <= self.may_miss[item]
+            for step, item in zip((begin + step[hopeful]).tolist(), item[hopeful].tolist()):
+                candidate, text, place = self.items[item], text_of[step], starts[step]
+                if candidate.item_id not in found[text]:
+                    stretch = words[max(place - self.reach, at[text]):min(place + 2 * STEP + self.reach, at[text + 1])]
+                    if share := candidate.leaks_into(stretch.tolist()):
+                        found[text][candidate.item_id] = share
+        return found
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> Column:
     """Benchmark items that a text repeats: array of (item_id, share), empty for clean texts.
 
     ``benchmark`` (item_id, text) is held in memory by every task; it is a test set, not a corpus.
     Its last quarter of words counts as an item's answer.  Items and texts without words, or null,
-    match nothing.  The latent space is fitted to ``docs`` when this is called.
+    match nothing.
     """
     rows = benchmark.select(F.col("item_id").cast("long"), "text").filter("item_id is not null").distinct().toPandas()
-    items, words, at = _items(rows)
-    space = fit_space(docs.select(F.col(text_col).cast("string").alias("text")))
-    features = _features(words)
-    wanted = np.array([space[features[at[i]:at[i + 1]]].sum(axis=0) for i in range(len(items))]).reshape(len(items), space.shape[1])
-    present = np.array([_presence(words[i:j], np.zeros(1, np.int64), 0)[0] for i, j in zip(at[:-1], at[1:])],
-                       np.uint64).reshape(len(items), PRESENCE_BITS // 64)
-    shared = docs.sparkSession.sparkContext.broadcast((items, _padded(space), _unit(wanted).T, present))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        [Finder(rows[i:i + _GROUP].reset_index(drop=True)) for i in range(0, len(rows), _GROUP)])
 
     @F.pandas_udf("array<struct<item_id: long, share: double>>")
     def find(texts: pd.Series) -> pd.Series:
-        items, space, wanted, present = shared.value
-        may_miss = np.array([(1 - COMMON) * item.length + 1e-9 for item in items])
-        words, at = word_hashes(pa.array(texts, pa.large_string()))
-        starts = _step_starts(at)
-        text_of = np.searchsorted(at, starts, side="right") - 1
         found: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        reach = max([STEP, *(item.length for item in items)])
-        around = _presence(words, starts, reach)
-        done, last = 0, None
-        for steps in _chunks(_features(words), starts):
-            image = _images(steps, space)
-            own = text_of[done:done + len(image)]
-            if last is not None:  # the passage that crosses from the chunk before
-                image, own = np.concatenate([last[0], image]), np.concatenate([last[1], own])
-            offset = done - (last is not None)
-            last = image[-1:].copy(), own[-1:]
-            done = offset + len(image)
-            pairs = image.copy()
-            follows = own[:-1] == own[1:]
-            pairs[:-1][follows] += image[1:][follows]
-            step, item = np.nonzero(_unit(pairs) @ wanted >= COSINE)
-            # each of an item's words that is nowhere near is missing from the common subsequence too
-            missing = np.bitwise_count(present[item] & ~around[offset + step]).sum(axis=1)
-            hopeful = missing <= may_miss[item]
-            for step, item in zip(step[hopeful].tolist(), item[hopeful].tolist()):
-                candidate, text, begin = items[item], own[step], starts[offset + step]
-                if candidate.length and candidate.item_id not in found[text]:
-                    near = words[max(begin - reach, at[text]):min(begin + 2 * STEP + reach, at[text + 1])].tolist()
-                    if share := candidate.leaks_into(near):
-                        found[text][candidate.item_id] = share
+        for finder in shared.value:
+            for known, new in zip(found, finder.find(pa.array(texts, pa.large_string()))):
+                known |= new
         return pd.Series([[{"item_id": i, "share": s} for i, s in sorted(f.items())] for f in found])
 
     return find(F.col(text_col).cast("string"))

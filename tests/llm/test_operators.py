@@ -174,6 +174,18 @@ def test_reworded_benchmark_items_are_found(spark):
     assert [(r.doc_id, r.l.item_id) for r in found] == [(7, 3)]
 
 
+def test_short_items_with_a_third_of_their_words_changed_are_found(spark):
+    items = [(i, " ".join(numbered(100 * i, 15 + i))) for i in range(30)]
+    texts = []
+    for i, text in items:
+        reworded = [w if k % 3 else f"other{k}" for k, w in enumerate(text.split())]
+        texts.append((i, " ".join([*prose(i, 30 + i), *reworded, *prose(50 + i, 60)])))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = docs.select("doc_id", F.explode(benchmark_leaks.leaks(docs, benchmark)).alias("l")).collect()
+    assert sorted((r.doc_id, r.l.item_id) for r in found) == [(i, i) for i in range(30)]
+
+
 def test_search_equals_scoring_everything(spark):
     texts = {i: prose(i, 5 + i % 40) for i in range(400)}
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(900, None)], "doc_id long, text string")
