@@ -8,12 +8,15 @@ cut between words; memory therefore does not grow with the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 19
+SLICE = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE = np.random.default_rng(2024).integers(1, 1 << 64, 256, dtype=np.uint64)
@@ -47,6 +50,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in portions of at most ``most`` bytes of text, or of one longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin, done = 0, 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(ends, done + most, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin, done = end, ends[end - 1]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in a row, and the number of words before each text."""
     data, at = text_bytes(texts)
