@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -35,9 +35,10 @@ from pointframe.llm.tokens import slices
 PARTS = 16                 # by the low bits of the second token's id
 FAN_IN = 64                # runs merged at a time
 CHUNK_BYTES = 32 << 20     # packed records that one task adds up
-KNOWN_WORDS = 200_000      # words whose alignment a task remembers
+KNOWN_WORDS = 200_000      # words whose alignment a task remembers from portion to portion
+WORDS_AT_ONCE = 10_000     # words encoded at a time
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 # One row per document, and one per part of a portion of documents (its runs).
 ENCODED = pa.schema([
@@ -66,59 +67,68 @@ def _byte_level_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligned tokens of single words, by a byte-level tokenizer and one of pieces."""
+    """Aligned tokens of single words, by a byte-level tokenizer and one of pieces.
+
+    Each known word has a number.  By number: ``sizes`` (tokens of A, of B, groups and links; -1 if the
+    tokens do not give back the word), ``groups`` (text) and, up to ``ends``, the linked ``pairs``.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.first = Tokenizer.from_buffer(byte_level)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_level_letters()
-        self.first_bytes = {i: bytes(map(letters.__getitem__, entry)) if set(entry) <= letters.keys() else entry.encode()
-                            for entry, i in self.first.get_vocab().items()}
+        letters, vocabulary = _byte_level_letters(), self.first.get_vocab()
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for entry, i in vocabulary.items():
+            self.first_bytes[i] = bytes(map(letters.__getitem__, entry)) if set(entry) <= letters.keys() else entry.encode()
         entries = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(e[3:5], 16)]) if self.second.is_byte(i) else e.replace("▁", " ").encode()
                              for i, e in enumerate(entries)]
+        self.first_length, self.second_length = (np.array(list(map(len, own))) for own in (self.first_bytes, self.second_bytes))
         # a vocabulary with entries that go on after a space could join two words in one token
         self.by_word = not any("▁" in e.lstrip("▁") for e in entries)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.sizes, self.groups, self.pairs = [], [], []
+        self.groups: list[str] = []
+        self.sizes, self.pairs, self.ends = np.empty((0, 4), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def words(self, text: str) -> list[str]:
         return _BETWEEN_WORDS.split(text) if self.by_word else [text]
 
-    def learn(self, words: list[str]) -> None:
-        """Encode and align words not seen before; each counts with the space before it."""
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
-        first = self.first.encode_batch([" " + w for w in new], add_special_tokens=False)
-        for word, a, b in zip(new, first, self.second.encode(new, num_threads=1)):
-            self.known[word] = len(self.sizes)
-            self._align((" " + word).encode(), a.ids, b)
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> None:
-        own_a, own_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(own_a) != text or b"".join(own_b) != text:
-            self.sizes.append((-1, 0, 0))
-            self.groups.append("")
-            self.pairs.append([])
-            return
-        groups, pairs, i, j, end_a, end_b, begin = [], [], 0, 0, len(own_a[0]), len(own_b[0]), (0, 0)
-        while True:
-            pairs.append(b[j] << 32 | a[i])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[begin[0]:i])) + "|" + ",".join(map(str, b[begin[1]:j])))
-                begin = i, j
-                if i == len(a):
-                    break
-            end_a += len(own_a[i]) if step_a else 0
-            end_b += len(own_b[j]) if step_b else 0
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.groups.append(";".join(groups))
-        self.pairs.append(pairs)
+    def numbers(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Numbers of the words of each text, after all new words are aligned."""
+        new = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in self.known]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        for begin in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[begin:begin + WORDS_AT_ONCE])
+        return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
+
+    def _learn(self, words: list[str]) -> None:
+        texts = [(" " + w).encode() for w in words]  # each counts with the space before it
+        first = [e.ids for e in self.first.encode_batch([" " + w for w in words], add_special_tokens=False)]
+        second = self.second.encode(words, num_threads=1)
+        right = np.array([b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == text
+                          for a, b, text in zip(first, second, texts)])
+        a, b = (np.fromiter(chain.from_iterable(compress(own, right)), np.int64) for own in (first, second))
+        ends_a, ends_b = np.cumsum(self.first_length[a]), np.cumsum(self.second_length[b])
+        word_ends = np.cumsum(np.where(right, list(map(len, texts)), 0))
+        cuts, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+        sizes = [np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0) for ends in (ends_a, ends_b, common, cuts)]
+        pairs = b[np.searchsorted(ends_b, cuts)] << 32 | a[np.searchsorted(ends_a, cuts)]
+
+        # ids in the order in which groups are written: those of A, then those of B
+        group = np.concatenate([2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1])
+        order = np.argsort(group, kind="stable")
+        last = np.diff(group[order], append=-1) != 0
+        signs = np.where(last, np.where(group[order] % 2, ";", "|"), ",").tolist()
+        written = [f"{i}{sign}" for i, sign in zip(np.concatenate([a, b])[order].tolist(), signs)]
+        stops = np.cumsum(sizes[0] + sizes[1]).tolist()
+        self.groups += ["".join(written[i:j])[:-1] for i, j in zip([0, *stops], stops)]
+        self.ends = np.concatenate([self.ends, np.cumsum(sizes[3]) + len(self.pairs)])
+        self.pairs = np.concatenate([self.pairs, pairs])
+        self.sizes = np.concatenate([self.sizes, np.where(right, sizes, -1).T])
 
 
 @lru_cache(maxsize=2)
@@ -131,12 +141,9 @@ def _runs(aligner: Aligner, texts: list[np.ndarray]) -> Iterator[tuple[int, byte
     place = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     word_at, times = np.unique(np.concatenate(texts) * len(texts) + place, return_counts=True)
     words, place = np.divmod(word_at, len(texts))
-    used, words = np.unique(words, return_inverse=True)
-    sizes = np.array([len(aligner.pairs[w]) for w in used])
-    pairs = np.array([p for w in used for p in aligner.pairs[w]], np.int64)
-    begins, n = np.cumsum(sizes) - sizes, sizes[words]
-    at = np.repeat(begins[words] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    pair, place, times = pairs[at], np.repeat(place, n), np.repeat(times, n)
+    n = aligner.sizes[words, 3]
+    at = np.repeat(aligner.ends[words] - np.cumsum(n), n) + np.arange(n.sum())
+    pair, place, times = aligner.pairs[at], np.repeat(place, n), np.repeat(times, n)
     order = np.lexsort((place, pair))
     pair, place, times = pair[order], place[order], times[order]
     first = np.flatnonzero(np.diff(pair, prepend=-1) | np.diff(place, prepend=-1))
@@ -216,18 +223,16 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str =
             if len(aligner.known) > KNOWN_WORDS:
                 aligner.forget()
             this = TaskContext.get().partitionId() << 32 | number
-            rows, texts = [], []
-            for place, (doc_id, text) in enumerate(zip(part["doc_id"].to_pylist(), part["text"].to_pylist())):
-                words = aligner.words(text) if text else []
-                aligner.learn(words)
-                known = np.fromiter(map(aligner.known.__getitem__, words), np.int64, len(words))
-                sizes = [aligner.sizes[w] for w in known]
-                if any(s[0] < 0 for s in sizes):
-                    known, sizes = known[:0], []
-                texts.append(known)
-                n_a, n_b, n_groups = map(sum, zip(*sizes)) if sizes else (0, 0, 0)
+            texts = aligner.numbers([aligner.words(text) if text else [] for text in part["text"].to_pylist()])
+            rows = []
+            for place, (doc_id, words) in enumerate(zip(part["doc_id"].to_pylist(), texts)):
+                sizes = aligner.sizes[words]
+                if (sizes < 0).any():
+                    words, sizes = words[:0], sizes[:0]
+                    texts[place] = words
+                n_a, n_b, n_groups, _ = sizes.sum(axis=0).tolist()
                 rows.append({"slice": this, "place": place, "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-                             "groups": ";".join([aligner.groups[w] for w in known])})
+                             "groups": ";".join(map(aligner.groups.__getitem__, words.tolist()))})
             if any(map(len, texts)):
                 rows += [{"slice": this, "part": p, "counts": counts, "records": records}
                          for p, counts, records in _runs(aligner, texts)]
