@@ -195,6 +195,7 @@ def test_runs_merge_in_several_passes(docs, vocabularies, monkeypatch):
     want = Counter(map(tuple, token_alignment.align(docs, *vocabularies, digest=True).collect()))
     monkeypatch.setattr(token_alignment, "FAN_IN", 2)
     monkeypatch.setattr(token_alignment, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(token_alignment, "KNOWN_WORDS", 5)
     assert Counter(map(tuple, token_alignment.align(docs.repartition(7), *vocabularies, digest=True).collect())) == want
 
 
