@@ -101,13 +101,13 @@ def normalize_time(column: Column, data_type: T.DataType, integer_unit_ns: int =
 
     ``timestamp_ntz`` values are read as UTC whatever the session zone; ``timestamp`` values
     by their instant; plain integer columns in ``integer_unit_ns`` (milliseconds unless
-    told otherwise), null when that overflows; any other type gives null.
+    told otherwise).  Null where 64 bits do not hold the time, and for any other type.
     """
     if isinstance(data_type, T.TimestampNTZType):
         epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-        return F.timestamp_diff("MICROSECOND", epoch, column) * F.lit(NS_PER_US)
+        return F.try_multiply(F.timestamp_diff("MICROSECOND", epoch, column), F.lit(NS_PER_US).cast("long"))
     if isinstance(data_type, T.TimestampType):
-        return F.unix_micros(column) * F.lit(NS_PER_US)
+        return F.try_multiply(F.unix_micros(column), F.lit(NS_PER_US).cast("long"))
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return F.try_multiply(column.cast("long"), F.lit(int(integer_unit_ns)).cast("long"))
     return F.lit(None).cast("long")

@@ -67,12 +67,26 @@ def filter_equal(df: DataFrame, **equals) -> DataFrame:
     return df.filter(cond)
 
 
+def rows_by_name(df: DataFrame) -> DataFrame:
+    """Result rows as callers read them by name: each column name once.
+
+    A repeated name stands at the place of its first column and has the value of its last one, even if
+    that is null.  Columns are taken by position, so equal names are no error; names that differ in
+    case are different names.
+    """
+    last = {name: f"_{i}" for i, name in enumerate(df.columns)}
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))]).select(*[F.col(c).alias(name) for name, c in last.items()])
+
+
 def typed_rows(df: DataFrame, time_col: str = "time", integer_unit_ns: int = 1_000_000) -> DataFrame:
     """Result columns as callers read them: time as integer nanoseconds, the rest as stored.
 
     Rows of the result can be read by position or by name.  A time column of any type is
-    normalised (timestamps by their unit, plain integers in ``integer_unit_ns``).
+    normalised (timestamps by their unit, plain integers in ``integer_unit_ns``).  Of equal
+    column names the last column counts.
     """
+    if len(set(df.columns)) < len(df.columns):
+        df = rows_by_name(df)
     cols = []
     for field in df.schema.fields:
         if field.name == time_col:

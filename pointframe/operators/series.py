@@ -8,7 +8,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import NS_PER_S, bucket_start, coarsen
+from ..functions.times import NS_PER_DAY, NS_PER_S, bucket_start, coarsen, utc_date
+from .joins import sized_broadcast
 from .scan import running
 
 
@@ -125,21 +126,21 @@ def top_by_peak(df: DataFrame, by: str, value: str, n: int) -> DataFrame:
 
 
 def asof_latest(left: DataFrame, right: DataFrame, right_order: Column, keep: Sequence[str],
-                out: str, segment_ns: int, time_col: str = "time_ns") -> DataFrame:
+                out: str, segment_ns: int | None = None, time_col: str = "time_ns") -> DataFrame:
     """For each left row, the right row greatest by ``right_order`` at or before its time.
 
     ``right_order`` is a struct whose first member is the right row's time; it also carries
     the values to attach.  Both sides are merged into one time-ordered sequence (right rows
     before left rows at equal times) and the running maximum of right rows is carried along
-    it segment by segment, so no task holds more than one time segment.
+    it segment by segment.  Segments are ranges of near-equal size unless ``segment_ns`` is given.
     """
     t = F.col(time_col)
     lhs = left.select(*keep, F.lit(1).alias("_side"), F.lit(None).cast(right.select(right_order).schema[0].dataType).alias("_cand"))
     rhs = right.select(*[F.lit(None).cast(left.schema[k].dataType).alias(k) for k in keep if k != time_col],
                        t, F.lit(0).alias("_side"), right_order.alias("_cand")).select(*keep, "_side", "_cand")
     both = lhs.unionByName(rhs)
-    carried = running(both, F.col("_cand"), [t, F.col("_side")], [], bucket_start(t, segment_ns), out,
-                      how="max", inclusive=True)
+    segment = None if segment_ns is None else bucket_start(t, segment_ns)
+    carried = running(both, F.col("_cand"), [t, F.col("_side")], [], segment, out, how="max", inclusive=True)
     return carried.filter(F.col("_side") == 1).drop("_side", "_cand")
 
 
@@ -180,3 +181,37 @@ def null_rates(df: DataFrame, fields: Sequence[str], day_ns: int, time_col: str
     per_field = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_n_{f}").alias("nulls")) for f in fields])
     return wide.select("day_start_ns", F.col("_rows").alias("rows"), F.inline(per_field)).select(
         "day_start_ns", "field", "rows", "nulls", (F.col("nulls") / F.col("rows")).alias("null_rate"))
+
+
+def time_weighted_means(df: DataFrame, by: str, value: str, position: Sequence[str] = ("batch_no", "line_no"),
+                        time_col: str = "time_ns") -> DataFrame:
+    """Mean of ``value`` per key and UTC day, each reading weighted by how long it stayed current.
+
+    A reading is current until the key's next one, also past midnight; the last only ends the one before
+    it.  Of readings at one time the latest written counts, then the greatest.  ``covered_ns`` is the
+    time of the day that has a current reading.
+    """
+    t = F.col(time_col)
+    last = F.max(F.struct(*position, value))[value].alias("_v")
+    readings = df.filter(F.col(value).isNotNull()).groupBy(by, time_col).agg(last)
+    # looking forward is a running maximum of negated times from the end
+    ahead = running(readings, -t, [-t], [by], None, "_next", how="max", inclusive=False).withColumn("_next", -F.col("_next"))
+    days = F.sequence(bucket_start(t, NS_PER_DAY), F.col("_next") - 1, F.lit(NS_PER_DAY).cast("long"))
+    parts = ahead.filter(F.col("_next").isNotNull()).withColumn("_day", F.explode(days))
+    covered = F.least("_next", F.col("_day") + F.lit(NS_PER_DAY)) - F.greatest(t, "_day")
+    return (parts.select(by, "_day", "_v", covered.alias("_ns")).groupBy(by, "_day")
+            .agg(F.sum("_ns").alias("covered_ns"), (F.sum(F.col("_v") * F.col("_ns")) / F.sum("_ns")).alias(f"mean_{value}"))
+            .select(by, utc_date(F.col("_day")).alias("day"), "covered_ns", f"mean_{value}"))
+
+
+def outliers(df: DataFrame, by: str, value: str, limit: float, time_col: str = "time_ns") -> DataFrame:
+    """Readings more than ``limit`` standard deviations away from their key's mean, with their ``score``.
+
+    Rows equal in all columns count once.  Mean and deviation are built up from centred moments, which
+    combine before the shuffle and do not suffer from a large common offset.
+    """
+    rows = df.filter(F.col(value).isNotNull()).dropDuplicates()
+    usual = rows.groupBy(F.col(by).alias("_by")).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")).filter("_sd > 0")
+    score = (F.col(value) - F.col("_mean")) / F.col("_sd")
+    return (rows.join(sized_broadcast(usual), F.col(by).eqNullSafe(F.col("_by")))
+            .select(by, time_col, value, score.alias("score")).filter(F.abs("score") > limit))

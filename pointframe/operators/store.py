@@ -8,6 +8,10 @@ A *load* is one ingest of a given input (a batch run over an input folder, or on
 micro-batch of a stream).  Tables are written with dynamic partition overwrite on
 (date, load): re-running a load replaces exactly its own partitions, while other loads'
 rows stay.  Stored rows keep their write position (batch_no, line_no).
+
+Partitions are never deleted.  A small table of *replaced* partitions names those that a merged one
+stands for (see ``compact``) or that have expired; readers leave them unread, so a swap of many files
+for few shows at once or not at all.  Lines that a merged partition holds are not stored again.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ def table_token(name: str) -> str:
 
 # Columns every stored table carries next to its tags and fields.
 SYSTEM_COLUMNS = ["time_ns", "batch_no", "line_no", "date", "load", "table"]
-SQL_TYPES = {"float": "double", "integer": "bigint", "string": "string", "boolean": "boolean"}
+SQL_TYPES = {"float": "double", "integer": "bigint", "uinteger": "decimal(20,0)", "string": "string", "boolean": "boolean"}
 COLUMN_NAMES = "database string, measurement string, column_name string, stored_name string, data_type string"
 
 
@@ -92,6 +96,74 @@ def _name_columns(spark: SparkSession, columns: dict[tuple[str, str], list], roo
     return named
 
 
+# --- partitions that readers see -----------------------------------------------------------------
+
+MERGED = "merged-"  # loads of this name hold the rows of several others
+REPLACED = "database string, table string, date date, load string, by string"
+PARTITIONS = "table string, date date, load string"
+
+
+def database_path(root: str, database: str) -> str:
+    return f"{root.rstrip('/')}/{table_token(database)}"
+
+
+def replaced_partitions(spark: SparkSession, root: str, database: str) -> list:
+    """Partitions of a database that readers pass over: table, date, load and the merged load that
+    holds their rows (null for expired ones)."""
+    path = f"{root.rstrip('/')}-replaced"
+    if not path_exists(spark, path):
+        return []
+    return spark.read.schema(REPLACED).parquet(path).filter(F.col("database") == database).collect()
+
+
+def replace_partitions(spark: SparkSession, root: str, database: str, gone: list[tuple], by: str | None) -> None:
+    """Record partitions (table, date, load) as replaced by merged load ``by``, all at once."""
+    if gone:
+        (spark.createDataFrame([(database, *g, by) for g in gone], REPLACED).coalesce(1)
+         .write.mode("append").parquet(f"{root.rstrip('/')}-replaced"))
+
+
+def _partition_key(table: Column | str = "table") -> Column:
+    return F.concat_ws("/", table, F.col("date").cast("string"), "load")
+
+
+def _keys(partitions) -> list[str]:
+    return sorted({f"{table}/{date}/{load}" for table, date, load in partitions})
+
+
+def in_partitions(partitions: list[tuple]) -> Column:
+    """Condition on the partition columns alone: is a row in one of these (table, date, load)?"""
+    return _partition_key().isin(_keys(partitions))
+
+
+def live(replaced: list, table: Column | str = "table") -> Column:
+    """Condition on the partition columns alone: does the partition count for readers?"""
+    key = _partition_key(table)
+    merged = _keys((r.table, r.date, r.by) for r in replaced if r.by)
+    return ~key.isin(_keys((r.table, r.date, r.load) for r in replaced)) & (~F.col("load").startswith(MERGED) | key.isin(merged))
+
+
+def _not_merged_yet(spark: SparkSession, rows: DataFrame, folder: str, replaced: list, load: str) -> DataFrame:
+    """``rows`` without lines that merged partitions hold.
+
+    A partition of ``load`` that was replaced stays so; what is new in it goes to a further load.
+    """
+    merged = [(r.table, r.date, r.by) for r in replaced if r.by]
+    if merged:
+        place = ["table", "date", "batch_no", "line_no"]
+        held = (spark.read.schema(f"batch_no bigint, line_no bigint, {PARTITIONS}").parquet(folder)
+                .filter(in_partitions(merged)).select(*place))
+        rows = rows.join(held, place, "left_anti")
+    own = [r for r in replaced if r.load.partition("+")[0] == load]
+    if own:
+        further = f"{load}+{len({(r.load, r.by) for r in own})}"
+        again = in_partitions([(r.table, r.date, load) for r in own])
+        rows = rows.withColumn("load", F.when(again, F.lit(further)).otherwise(F.col("load")))
+    return rows
+
+
+# --- writing and reading ---------------------------------------------------------------------------
+
 def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Stored columns plus the tags and fields accepted lines introduce, with ``is_new``.
 
@@ -113,6 +185,48 @@ def evolve_schema(accepted: DataFrame, catalogue: DataFrame) -> DataFrame:
             .unionByName(new.withColumn("is_new", F.lit(True))))
 
 
+def _token(names: list[str]) -> Column:
+    """Folder name of the row's ``measurement``, one of ``names``."""
+    token = F.lit(None).cast("string")
+    for name in names:
+        token = F.when(F.col("measurement") == name, F.lit(table_token(name))).otherwise(token)
+    return token
+
+
+def _write_rows(spark: SparkSession, rows: DataFrame, folder: str, replaced: list, load: str) -> None:
+    # Rebalance on (table, date): each task writes few partition folders (few files), and
+    # AQE splits a busy day across tasks instead of leaving it in one task.
+    (_not_merged_yet(spark, rows, folder, replaced, load).hint("rebalance", "table", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table", "date", "load").parquet(folder))
+
+
+def write_table(spark: SparkSession, rows: DataFrame, root: str, database: str, tags: list[str],
+                fields: Mapping[str, str], load: str) -> None:
+    """Store wide rows as points of the measurements that their column ``measurement`` names.
+
+    ``fields`` gives each field's type, unsigned integers ('uinteger') included; a column is stored
+    as its type and recorded with it.  Rows also carry time_ns, batch_no and line_no.  The names are
+    read on the driver, as each is a table of its own; measurements with the same stored columns,
+    usually all, are written by one job.
+    """
+    names = sorted(r[0] for r in rows.select("measurement").distinct().collect())
+    types = {**dict.fromkeys(tags, "string"), **fields}
+    own = [(name, "field" if name in fields else "tag", kind) for name, kind in types.items()]
+    named = _name_columns(spark, {(database, name): own for name in names}, root)  # sorts the columns by name
+    groups: dict[tuple, list[str]] = {}
+    for name in names:
+        groups.setdefault(tuple(sorted(named[database, name].items())), []).append(name)
+    replaced = replaced_partitions(spark, root, database)
+    for columns, members in groups.items():
+        out = [_token(members).alias("table")]
+        out += [F.col(f"`{name}`").cast(SQL_TYPES[types[name]]).alias(stored) for name, stored in columns if name in types]
+        out += ["time_ns", "batch_no", "line_no", utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
+        tables = set(map(table_token, members))
+        _write_rows(spark, rows.filter(F.col("measurement").isin(members)).select(*out), database_path(root, database),
+                    [r for r in replaced if r.table in tables], load)
+
+
 def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, root: str, load: str,
                  parallel_writes: int = 8) -> list[tuple[str, str, str]]:
     """Write accepted points to one wide table per (database, measurement).
@@ -135,24 +249,20 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
     for database, measurement in sorted(present):
         signature = tuple(sorted((*c, named[database, measurement][c[0]]) for c in columns.get((database, measurement), [])))
         groups.setdefault((database, signature), []).append(measurement)
+    replaced = {database: replaced_partitions(spark, root, database) for database, _ in groups}
 
     def write_group(item):
         (database, signature), names = item
         rows = accepted.filter((F.col("database") == database) & F.col("measurement").isin(names))
-        token = F.lit(None).cast("string")
-        for name in names:
-            token = F.when(F.col("measurement") == name, F.lit(table_token(name))).otherwise(token)
-        out = [token.alias("table")]
+        out = [_token(names).alias("table")]
         out += [F.col("tags")[name].alias(stored) for name, role, _, stored in signature if role == "tag"]
         out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(stored)
                 for name, role, data_type, stored in signature if role == "field"]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
-        # Rebalance on (table, date): each task writes few partition folders (few files), and
-        # AQE splits a busy day across tasks instead of leaving it in one task.
-        (rows.select(*out).hint("rebalance", "table", "date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table", "date", "load").parquet(f"{root.rstrip('/')}/{table_token(database)}"))
+        tables = set(map(table_token, names))
+        _write_rows(spark, rows.select(*out), database_path(root, database),
+                    [r for r in replaced[database] if r.table in tables], load)
         return [(database, m, measurement_path(root, database, m)) for m in names]
 
     # Groups are independent jobs; a few run side by side.  Each job stages its files in its
@@ -169,11 +279,25 @@ def write_keyed(df: DataFrame, path: str, load: str) -> None:
 
 def read_measurement(spark: SparkSession, root: str, database: str, measurement: str) -> DataFrame:
     """A stored measurement with every tag and field it has had, columns in name order."""
-    df = spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
+    df = (spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
+          .filter(live(replaced_partitions(spark, root, database), F.lit(table_token(measurement)))))
     names = sorted(c for c in df.columns if c not in SYSTEM_COLUMNS)
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")
 
 
+def read_columns(spark: SparkSession, root: str, database: str, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns (name and type) of all measurements of a database, in one scan.
+
+    For measurements stored by :func:`write_table` with these columns; ``measurement`` tells them apart.
+    """
+    stored = stored_names(sorted(columns))
+    schema = "".join(f"`{stored[name].replace('`', '``')}` {SQL_TYPES[kind]}, " for name, kind in columns.items())
+    name = F.url_decode(F.replace("table", F.lit("+"), F.lit("%")))
+    return (spark.read.schema(f"{schema}time_ns bigint, {PARTITIONS}").parquet(database_path(root, database))
+            .filter(live(replaced_partitions(spark, root, database)))
+            .select(name.alias("measurement"), *[F.col(f"`{stored[c]}`").alias(c) for c in columns], "time_ns"))
+
+
 def database_measurements(spark: SparkSession, root: str, database: str) -> dict[str, DataFrame]:
     """Every measurement stored for one database, by name, ready for SQL.
 
@@ -181,12 +305,13 @@ def database_measurements(spark: SparkSession, root: str, database: str) -> dict
     (UTC day of the time); a condition on it leaves other days unread.  Schemas come from the
     recorded columns, not from the files, so a measurement without rows is an empty table.
     """
-    found = {}
+    found, replaced = {}, replaced_partitions(spark, root, database)
     for (owner, measurement), columns in stored_columns(spark, root).items():
         if owner == database:
             own = [f"`{stored.replace('`', '``')}` {SQL_TYPES[kind]}" for stored, kind in sorted(columns.values())]
             schema = ", ".join([*own, "time_ns bigint, batch_no bigint, line_no bigint, date date"])
             path = measurement_path(root, database, measurement)
-            found[measurement] = (spark.read.schema(schema + ", load string").parquet(path).drop("load")
+            found[measurement] = (spark.read.schema(schema + ", load string").parquet(path)
+                                  .filter(live(replaced, F.lit(table_token(measurement)))).drop("load")
                                   if path_exists(spark, path) else spark.createDataFrame([], schema))
     return found

@@ -86,6 +86,48 @@ def line_statuses(parsed: DataFrame, catalogue: DataFrame, partial: Column | Non
             .drop("_c", "_own_error", "_partial", "_request_bad"))
 
 
+def exact_number(x: Column, expected: Column) -> Column:
+    """Number ``x`` as a value of the other numeric type, null unless that holds it exactly."""
+    # the greatest float below 2**63 is the last that 64 bits hold; a cast lets 2**63 itself pass
+    as_float, as_integer = x["i"].cast("double"), F.when(x["f"] < 2.0 ** 63, x["f"].try_cast("bigint"))
+    kinds = {"type": "string", "f": "double", "i": "bigint", "s": "string", "b": "boolean"}
+
+    def value(**slots: Column) -> Column:
+        return F.struct(*[slots.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    return (F.when((x["type"] == "integer") & (expected == "float") & (as_float < 2.0 ** 63)
+                   & (as_float.try_cast("bigint") == x["i"]),
+                   value(type=F.lit("float"), f=as_float))
+            .when((x["type"] == "float") & (expected == "integer") & (as_integer.cast("double") == x["f"]),
+                  value(type=F.lit("integer"), i=as_integer)))
+
+
+def repair_lines(lines: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Refused lines with the numbers of the wrong numeric type converted, and ``action``.
+
+    ``lines`` are rejected and batch_rejected lines with their parse result, ``conflicts`` all their
+    type conflicts.  A rejected line can be repaired if it is well-formed and every conflict is a number
+    that the expected type holds exactly.  ``action`` is 'repaired', 'released' (a good line of a
+    strict request whose other lines can all be repaired) or 'kept'.
+    """
+    per_line = conflicts.groupBy(*LINE_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "expected_type"))).alias("_expected"),
+        F.bool_or((F.col("actual_type") == "tag") | (F.col("expected_type") == "tag")).alias("_roles"))
+    fixed = F.transform_values("fields", lambda name, x: F.when(F.col("_expected")[name].isNull(), x)
+                               .otherwise(exact_number(x, F.col("_expected")[name])))
+    read = (lines.join(per_line, LINE_KEY, "left")
+            .withColumn("_fixed", F.when(F.col("_expected").isNull(), F.col("fields")).otherwise(fixed)))
+    good = F.col("parse_error").isNull() & ~F.coalesce("_roles", F.lit(False)) & ~F.exists(F.map_values("_fixed"), lambda x: x.isNull())
+    read = read.withColumn("_good", F.coalesce(good, F.lit(False)))
+    strict = ~F.coalesce("accept_partial", F.lit(True))
+    stuck = read.filter(strict & ~F.col("_good")).select("batch_id").distinct().withColumn("_stuck", F.lit(True))
+    action = (F.when(F.col("_stuck") | ~F.col("_good"), F.lit("kept"))
+              .when(F.col("status") == REJECTED, F.lit("repaired")).otherwise(F.lit("released")))
+    return (read.join(stuck, "batch_id", "left").withColumn("action", action)
+            .withColumn("fields", F.when(F.col("action") == "kept", F.col("fields")).otherwise(F.col("_fixed")))
+            .drop("_expected", "_roles", "_fixed", "_good", "_stuck"))
+
+
 def rendered(number: Column, message: Column, original: Column) -> Column:
     """'line N: message (original)', leaving out absent parts."""
     head = F.when(number.isNotNull(), F.concat(F.lit("line "), number.cast("string"), F.lit(": "))).otherwise(F.lit(""))

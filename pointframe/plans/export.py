@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import session as sess
 from ..functions.times import UNIT_NANOS
 from ..operators import encode
+from ..operators.encode import write_lines
 from ..sources import tables as tb
 from ..sources.tables import SENSOR_FIELDS, SENSOR_TAGS
 
@@ -20,17 +21,6 @@ def sensor_lines(df: DataFrame, precision: str = "ns") -> DataFrame:
     return lines.select("line").filter(F.col("line").isNotNull())
 
 
-def write_lines(lines: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write lines as UTF-8 text files, one line per row, compressed.
-
-    A gzip file cannot be split on read, so the output is many files (one per task), never
-    one large file.  Lines with a raw line break would corrupt the files and are refused.
-    """
-    checked = lines.select(F.when(~F.col("line").contains("\n") & ~F.col("line").contains("\r"), F.col("line"))
-                           .otherwise(F.raise_error(F.lit("line holds a raw line break"))).alias("value"))
-    checked.write.mode("errorifexists").option("compression", compression).option("lineSep", "\n").text(path)
-
-
 def export_sensor_lines(spark: SparkSession, root: str, precision: str = "ns", out_dir: str | None = None) -> DataFrame:
     """Export the stored sensor measurement as gzip-compressed line-protocol files.
 

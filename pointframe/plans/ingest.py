@@ -59,6 +59,11 @@ def statuses(spark: SparkSession, root: str, partial: Column | None = None,
 LOG_COLUMNS = ["batch_id", "line_number", "database", "measurement", "time_ns", "status", "error"]
 
 
+def _reject_rows(lines: DataFrame) -> DataFrame:
+    return lines.select("batch_id", "source", "line_number", "status", F.col("error").alias("error_message"),
+                        F.col("line").alias("original_line"))
+
+
 def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables: str = "ingest") -> str:
     """Write the line log, accepted points per measurement and one reject row per rejected line.
 
@@ -72,10 +77,7 @@ def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables:
     accepted = lines.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, tb.column_types(spark, root))
     store.write_points(spark, accepted, schema, f"{base}/measurements", load)
-    rejects = lines.filter(F.col("status") != vd.ACCEPTED).select(
-        "batch_id", "source", "line_number", "status", F.col("error").alias("error_message"),
-        F.col("line").alias("original_line"))
-    store.write_keyed(rejects, f"{base}/rejects", load)
+    store.write_keyed(_reject_rows(lines.filter(F.col("status") != vd.ACCEPTED)), f"{base}/rejects", load)
     lines.unpersist()
     return f"{base}/lines/load={load}"
 
@@ -154,6 +156,29 @@ def partial_batch_write(spark: SparkSession, root: str, default_database: str =
     return out.select("batch_id", n.alias("lines"), s.alias("stored"), (n - s).alias("rejected"))
 
 
+def replay_rejected_lines(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Ingest all requests, then go through the refused lines again: what each of them came to.
+
+    Numbers of the wrong numeric type are converted where the expected type holds them exactly (88i
+    becomes 88.0).  Lines that are then valid are stored, and lines held back by them are released;
+    the rest stays in the rejects table with its error.  Stored lines are a load of their own and the
+    rejects are written as a whole, so running again stores nothing twice.
+    """
+    base, load = sess.table_dir(spark, root, "ingest"), f"batch-{sess.dataset_key(root)}"
+    catalogue = tb.column_types(spark, root)
+    parsed = staged_parsed_lines(spark, root, default_database)
+    lines = vd.line_statuses(parsed, catalogue).checkpoint(eager=True)
+    _store(spark, root, lines, load)
+
+    columns = vd.line_columns(parsed.filter(F.col("error").isNull()))
+    conflicts = vd.type_conflicts(columns, vd.expected_kinds(columns, catalogue))
+    replayed = vd.repair_lines(lines.filter(F.col("status") != vd.ACCEPTED), conflicts).checkpoint(eager=True)
+    points = replayed.filter(F.col("action") != "kept")
+    store.write_points(spark, points, store.evolve_schema(points, catalogue), f"{base}/measurements", f"replay-{sess.dataset_key(root)}")
+    _reject_rows(replayed.filter(F.col("action") == "kept")).write.mode("overwrite").parquet(f"{base}/rejects/load={load}")
+    return replayed.select("batch_id", "line_number", "action")
+
+
 # --- parts of ingest ------------------------------------------------------------------------------
 
 def split_records_into_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def order_by_time(spark: SparkSession, root: str) -> DataFrame:
     df = tb.temperature(spark, root)
     order = [F.col("time_ns").asc(), F.col("location").asc_nulls_first(), F.col("value").asc_nulls_first(),
              F.col("batch_no").asc(), F.col("line_no").asc()]
-    return positions(df, order, bucket_start(F.col("time_ns"), NS_PER_HOUR)).select(
+    return positions(df, order).select(
         "position", "time_ns", "location", "value")
 
 
@@ -299,7 +299,7 @@ def asof_stat_for_temperature(spark: SparkSession, root: str, unit: str = "celsi
     temps = tb.temperature(spark, root)
     stats = tb.stat(spark, root).filter(F.col("unit") == F.lit(unit))
     order = F.struct("time_ns", "batch_no", "line_no", "avg")
-    out = series.asof_latest(temps, stats, order, ["time_ns", "location", "value"], "_stat", NS_PER_DAY)
+    out = series.asof_latest(temps, stats, order, ["time_ns", "location", "value"], "_stat")
     return out.select("time_ns", "location", "value", F.col("_stat.time_ns").alias("stat_time_ns"),
                       F.col("_stat.avg").alias("stat_avg"))
 
@@ -327,6 +327,26 @@ def field_null_rates(spark: SparkSession, root: str) -> DataFrame:
     return series.null_rates(tb.sensor(spark, root), SENSOR_FIELDS, NS_PER_DAY)
 
 
+def time_weighted_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean hVel of each sensor, each reading weighted by how long it stayed the current one."""
+    return series.time_weighted_means(tb.sensor(spark, root), "id", "hVel")
+
+
+def outlier_readings(spark: SparkSession, root: str, limit: float = 5) -> DataFrame:
+    """Readings whose hAccel lies more than ``limit`` standard deviations from their sensor's mean."""
+    return series.outliers(tb.sensor(spark, root), "id", "hAccel", limit)
+
+
+def joined_rows_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Every stat row with the five-minute rollup of its own time, read by column name.
+
+    Both have the columns time_ns, avg and max; by name, those of the rollup count.
+    """
+    stat, rollups = tb.stat(spark, root).alias("stat"), downsample_write_back(spark, root).alias("rollup")
+    same = bucket_start(F.col("stat.time_ns"), 5 * NS_PER_MIN) == F.col("rollup.time_ns")
+    return query.rows_by_name(stat.join(rollups, same).select("stat.*", "rollup.*"))
+
+
 # --- result SQL (DuckDB, tables registered as views under their names) -----------------------
 # Each constant states in plain SQL what the query of the same name returns with its default
 # parameters; the tests run both and compare.
@@ -506,3 +526,30 @@ SELECT {_floor('time_ns', NS_PER_DAY)} AS day_start_ns, f.field, count(*) AS row
        count(*) FILTER (WHERE f.v IS NULL) / count(*) AS null_rate
 FROM sensor_data, LATERAL (SELECT unnest([""" + ", ".join(f"{{'field': '{f}', 'v': \"{f}\"}}" for f in SENSOR_FIELDS) + """]) AS f)
 GROUP BY 1, 2"""
+
+TIME_WEIGHTED_MEAN_SQL = """
+WITH readings AS (
+  SELECT id, time_ns, hVel FROM sensor_data WHERE hVel IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, time_ns ORDER BY batch_no DESC, line_no DESC, hVel DESC) = 1),
+ahead AS (SELECT *, lead(time_ns) OVER (PARTITION BY id ORDER BY time_ns) AS next_ns FROM readings),
+parts AS (
+  SELECT id, hVel, time_ns, next_ns, unnest(range(time_ns // 86400000000000, (next_ns - 1) // 86400000000000 + 1)) AS day
+  FROM ahead WHERE next_ns IS NOT NULL),
+spans AS (
+  SELECT id, day, hVel, least(next_ns, (day + 1) * 86400000000000) - greatest(time_ns, day * 86400000000000) AS ns FROM parts)
+SELECT id, DATE '1970-01-01' + CAST(day AS INTEGER) AS day, CAST(sum(ns) AS BIGINT) AS covered_ns, sum(hVel * ns) / sum(ns) AS mean_hVel
+FROM spans GROUP BY id, day"""
+
+OUTLIER_READINGS_SQL = """
+WITH counted AS (SELECT DISTINCT * FROM sensor_data WHERE hAccel IS NOT NULL),
+usual AS (SELECT id, avg(hAccel) AS mean, stddev_samp(hAccel) AS sd FROM counted GROUP BY id)
+SELECT c.id, c.time_ns, c.hAccel, (c.hAccel - u.mean) / u.sd AS score
+FROM counted c JOIN usual u ON c.id IS NOT DISTINCT FROM u.id
+WHERE u.sd > 0 AND abs((c.hAccel - u.mean) / u.sd) > 5"""
+
+JOINED_ROWS_BY_NAME_SQL = """
+WITH rollup AS (
+  SELECT time_ns - time_ns % 300000000000 AS time_ns, avg(avg) AS avg, max(max) AS max FROM stat_data GROUP BY 1
+  HAVING avg(avg) IS NOT NULL OR max(max) IS NOT NULL)
+SELECT s.unit, r.avg, r.max, r.time_ns, s.batch_no, s.line_no
+FROM stat_data s JOIN rollup r ON s.time_ns - s.time_ns % 300000000000 = r.time_ns"""
