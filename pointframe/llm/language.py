@@ -52,7 +52,12 @@ def _log_table(counts: dict[str, list[float]], languages: int) -> dict[str, tupl
 
 
 def letters(text: str) -> list[str]:
-    return [w for w in _NOT_LETTERS.split(text.lower()) if w]
+    """Lower-case runs of letters."""
+    words = [w for w in _NOT_LETTERS.split(text.lower()) if w]
+    if all(map(str.isalpha, words)):
+        return words
+    # numerals such as ½, ² and Ⅷ count as word characters, but are no letters
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def train(labelled: DataFrame, train_rows: int = TRAIN_ROWS, model_words: int = MODEL_WORDS) -> LanguageModel:

@@ -65,22 +65,28 @@ def _boundaries(sample: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _fill(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Shard of each slice: consecutive slices up to an equal share, the rest to the emptiest."""
+    """Shard of each slice: large ones apart, consecutive ones up to an equal share, the rest to the emptiest."""
     share, loads = sizes.sum() / shards, np.zeros(shards)
     middle = np.cumsum(sizes) - sizes / 2
     home = np.minimum((middle / max(share, 1e-9)).astype(int), shards - 1)
+
+    def to_emptiest(slices: np.ndarray) -> None:
+        emptiest = [(load, shard) for shard, load in enumerate(loads)]
+        heapq.heapify(emptiest)
+        for i in sorted(slices.tolist(), key=lambda i: (-sizes[i], i)):
+            load, home[i] = heapq.heappop(emptiest)
+            loads[home[i]] += sizes[i]
+            heapq.heappush(emptiest, (load + sizes[i], int(home[i])))
+
+    large = sizes > share / 16
+    to_emptiest(np.flatnonzero(large))
     left = []
-    for i, size in enumerate(sizes):
-        if loads[home[i]] + size <= share:
-            loads[home[i]] += size
+    for i in np.flatnonzero(~large):
+        if loads[home[i]] + sizes[i] <= share:
+            loads[home[i]] += sizes[i]
         else:
             left.append(i)
-    emptiest = [(load, shard) for shard, load in enumerate(loads)]
-    heapq.heapify(emptiest)
-    for i in sorted(left, key=lambda i: (-sizes[i], i)):
-        load, shard = heapq.heappop(emptiest)
-        home[i] = shard
-        heapq.heappush(emptiest, (load + sizes[i], shard))
+    to_emptiest(np.array(left, np.int64))
     return home
 
 
@@ -117,8 +123,10 @@ def plan_shards(sized: DataFrame, shards: int, slices_per_shard: int = 64,
     single[1:-1] = np.diff(bounds) == 1
     slices = Slices(bounds, pieces, single, np.cumsum(pieces) - pieces)
 
+    together = single & (sizes <= total / shards)
     sizes, counts = _slice_totals(sized, slices)
-    shard = _fill(sizes, shards)
+    unit = np.where(np.repeat(together, pieces), np.repeat(slices.first, pieces), np.arange(len(sizes)))
+    shard = _fill(np.bincount(unit, sizes, len(sizes)), shards)[unit]
     offset = np.zeros(len(sizes), np.int64)
     for s in range(shards):
         own = shard == s

@@ -113,6 +113,21 @@ def test_shards_are_gapless_and_keep_equal_texts_together(docs, rows):
     assert {r["size"] for r in got if r.doc_id == 3} == {16}
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
+    rng = random.Random(6)
+    groups = [120, 90, 60, 60, *[rng.randint(2, 25) for _ in range(60)], *[1] * 500]  # rows of one text each
+    made = [(f"{g} " + "x" * 200, n) for g, n in enumerate(groups)] + [("y" * 204, 700)]
+    rows = [(i, text) for i, text in enumerate(text for text, n in made for _ in range(n))]
+    got = shard_by_size.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=10).collect()
+    homes, loads = {}, Counter()
+    for r in got:
+        homes.setdefault(rows[r.doc_id][1], set()).add(r.shard)
+        loads[r.shard] += r["size"]
+    share = sum(loads.values()) / 10
+    assert {len(shards) for text, shards in homes.items() if text[0] != "y"} == {1}
+    assert len(homes["y" * 204]) > 1 and len(loads) == 10 and max(loads.values()) < 1.05 * share
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(3)
     made = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a", "b", "c", None])) for i in range(3000)]
@@ -156,10 +171,10 @@ def test_language_of_unseen_texts(spark):
     made = [(" ".join(random.Random(i).choices(w, k=30)), l) for i in range(40)
             for w, l in ((["the", "house", "with"], "en"), (["das", "haus", "mit"], "de"))]
     model = language.train(spark.createDataFrame([*made, (None, "en"), ("x", None)], "text string, lang string"))
-    asked = ["the houses", "die häuser das", None, "12 !?", ""]
+    asked = ["the houses", "die häuser das", None, "12 !?", "", "½ ² ⅓ Ⅷ ٣"]
     df = spark.createDataFrame(list(enumerate(asked)), "i int, t string")
     got = [r.x.lang for r in df.select("i", language.language_of(F.col("t"), model).alias("x")).orderBy("i").collect()]
-    assert got == ["en", "de", "und", "und", "und"]
+    assert got == ["en", "de", "und", "und", "und", "und"]
 
 
 def test_reworded_benchmark_items_are_found(spark):
