@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.times import bucket_start, utc_date
+from ..functions.times import NS_PER_DAY, bucket_start, utc_date
 
 
 def recent(df: DataFrame, now_ns: int, look_back_ns: int, time_col: str = "time_ns") -> DataFrame:
@@ -84,3 +84,23 @@ def merge_points(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
     aggs = [F.max(F.when(F.col(f).isNotNull(), F.struct(*pos, F.col(f).alias("v"))))["v"].alias(f)
             for f in fields]
     return df.groupBy(*keys).agg(*aggs, F.count(F.lit(1)).alias("writes"))
+
+
+def series_summaries(df: DataFrame, tags: Sequence[str], time_col: str = "time_ns", log_size: int = 14) -> DataFrame:
+    """One summary of the distinct series (tag tuples, null equal to null) per UTC day.
+
+    A summary is a sketch of at most 2**log_size registers, whatever the number of series; its counts
+    are off by 1 % or so.  Summaries merge, so several days can be counted without their rows.
+    """
+    series = F.to_json(F.struct(*tags))
+    return (df.groupBy(bucket_start(F.col(time_col), NS_PER_DAY).alias("time_ns"))
+            .agg(F.hll_sketch_agg(series, F.lit(log_size)).alias("series")))
+
+
+def series_counts(summaries: DataFrame, days: int) -> DataFrame:
+    """Estimated distinct series in the span of ``days`` days ending with each summarised day."""
+    ends = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda n: F.date_add(utc_date(F.col("time_ns")), n))
+    held = summaries.select(utc_date(F.col("time_ns")).alias("day"))
+    return (summaries.select("series", F.explode(ends).alias("day")).groupBy("day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("series")).cast("double").alias("series_estimate"))
+            .join(held, "day", "left_semi"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import session as sess
 from ..functions.times import (NS_PER_DAY, NS_PER_HOUR, NS_PER_MIN, NS_PER_MS, NS_PER_S, NS_PER_US,
-                               bucket_start, coarsen, duration_ns, instant_ns)
+                               bucket_start, coarsen, duration_ns, instant_ns, utc_date)
 from ..operators import query, rollup, series
 from ..operators.scan import positions
 from ..sources import tables as tb
@@ -159,6 +159,35 @@ def downsample_stat(spark: SparkSession, root: str, now=DEFAULT_NOW, width=5 * N
             .orderBy("window_start_ns"))
 
 
+def rollup_chain(spark: SparkSession, root: str, database: str = "telemetry") -> DataFrame:
+    """Roll the stored five-minute points of stat up again into hourly points of stat_hourly.
+
+    Each point counts once, however many readings are behind it.  Whole days are replaced on a re-run.
+    """
+    hours = rollup.downsample(downsample_write_back(spark, root, database), NS_PER_HOUR,
+                              [F.avg("avg").alias("avg"), F.max("max").alias("max")])
+    points, path = rollup.rollup_points(hours, ["avg", "max"]), sess.table_dir(spark, root, f"{database}/stat_hourly")
+    rollup.write_by_day(points, path)
+    return rollup.read_back(spark, path, points.schema)
+
+
+def series_count_from_summaries(spark: SparkSession, root: str, days: int = 7, since_batch_no: int | None = None,
+                                database: str = "telemetry") -> DataFrame:
+    """Approximate distinct sensor series over the last ``days`` days, for every day.
+
+    Each UTC day has one stored summary, and all counts come from these.  With ``since_batch_no`` only
+    the days that hold rows of such batches are summarised anew.
+    """
+    sensor, path = tb.sensor(spark, root), sess.table_dir(spark, root, f"{database}/series_summaries")
+    if since_batch_no is not None:
+        day = utc_date(F.col("time_ns"))
+        touched = sensor.filter(F.col("batch_no") >= since_batch_no).select(day.alias("_day")).distinct()
+        sensor = sensor.withColumn("_day", day).join(touched, "_day", "left_semi")
+    summaries = rollup.series_summaries(sensor, SENSOR_TAGS)
+    rollup.write_by_day(summaries, path)
+    return rollup.series_counts(rollup.read_back(spark, path, summaries.schema), days)
+
+
 def _stat_rollup(df: DataFrame) -> DataFrame:
     buckets = rollup.downsample(df, 5 * NS_PER_MIN, [F.avg("avg").alias("avg"), F.max("max").alias("max")])
     return rollup.rollup_points(buckets, ["avg", "max"])
@@ -553,3 +582,9 @@ WITH rollup AS (
   HAVING avg(avg) IS NOT NULL OR max(max) IS NOT NULL)
 SELECT s.unit, r.avg, r.max, r.time_ns, s.batch_no, s.line_no
 FROM stat_data s JOIN rollup r ON s.time_ns - s.time_ns % 300000000000 = r.time_ns"""
+
+ROLLUP_CHAIN_SQL = """
+WITH points AS (
+  SELECT time_ns - time_ns % 300000000000 AS time_ns, avg(avg) AS avg, max(max) AS max FROM stat_data GROUP BY 1
+  HAVING avg(avg) IS NOT NULL OR max(max) IS NOT NULL)
+SELECT time_ns - time_ns % 3600000000000 AS time_ns, avg(avg) AS avg, max(max) AS max FROM points GROUP BY 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session as sess
-from ..functions.times import normalize_time, scale_to_nanos, scaled_time_text, unit_factor
+from ..functions.times import UNIT_NANOS, coarsen, normalize_time, scale_to_nanos, scaled_time_text, unit_factor
 from ..operators import encode, points as pts
 from ..operators.joins import lookup_join
 from ..sources import tables as tb
@@ -156,8 +156,12 @@ def normalize_time_column(spark: SparkSession, root: str, table: str = "events",
     return df.select(id_col, normalize_time(F.col(time_col), df.schema[time_col].dataType).alias("time_ns"))
 
 
-def encode_point_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Each point as a line of line protocol, with its request's default tags and tag order."""
+def encode_point_lines(spark: SparkSession, root: str, precision: str | None = None) -> DataFrame:
+    """Each point as a line of line protocol, with its request's default tags and tag order.
+
+    Times are nanoseconds of any size or, with ``precision``, that coarser unit, cut toward zero; a time
+    beyond 64-bit nanoseconds is then an error.
+    """
     # Each array is computed once as its own column and then referenced, so the error check,
     # the field count and the text share one evaluation.
     df = _tagged(spark, root).withColumns({
@@ -169,10 +173,20 @@ def encode_point_lines(spark: SparkSession, root: str) -> DataFrame:
     df = df.withColumn("error", F.when(F.col("measurement").isNull(), F.lit("missing measurement"))
                        .when(pts.has_empty_field_name(F.col("_fields")), F.lit("empty field name"))
                        .when(bad_unit, F.lit("bad time unit")))
+    if precision is not None:
+        nanos = F.col("_time").try_cast("bigint")
+        out_of_range = F.col("_time").isNotNull() & nanos.isNull() & (F.size("_fields") > 0)
+        df = df.withColumn("error", F.coalesce("error", F.when(out_of_range, F.lit("time out of range"))))
+        df = df.withColumn("_time", coarsen(nanos, UNIT_NANOS[precision]).cast("string"))
     text = encode.line(F.col("measurement"), F.col("_tags"), F.col("_fields"), F.col("_time"))
     return df.select("point_id", F.when(F.col("error").isNull(), text).alias("line"), "error")
 
 
+def export_points_with_precision(spark: SparkSession, root: str, precision: str = "ms") -> DataFrame:
+    """Each point as a line with its time in seconds, milliseconds or microseconds."""
+    return encode_point_lines(spark, root, precision)
+
+
 def build_write_payloads(spark: SparkSession, root: str, gzip_threshold: int = 1000,
                          out_dir: str | None = None) -> DataFrame:
     """One request body per request of encoded lines, gzip-flagged at the threshold.

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from pointframe.functions.times import NS_PER_DAY, NS_PER_HOUR
 from pointframe.plans import measurements as m
 from pointframe.sources import tables as tb
@@ -47,3 +49,16 @@ def test_wide_to_points_round_trip(spark, sf0001):
                       *[F.col("fields")[f]["f"].alias(f) for f in SENSOR_FIELDS], "time_ns")
     stored = tb.sensor(spark, sf0001).select(*SENSOR_TAGS, *SENSOR_FIELDS, "time_ns")
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("days", [1, 7])
+def test_series_counts_from_summaries(spark, sf001, days):
+    seen = {}
+    for r in spark.read.parquet(f"{sf001}/sensor_data.parquet").select("id", "location", "model", "name", "time_ns").distinct().collect():
+        seen.setdefault(r.time_ns // 86_400_000_000_000, set()).add(r[:4])
+    want = {day: len(set().union(*(seen.get(day - n, ()) for n in range(days)))) for day in seen}
+    first = m.series_count_from_summaries(spark, sf001, days).collect()
+    assert {r.day.toordinal() - 719163 for r in first} == set(want) and len(first) == len(want)
+    assert all(r.series_estimate == pytest.approx(want[r.day.toordinal() - 719163], rel=0.05) for r in first)
+    renewed = m.series_count_from_summaries(spark, sf001, days, since_batch_no=10**12).collect()
+    assert len(renewed) == len(want)

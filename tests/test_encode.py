@@ -12,6 +12,7 @@ from pointframe.functions.numbers import float_text
 from pointframe.functions.times import scaled_time_text
 from pointframe.operators import encode
 from pointframe.operators import points as pts
+from pointframe.plans import points
 
 TAGS = "array<struct<key:string,value:string>>"
 FIELDS = "array<struct<key:string,type:string,f:double,i:bigint,s:string,b:boolean>>"
@@ -128,3 +129,19 @@ def test_payload_files_round_trip(spark, tmp_path):
     written = {r.batch_id: r.path for r in encode.write_payload_files(rows, str(tmp_path)).collect()}
     assert gzip.decompress(open(written[1].replace("file:", ""), "rb").read()).decode() == body.rstrip("\n")
     assert open(written[2].replace("file:", "")).read() == "m f=2i"
+
+
+def test_coarser_precision_cuts_toward_zero(spark, tmp_path):
+    root = str(tmp_path)
+    # made-up points: (time, unit)
+    times = [("1999999", "ns"), ("-1999999", "ns"), ("1.9", "s"), (None, "s"), ("9223372037", "s"), ("5", "weeks")]
+    spark.sql("SELECT * FROM VALUES " + ", ".join(
+        f"({n}L, 1L, 'm', array(named_struct('key', 'a', 'value', 'b')), array(named_struct('key', 'f', 'type', 'integer', 'f', double(null), "
+        f"'i', 1L, 's', string(null), 'b', boolean(null))), cast({'null' if t is None else repr(t)} as decimal(38,9)), '{u}')"
+        for n, (t, u) in enumerate(times)) + " AS t(point_id, batch_id, measurement, tags, fields, time_value, time_unit)"
+    ).write.parquet(f"{root}/point_writes.parquet")
+    spark.createDataFrame([(1, None, None)], "batch_id long, default_tags array<struct<key:string,value:string>>, tag_order array<string>"
+                          ).write.parquet(f"{root}/lp_batches.parquet")
+    got = {r.point_id: (r.line, r.error) for r in points.export_points_with_precision(spark, root).collect()}
+    assert got == {0: ("m,a=b f=1i 1", None), 1: ("m,a=b f=1i -1", None), 2: ("m,a=b f=1i 1000", None), 3: ("m,a=b f=1i", None),
+                   4: (None, "time out of range"), 5: (None, "bad time unit")}
