@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, groupby, islice
+from itertools import chain, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -87,16 +87,13 @@ class Aligner:
         self.first_length, self.second_length = (np.array(list(map(len, own))) for own in (self.first_bytes, self.second_bytes))
         # a vocabulary with entries that go on after a space could join two words in one token
         self.by_word = not any("▁" in e.lstrip("▁") for e in entries)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes, self.pairs, self.ends = np.empty((0, 4), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def forget(self, most: int) -> None:
-        """Keep the ``most`` words met first, among which are the frequent ones."""
-        self.known = dict(islice(self.known.items(), most))
-        self.groups, self.sizes, self.ends = self.groups[:most], self.sizes[:most], self.ends[:most]
-        self.pairs = self.pairs[:self.ends[-1] if len(self.ends) else 0].copy()
-
     def words(self, text: str) -> list[str]:
         return _BETWEEN_WORDS.split(text) if self.by_word else [text]
 
@@ -223,7 +220,8 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files)
         for number, part in enumerate(slices(batches)):
-            aligner.forget(KNOWN_WORDS)
+            if len(aligner.known) > KNOWN_WORDS:
+                aligner.forget()
             this = TaskContext.get().partitionId() << 32 | number
             texts = aligner.numbers([aligner.words(text) if text else [] for text in part["text"].to_pylist()])
             rows = []
