@@ -5,11 +5,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pointframe.llm import (benchmark_leaks, language, mix_sources, repeated_bytes, shard_by_size, similar_passages,
                             similar_sets, text_search, url_rules, warc)
+from pointframe.llm.tokens import word_hashes
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
 
@@ -216,6 +219,18 @@ def test_search_equals_scoring_everything(spark):
         assert [r.doc_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_search_skips_postings_of_common_words():
+    rng = random.Random(8)
+    texts = [" ".join(["the", "of", *rng.sample(prose(9, 40), 12), *([f"rare{i % 50}"] if i % 50 < 5 else [])]) for i in range(3000)]
+    shard_row = next(text_search._index(iter([pa.record_batch({"doc_id": range(3000), "text": texts})]))).to_pylist()[0]
+    shard = text_search.Shard(*(shard_row[c] for c in ("terms", "counts", "postings", "times", "ids", "lengths")), 15.0)
+    terms = np.unique(word_hashes(pa.array(["the of rare1"]))[0])
+    counts = (shard.ends - shard.begins)[np.searchsorted(shard.terms, terms)]
+    ids, _ = shard.search(terms, np.log(1 + (3000.5 - counts) / (counts + 0.5)), 10)
+    assert all(i % 50 == 1 for i in ids) and len(ids) == 10
+    assert shard.postings_read < counts.sum() / 10
+
+
 def test_empty_tables(spark):
     docs, pages = spark.createDataFrame([], DOC), spark.createDataFrame([], "page_id long, url string, html string")
     rules, items = spark.createDataFrame(url_rules.RULES, "rule string, verdict string"), spark.createDataFrame([], "item_id long, text string")
