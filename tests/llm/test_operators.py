@@ -205,8 +205,8 @@ def test_short_items_with_a_third_of_their_words_changed_are_found(spark):
 
 
 def test_search_equals_scoring_everything(spark):
-    texts = {i: prose(i, 5 + i % 40) for i in range(400)}
-    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(900, None)], "doc_id long, text string")
+    texts = {i: prose(i, 5 + i % 40) for i in range(400)}  # over enough files for several rounds
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(900, None)], "doc_id long, text string").repartition(40)
     got = text_search.search(docs, docs.filter("doc_id % 100 = 0"), k=5).collect()
     df, mean = Counter(w for t in texts.values() for w in set(t)), sum(map(len, texts.values())) / 401
     for q in (0, 100, 200, 300):
