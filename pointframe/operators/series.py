@@ -8,9 +8,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import is_finite
 from ..functions.times import NS_PER_DAY, NS_PER_S, bucket_start, coarsen, utc_date
 from .joins import sized_broadcast
-from .scan import running
+from .scan import running, with_ranges
 
 
 def latest_per_series(df: DataFrame, tags: Sequence[str], fields: Sequence[str],
@@ -215,3 +216,29 @@ def outliers(df: DataFrame, by: str, value: str, limit: float, time_col: str = "
     score = (F.col(value) - F.col("_mean")) / F.col("_sd")
     return (rows.join(sized_broadcast(usual), F.col(by).eqNullSafe(F.col("_by")))
             .select(by, time_col, value, score.alias("score")).filter(F.abs("score") > limit))
+
+
+def alert_episodes(df: DataFrame, by: str, value: str, high: float, low: float, time_col: str = "time_ns",
+                   position: Sequence[str] = ("batch_no", "line_no")) -> DataFrame:
+    """Episodes of each key that begin at a value of at least ``high`` and end at one of at most ``low``.
+
+    Values in between belong to a running episode and start none.  Of several readings at one time the
+    last written counts; values that are null or not finite are no readings.  ``end_ns`` is null while
+    an episode still runs.  Whether one runs after a reading depends only on the last value outside the
+    two limits, so the readings of a key are scanned in ranges and never gathered.
+    """
+    if low >= high:
+        raise ValueError("the limit that ends an episode must lie below the one that starts it")
+    last = F.max(F.struct(*position, value))[value].alias("_v")
+    t, v = F.col(time_col), F.col("_v")
+    readings = with_ranges(df.filter(is_finite(F.col(value))).groupBy(by, time_col).agg(last), [F.col(by), t], "_range")
+    signal = F.when(v >= high, True).when(v <= low, False)
+    seen = running(readings, F.when(signal.isNotNull(), F.struct(t, signal.alias("on"))), [t], [by], F.col("_range"),
+                   "_last", inclusive=False)
+    before = F.coalesce(F.col("_last.on"), F.lit(False))
+    seen = (seen.withColumn("_before", before).withColumn("_on", F.coalesce(signal, before))
+            .filter("_before or _on").drop("_last"))
+    owned = running(seen, F.when(~F.col("_before"), t), [t], [by], F.col("_range"), "start_ns")
+    return owned.groupBy(by, "start_ns").agg(
+        F.max(F.when(~F.col("_on"), t)).alias("end_ns"), F.count(F.when(F.col("_on"), 1)).alias("readings"),
+        F.max(F.when(F.col("_on"), v)).alias(f"peak_{value}"))

@@ -366,6 +366,11 @@ def outlier_readings(spark: SparkSession, root: str, limit: float = 5) -> DataFr
     return series.outliers(tb.sensor(spark, root), "id", "hAccel", limit)
 
 
+def alert_episodes(spark: SparkSession, root: str, high: float = 30, low: float = 20) -> DataFrame:
+    """Episodes in which a sensor moved too fast: hVel reached ``high`` and had not yet fallen to ``low``."""
+    return series.alert_episodes(tb.sensor(spark, root), "id", "hVel", high, low)
+
+
 def joined_rows_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Every stat row with the five-minute rollup of its own time, read by column name.
 
@@ -588,3 +593,17 @@ WITH points AS (
   SELECT time_ns - time_ns % 300000000000 AS time_ns, avg(avg) AS avg, max(max) AS max FROM stat_data GROUP BY 1
   HAVING avg(avg) IS NOT NULL OR max(max) IS NOT NULL)
 SELECT time_ns - time_ns % 3600000000000 AS time_ns, avg(avg) AS avg, max(max) AS max FROM points GROUP BY 1"""
+
+ALERT_EPISODES_SQL = """
+WITH readings AS (
+  SELECT id, time_ns, max({'b': batch_no, 'l': line_no, 'v': "hVel"}).v AS v
+  FROM sensor_data WHERE isfinite("hVel") GROUP BY id, time_ns),
+states AS (
+  SELECT *, coalesce(last_value(CASE WHEN v >= 30 THEN 1 WHEN v <= 20 THEN 0 END IGNORE NULLS)
+                     OVER (PARTITION BY id ORDER BY time_ns), 0) AS running FROM readings),
+turns AS (SELECT *, lag(running, 1, 0) OVER (PARTITION BY id ORDER BY time_ns) AS before FROM states),
+episodes AS (
+  SELECT *, sum(CASE WHEN running > before THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY time_ns) AS episode FROM turns)
+SELECT id, min(time_ns) AS start_ns, max(time_ns) FILTER (WHERE running = 0) AS end_ns,
+       count(*) FILTER (WHERE running = 1) AS readings, max(v) FILTER (WHERE running = 1) AS "peak_hVel"
+FROM episodes WHERE running = 1 OR before = 1 GROUP BY id, episode"""
