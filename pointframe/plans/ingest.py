@@ -13,6 +13,7 @@ from ..operators import parse as lp
 from ..operators import query, rollup, store, validate as vd
 from ..operators.scan import running
 from ..sources import tables as tb
+from .points import encoded_points
 
 DEFAULT_DATABASE = "telemetry"
 
@@ -179,6 +180,30 @@ def replay_rejected_lines(spark: SparkSession, root: str, default_database: str
     return replayed.select("batch_id", "line_number", "action")
 
 
+def send_built_points(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Send all built points, each with its request, and store the valid ones: what became of each point.
+
+    A point that cannot be written as a line is not sent and does not affect the rest of its request.
+    Times are sent in nanoseconds, whatever the request's precision.  A point's id is its line number,
+    so rejects and stored rows name the point; running again replaces them.
+    """
+    load, tables = f"batch-{sess.dataset_key(root)}", "sent_points"
+    points = (encoded_points(spark, root).withColumnRenamed("error", "not_encoded")
+              .join(requests(spark, root, default_database), "batch_id", "left").checkpoint(eager=True))
+    sent = points.filter(F.col("line").isNotNull()).withColumnRenamed("point_id", "line_number")
+    parsed = lp.parse(sent, F.lit("ns")).checkpoint(eager=True)
+    lines = vd.line_statuses(parsed, tb.column_types(spark, root))
+    schema = lines.select(*LOG_COLUMNS).schema
+    _store(spark, root, lines, load, tables)
+    log = rollup.read_back(spark, f"{sess.table_dir(spark, root, tables)}/lines", schema, f"load = '{load}'")
+    unsent = points.filter(F.col("line").isNull()).select(
+        "point_id", "database", F.lit("not_sent").alias("status"), F.lit(None).cast("long").alias("time_ns"),
+        F.col("not_encoded").alias("error"))
+    return log.select(F.col("line_number").alias("point_id"), "database", "status",
+                      F.when(F.col("status") == vd.ACCEPTED, F.col("time_ns")).alias("time_ns"),
+                      F.when(F.col("status") == vd.REJECTED, F.col("error")).alias("error")).unionByName(unsent)
+
+
 # --- parts of ingest ------------------------------------------------------------------------------
 
 def split_records_into_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -156,8 +156,8 @@ def normalize_time_column(spark: SparkSession, root: str, table: str = "events",
     return df.select(id_col, normalize_time(F.col(time_col), df.schema[time_col].dataType).alias("time_ns"))
 
 
-def encode_point_lines(spark: SparkSession, root: str, precision: str | None = None) -> DataFrame:
-    """Each point as a line of line protocol, with its request's default tags and tag order.
+def encoded_points(spark: SparkSession, root: str, precision: str | None = None) -> DataFrame:
+    """Each point and its request, as a line of line protocol with the request's default tags and tag order.
 
     Times are nanoseconds of any size or, with ``precision``, that coarser unit, cut toward zero; a time
     beyond 64-bit nanoseconds is then an error.
@@ -179,12 +179,17 @@ def encode_point_lines(spark: SparkSession, root: str, precision: str | None = N
         df = df.withColumn("error", F.coalesce("error", F.when(out_of_range, F.lit("time out of range"))))
         df = df.withColumn("_time", coarsen(nanos, UNIT_NANOS[precision]).cast("string"))
     text = encode.line(F.col("measurement"), F.col("_tags"), F.col("_fields"), F.col("_time"))
-    return df.select("point_id", F.when(F.col("error").isNull(), text).alias("line"), "error")
+    return df.select("batch_id", "point_id", F.when(F.col("error").isNull(), text).alias("line"), "error")
+
+
+def encode_point_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each point as a line of line protocol, its time in nanoseconds."""
+    return encoded_points(spark, root).drop("batch_id")
 
 
 def export_points_with_precision(spark: SparkSession, root: str, precision: str = "ms") -> DataFrame:
     """Each point as a line with its time in seconds, milliseconds or microseconds."""
-    return encode_point_lines(spark, root, precision)
+    return encoded_points(spark, root, precision).drop("batch_id")
 
 
 def build_write_payloads(spark: SparkSession, root: str, gzip_threshold: int = 1000,
