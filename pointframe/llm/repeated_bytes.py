@@ -5,10 +5,12 @@ Triggers depend on the text around them only, so equal passages are cut into equ
 every string of ``LENGTH`` bytes belongs to exactly one phrase.  The phrases form a dictionary in
 which a text that was copied a thousand times appears once.
 
-Phrases are sorted by trigger and content.  A phrase that a document with a smaller id also has is
-repeated as a whole.  Where different phrases agree on a trigger and the text on one side, their strings of ``LENGTH``
-bytes are sorted too and compared one by one.  A full suffix array would order strings beyond that
-length, which the result does not depend on.
+The parse, that is the phrases of all documents, is sorted by trigger and content: a phrase that a
+document with a smaller id also has is repeated as a whole.  Different phrases can still share
+strings where a copied passage begins or ends.  They then agree on the trigger and on the text on one side of
+it.  For those phrases, suffix arrays of the dictionary are built, one for each range of triggers, and
+neighbours with ``LENGTH`` common bytes are repeats.  Since no such string goes beyond its phrase,
+the order of the phrases that follow never matters.
 """
 
 from __future__ import annotations
@@ -18,13 +20,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.llm.storage import settle, table
-from pointframe.llm.tokens import mix, text_bytes
+from pointframe.llm.tokens import mix, slices, text_bytes
 
 LENGTH = 50                  # bytes of the shortest repeated passage
 TRIGGER = 20                 # bytes of a trigger
@@ -32,6 +33,11 @@ _NEAR = LENGTH - TRIGGER + 1  # triggers within one passage
 _SIDE = (LENGTH - TRIGGER) // 2
 _BLOCK = 1 << 20
 _PHRASES_PER_GROUP = 1_000_000
+_PIECES_PER_ARRAY = 50_000
+_CROWD = 20_000              # phrases with a common side whose strings Spark compares one by one
+_BATCH = 32 << 20
+_WHOLE = (1 << _NEAR) - 1    # marks every string of a phrase
+_LEFT, _RIGHT, _CROWDED = 1, 2, 4  # sides on which a phrase needs comparing; _CROWDED times a side: it is crowded
 _BASE = pow(3, 1001, 1 << 64)
 _VALUES = np.random.default_rng(50).integers(1, 1 << 64, 256, dtype=np.uint64)
 
@@ -50,11 +56,10 @@ class Phrases(NamedTuple):
 
     first: np.ndarray
     last: np.ndarray
+    place: np.ndarray    # where the trigger is
     trigger: np.ndarray
     content: np.ndarray
     sides: np.ndarray    # a byte for the text left of the trigger, one for that right of it
-    strings: np.ndarray  # hash of the string of LENGTH bytes at every position of the block
-    begin: int           # position of the block
 
 
 def _blocks(at: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -102,17 +107,12 @@ def parse(data: np.ndarray, at: np.ndarray) -> Iterator[Phrases]:
         left, right = np.maximum(at_trigger - _SIDE, first), np.minimum(at_trigger + TRIGGER + _SIDE, last + LENGTH)
         sides = ((mix((sums[at_trigger + TRIGGER] - sums[left]) * _DOWN[left]) >> np.uint64(56) << np.uint64(8))
                  | (mix((sums[right] - sums[at_trigger]) * _DOWN[at_trigger]) >> np.uint64(56))).astype(np.uint16)
-        strings = mix((sums[LENGTH:] - sums[:len(place)]) * _DOWN[:len(place)])
-        yield Phrases(first + begin, last + begin, windows[at_trigger], content, sides, strings, begin)
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(values.view(np.int64)))
+        yield Phrases(first + begin, last + begin, at_trigger + begin, windows[at_trigger], content, sides)
 
 
 def _parse_batches(groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, most=_BATCH):
             data, at = text_bytes(batch["text"])
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             found = [(p.trigger, p.content, p.sides, ids[np.searchsorted(at[1:], p.first, side="right")]) for p in parse(data, at)]
@@ -146,54 +146,34 @@ def _parse_batches(groups: int):
     return run
 
 
-def _compare(group: pa.Table) -> pa.Table:
-    """Per document: phrases that an earlier one has, and phrases to be compared string by string."""
-    read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
-    trigger, content, doc = read("trigger", np.uint32), read("content", np.uint64), read("doc", np.int64)
-    order = np.lexsort((doc, content, trigger))
-    trigger, content, doc, sides = trigger[order], content[order], doc[order], read("sides", np.uint16)[order]
-    n = len(doc)
-    new_trigger = np.append(True, trigger[1:] != trigger[:-1])[:n]
-    new_phrase = new_trigger | np.append(True, content[1:] != content[:-1])[:n]
-    which = np.cumsum(new_trigger) - 1
-    begins = np.flatnonzero(new_trigger)
-    open_ = np.zeros(n, bool)
-    if n:
-        shared = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
-        heads = np.flatnonzero(new_phrase & shared[which])
-        for side in (sides >> 8, sides & 255):  # different phrases that agree on one side
-            _, key, times = np.unique(which[heads] * 256 + side[heads], return_inverse=True, return_counts=True)
-            open_[heads[times[key] > 1]] = True
-    first = doc[np.maximum.accumulate(np.where(new_phrase, np.arange(n), 0))] if n else doc
-    known = ~new_phrase & (doc > first)
-    docs = np.concatenate([doc[known], read("late_doc", np.int64), doc[open_]])
-    phrases = np.concatenate([content[known], read("late_content", np.uint64), content[open_]])
-    is_open = np.arange(len(docs)) >= len(docs) - open_.sum()
-    order = np.lexsort((is_open, docs))
-    docs, phrases, is_open = docs[order], phrases[order], is_open[order]
-    ids, counts = np.unique(docs, return_counts=True)
-    opened = np.bincount(np.searchsorted(ids, docs), weights=is_open, minlength=len(ids)).astype(np.int64)
-    return pa.table({"id": pa.array(ids, pa.int64()), "known": _lists(phrases[~is_open], counts - opened),
-                     "open": _lists(phrases[is_open], opened)})
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and position of every string in the open phrases."""
-    for batch in batches:
-        data, at = text_bytes(batch["text"])
-        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-        opened = batch["open"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        owner = np.repeat(np.arange(len(ids), dtype=np.uint64), batch["open"].value_lengths().to_numpy(zero_copy_only=False))
-        wanted = np.sort(mix(opened + owner))
-        for p in parse(data, at):
-            text = np.searchsorted(at[1:], p.first, side="right")
-            key = mix(p.content + text.astype(np.uint64))
-            hit = np.searchsorted(wanted, key, side="right") > np.searchsorted(wanted, key)
-            places = _ranges(p.first[hit], p.last[hit] + 1)
-            text = np.repeat(text[hit], p.last[hit] + 1 - p.first[hit])
-            yield pa.RecordBatch.from_pydict({
-                "string": pa.array(p.strings[places - p.begin].view(np.int64)),
-                "place": pa.array(places - at[text], pa.int64()), "id": pa.array(ids[text], pa.int64())})
+def _compare(crowd: int):
+    def run(group: pa.Table) -> pa.Table:
+        """Phrases that an earlier document has, and phrases to be compared further on some side."""
+        read = lambda name, kind: np.frombuffer(b"".join(group[name].to_pylist()), kind)
+        trigger, content, doc = read("trigger", np.uint32), read("content", np.uint64), read("doc", np.int64)
+        order = np.lexsort((doc, content, trigger))
+        trigger, content, doc, sides = trigger[order], content[order], doc[order], read("sides", np.uint16)[order]
+        n = len(doc)
+        new_trigger = np.append(True, trigger[1:] != trigger[:-1])[:n]
+        new_phrase = new_trigger | np.append(True, content[1:] != content[:-1])[:n]
+        which = np.cumsum(new_trigger) - 1
+        state = np.zeros(n, np.int8)
+        if n:
+            begins = np.flatnonzero(new_trigger)
+            shared = np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins)
+            heads = np.flatnonzero(new_phrase & shared[which])
+            for side, text in ((_LEFT, sides >> 8), (_RIGHT, sides & 255)):
+                _, key, times = np.unique(which[heads] * 256 + text[heads], return_inverse=True, return_counts=True)
+                state[heads] += np.where(times > crowd, side * _CROWDED, np.where(times > 1, side, 0)).astype(np.int8)[key]
+        first = doc[np.maximum.accumulate(np.where(new_phrase, np.arange(n), 0))] if n else doc
+        told = (~new_phrase & (doc > first)) | (state > 0)
+        late = read("late_doc", np.int64)
+        return pa.table({
+            "id": np.concatenate([doc[told], late]),
+            "phrase": np.concatenate([content[told], read("late_content", np.uint64)]).view(np.int64),
+            "state": np.concatenate([state[told], np.zeros(len(late), np.int8)])})
+
+    return run
 
 
 def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -201,40 +181,103 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _spans(data: np.ndarray, known: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _pieces(arrays: int, crowded: bool):
+    """The text of phrases on the sides to be compared; of crowded ones, every string by itself."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, at = text_bytes(batch["text"])
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(ids), dtype=np.uint64), batch["phrases"].value_lengths().to_numpy(zero_copy_only=False))
+            phrases, states = (x.to_numpy(zero_copy_only=False) for x in batch["phrases"].flatten().flatten())
+            wanted = mix(phrases.view(np.uint64) + mix(owner))
+            order = np.argsort(wanted)
+            wanted, states = wanted[order], states[order]
+            for p in parse(data, at):
+                text = np.searchsorted(at[1:], p.first, side="right")
+                keys, once = np.unique(mix(p.content + mix(text.astype(np.uint64))), return_index=True)
+                found = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
+                state = np.where(wanted[found] == keys, states[found], 0)
+                for side, begin, end, near in (
+                        (_LEFT, p.first, np.minimum(p.last, p.place - _SIDE) + 1, p.sides >> 8),
+                        (_RIGHT, np.maximum(p.first, p.place - _SIDE + 1), p.last + 1, p.sides & 255)):
+                    hit = once[(state & (side * _CROWDED if crowded else side) > 0) & (end > begin)[once]]
+                    begin, end = begin[hit], end[hit]
+                    if crowded:
+                        hit, begin = np.repeat(hit, end - begin), _ranges(begin, end)
+                        end = begin + 1
+                    offsets = np.append(0, np.cumsum(end - begin + LENGTH - 1)).astype(np.int32)
+                    part = mix(p.trigger[hit] + near[hit].astype(np.uint64) * np.uint64(4) + np.uint64(side)) % np.uint64(arrays)
+                    yield pa.RecordBatch.from_pydict({
+                        "part": part.view(np.int64), "id": ids[text[hit]], "phrase": p.content[hit].view(np.int64),
+                        "string": (begin - p.first[hit]).astype(np.int32),
+                        "piece": pa.Array.from_buffers(pa.binary(), len(hit), [
+                            None, pa.py_buffer(offsets), pa.py_buffer(data[_ranges(begin, end + LENGTH - 1)])])})
+
+    return run
+
+
+def _suffix_array(group: pa.Table) -> pa.Table:
+    """Sort all suffixes of at least LENGTH bytes and mark those whose first LENGTH bytes an earlier document has."""
+    pieces = group["piece"].to_pylist()
+    data, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(x) for x in pieces])
+    begins = np.cumsum(sizes) - sizes
+    suffixes = _ranges(begins, begins + sizes - LENGTH + 1)
+    owner = np.repeat(np.arange(len(sizes)), sizes - LENGTH + 1)
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[suffixes].view(f"S{LENGTH}")[:, 0]
+    order = np.argsort(strings)
+    strings, doc = strings[order], group["id"].to_numpy()[owner[order]]
+    runs = np.flatnonzero(np.append(True, strings[1:] != strings[:-1]))
+    least = np.repeat(np.minimum.reduceat(doc, runs), np.diff(np.append(runs, len(doc))))
+    hit = order[doc > least]
+    string = group["string"].to_numpy()[owner[hit]] + suffixes[hit] - begins[owner[hit]]
+    marks = np.bincount(owner[hit], np.exp2(string), len(sizes)).astype(np.int64)
+    return pa.table({"id": group["id"], "phrase": group["phrase"], "marks": marks}).filter(pa.array(marks > 0))
+
+
+def _spans(data: np.ndarray, phrases: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Begin and end of every removed run, as rows."""
-    begins, ends = [places], [places + LENGTH]
-    for p in parse(data, np.array([0, len(data)])) if len(known) else ():
-        hit = np.isin(p.content, known.view(np.uint64))
-        begins.append(p.first[hit])
-        ends.append(p.last[hit] + LENGTH)
-    begins, ends = np.concatenate(begins), np.concatenate(ends)
-    order = np.argsort(begins, kind="stable")
-    begins, ends = begins[order], np.maximum.accumulate(ends[order]) if len(ends) else ends
-    fresh = np.append(True, begins[1:] > ends[:-1])[:len(begins)]
-    return np.stack([begins[fresh], ends[np.append(fresh[1:], True)[:len(fresh)]]], axis=1)
-
-
-def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    found = [np.empty((0, 2), np.int64)]
+    order = np.argsort(phrases)
+    phrases, marks = phrases[order], marks[order]
+    if len(phrases):
+        heads = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1]))
+        phrases, marks = phrases[heads], np.bitwise_or.reduceat(marks, heads)
+    for p in parse(data, np.array([0, len(data)])) if len(phrases) else ():
+        at = np.minimum(np.searchsorted(phrases, p.content), len(phrases) - 1)
+        hit = phrases[at] == p.content
+        first, last = p.first[hit], p.last[hit]
+        owner = np.repeat(np.arange(len(first)), last - first + 1)
+        begins = _ranges(first, last + 1)
+        begins = begins[(marks[at[hit]][owner] >> (begins - first[owner])) & 1 > 0]
+        if len(begins):
+            gaps = np.flatnonzero(np.diff(begins) > LENGTH)
+            found.append(np.stack([begins[np.append(0, gaps + 1)], begins[np.append(gaps, len(begins) - 1)] + LENGTH], axis=1))
+    spans = np.concatenate(found)
+    fresh = np.append(True, spans[1:, 0] > spans[:-1, 1])[:len(spans)]  # runs go on from block to block
+    return np.stack([spans[fresh, 0], spans[np.append(fresh[1:], True)[:len(spans)], 1]], axis=1)
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
         rows = []
-        for doc_id, text, known, places in zip(batch["doc_id"], batch["text"], batch["known"], batch["places"]):
+        for doc_id, text, repeats in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["repeats"]):
             raw = (text or "").encode("utf-8")
-            spans = _spans(np.frombuffer(raw, np.uint8), *(
-                np.empty(0, np.int64) if x is None else np.asarray(x, np.int64) for x in (known, places)))
-            ends = [0, *spans[:, 1].tolist()]
-            kept = b"".join(raw[a:b] for a, b in zip(ends, [*spans[:, 0].tolist(), len(raw)]))
-            rows.append((doc_id, len(raw), spans.tolist(), kept))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"]).astype({"doc_id": "Int64"})
+            phrases, marks = (x.to_numpy() for x in repeats.values.flatten()) if repeats.is_valid else (np.empty(0, np.int64),) * 2
+            spans = _spans(np.frombuffer(raw, np.uint8), phrases.view(np.uint64), marks).tolist()
+            kept = b"".join(raw[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(b for b, _ in spans), len(raw)]))
+            rows.append({"doc_id": doc_id, "n_bytes": len(raw), "spans": spans, "kept": kept})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema({
+            "doc_id": pa.int64(), "n_bytes": pa.int64(), "spans": pa.list_(pa.list_(pa.int64())), "kept": pa.binary()}))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = _CROWD) -> DataFrame:
     """Cut from every text the bytes of 50-byte strings that also begin in a smaller id's text.
 
     Returns doc_id, n_bytes, spans (begin and end of each removed run) and kept (the bytes left,
     in which a character can be cut).  A null text is empty.  Rows with the same id do not count as
     earlier than each other; rows without an id are neither cut nor compared.  Other columns are
-    not read.
+    not read.  Where more than ``crowd`` phrases agree on one side of a trigger, their strings are
+    aggregated by Spark instead of sorted in one task; the result is the same.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -242,20 +285,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = int(max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * total / _NEAR / _PHRASES_PER_GROUP))
     parsed = texts.filter("doc_id is not null").mapInArrow(
         _parse_batches(groups), "part long, trigger binary, content binary, sides binary, doc binary, late_content binary, late_doc binary")
-    found = parsed.groupBy("part").applyInArrow(_compare, "id long, known array<long>, open array<long>")
-    found = found.groupBy("id").agg(F.flatten(F.collect_list("known")).alias("known"),
-                                    F.flatten(F.collect_list("open")).alias("open"))
-    found = settle(found, "repeated-phrases")
-
-    opened = texts.join(found.filter(F.size("open") > 0).hint("merge"), F.col("doc_id") == F.col("id"))
-    strings = opened.select("doc_id", "text", "open").mapInArrow(_strings, "string long, place long, id long")
-    first = F.min("id").over(Window.partitionBy("string"))
-    places = (strings.withColumn("first", first).filter("id > first").groupBy(F.col("id").alias("_id"))
-              .agg(F.collect_set("place").alias("places")))
-    return (texts.join(found.select("id", "known").hint("merge"), F.col("doc_id") == F.col("id"), "left")
-            .join(places.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
-            .select("doc_id", "text", "known", "places")
-            .mapInPandas(_remove, "doc_id long, n_bytes long, spans array<array<long>>, kept binary"))
+    found = settle(parsed.groupBy("part").applyInArrow(_compare(crowd), "id long, phrase long, state byte"), "repeated-phrases")
+
+    compared, crowded = found.filter("state > 0").agg(
+        F.count(F.lit(1)), F.coalesce(F.max(F.col("state") >= _CROWDED), F.lit(False))).first()
+    opened = found.filter("state > 0").groupBy("id").agg(F.collect_list(F.struct("phrase", "state")).alias("phrases"))
+    opened = texts.join(opened.hint("merge"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "phrases")
+    arrays, piece = compared // _PIECES_PER_ARRAY + 1, "part long, id long, phrase long, string int, piece binary"
+    repeats = (found.filter("state = 0").select("id", "phrase", F.lit(_WHOLE).cast("long").alias("marks"))
+               .unionByName(opened.mapInArrow(_pieces(arrays, False), piece).groupBy("part")
+                            .applyInArrow(_suffix_array, "id long, phrase long, marks long")))
+    if crowded:
+        strings = settle(opened.mapInArrow(_pieces(arrays, True), piece).drop("part"), "crowded-strings")
+        first = strings.groupBy("piece").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+        repeats = repeats.unionByName(strings.join(first, "piece").filter("id > first").select(
+            "id", "phrase", F.expr("shiftleft(1L, string)").alias("marks")))
+    repeats = repeats.groupBy("id").agg(F.collect_list(F.struct("phrase", "marks")).alias("repeats"))
+    return (texts.join(repeats.hint("merge"), F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "repeats")
+            .mapInArrow(_remove, "doc_id long, n_bytes long, spans array<array<long>>, kept binary"))
 
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

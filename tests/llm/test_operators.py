@@ -65,8 +65,9 @@ def test_repeated_strings_match_a_plain_scan(docs, rows):
             if first.setdefault(raw[i:i + 50], doc_id) < doc_id:
                 gone.update(range(i, i + 50))
         want[doc_id] = bytes(b for i, b in enumerate(raw) if i not in gone)
-    got = {r.doc_id: bytes(r.kept) for r in repeated_bytes.remove_repeats(docs).collect() if r.doc_id is not None}
-    assert got == want
+    for crowd in (1, 20_000):  # strings compared by Spark, and in suffix arrays
+        found = repeated_bytes.remove_repeats(docs, crowd=crowd).collect()
+        assert {r.doc_id: bytes(r.kept) for r in found if r.doc_id is not None} == want
 
 
 def test_shared_passage_is_found_once_per_document(docs):
