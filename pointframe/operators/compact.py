@@ -1,6 +1,7 @@
-"""Upkeep of stored measurements: merging the small files of a day, and expiring old days.
+"""Upkeep of stored measurements: merging the small files of a day, changing an integer column to float,
+and expiring old days.
 
-Both only write new files and then record which partitions they replace (see ``store``), so a reader
+All only write new files and then record which partitions they replace (see ``store``), so a reader
 sees a day as it was or as it is, never half of it, and an interrupted run leaves no trace.  The files
 of replaced partitions are no longer read; :func:`unused_folders` lists them for the storage's clean-up.
 """
@@ -66,12 +67,46 @@ def merge_small_files(spark: SparkSession, root: str, database: str, rows_per_fi
          .repartition("table", "date", part)
          .withColumn("load", F.lit(load)).drop("wanted")
          .write.mode("append").partitionBy("table", "date", "load").parquet(folder))
+    _replace_days(spark, root, database, days, load)
+    return len(days)
+
 
+def _replace_days(spark: SparkSession, root: str, database: str, days: list, load: str) -> None:
+    """Let ``load`` stand for the stored loads of ``days`` if it has as many rows on every one of them."""
     written = {(r.table, r.date): r["count"] for r in
-               spark.read.schema(store.PARTITIONS).parquet(folder).filter(F.col("load") == load).groupBy("table", "date").count().collect()}
+               spark.read.schema(store.PARTITIONS).parquet(store.database_path(root, database))
+               .filter(F.col("load") == load).groupBy("table", "date").count().collect()}
     if written != {(d.table, d.date): d.rows for d in days}:
         raise RuntimeError(f"merged rows of {database} differ from the stored ones; nothing was replaced")
     store.replace_partitions(spark, root, database, [(d.table, d.date, one) for d in days for one in d.loads], load)
+
+
+def change_to_float(spark: SparkSession, root: str, database: str, measurement: str, column: str) -> int:
+    """Store an integer column of one measurement as float; returns the number of days written.
+
+    All other columns stay as they are, and a column that is float already is left alone.  The new files
+    are put in place first and the type is recorded after that; a run that was interrupted between the two
+    is completed by running again.
+    """
+    columns = store.stored_columns(spark, root).get((database, measurement), {})
+    if column not in columns or columns[column][1] == "float":
+        return 0
+    if columns[column][1] != "integer":
+        raise ValueError(f"{measurement}.{column} holds {columns[column][1]}, not integers")
+    table, folder, mark = store.table_token(measurement), store.database_path(root, database), f"{store.MERGED}float-{store.table_token(column)}-"
+    days = []
+    if not any(r.table == table and (r.by or "").startswith(mark) for r in store.replaced_partitions(spark, root, database)):
+        days = (_files(spark, root, database).filter(F.col("table") == table).groupBy("table", "date")
+                .agg(F.sum("rows").alias("rows"), F.collect_set("load").alias("loads")).collect())
+    if days:
+        load, changed = mark + uuid.uuid4().hex, f"`{columns[column][0].replace('`', '``')}`"
+        schema = "".join(f"`{name.replace('`', '``')}` {store.SQL_TYPES[kind]}, " for name, kind in columns.values())
+        (spark.read.schema(f"{schema}time_ns bigint, batch_no bigint, line_no bigint, {store.PARTITIONS}").parquet(folder)
+         .filter(store.in_partitions([(table, d.date, one) for d in days for one in d.loads]))
+         .withColumns({columns[column][0]: F.col(changed).cast("double"), "load": F.lit(load)}).hint("rebalance", "date")
+         .write.mode("append").partitionBy("table", "date", "load").parquet(folder))
+        _replace_days(spark, root, database, days, load)
+    store.record_as_float(spark, root, database, measurement, column)
     return len(days)
 
 

@@ -75,14 +75,24 @@ def _columns_path(root: str) -> str:
 
 
 def stored_columns(spark: SparkSession, root: str) -> dict[tuple[str, str], dict[str, tuple[str, str]]]:
-    """Stored name and type of every tag and field, by (database, measurement)."""
+    """Stored name and type of every tag and field, by (database, measurement).
+
+    A column recorded with two types was changed from integer to float (see ``compact``).
+    """
     found: dict[tuple[str, str], dict[str, tuple[str, str]]] = {}
     if path_exists(spark, _columns_path(root)):
-        for r in spark.read.schema(COLUMN_NAMES).parquet(_columns_path(root)).collect():
+        for r in sorted(spark.read.schema(COLUMN_NAMES).parquet(_columns_path(root)).collect(), key=lambda r: r.data_type == "float"):
             found.setdefault((r.database, r.measurement), {})[r.column_name] = (r.stored_name, r.data_type)
     return found
 
 
+def record_as_float(spark: SparkSession, root: str, database: str, measurement: str, column: str) -> None:
+    """Record that an integer column is stored as float from now on."""
+    stored, _ = stored_columns(spark, root)[database, measurement][column]
+    (spark.createDataFrame([(database, measurement, column, stored, "float")], COLUMN_NAMES).coalesce(1)
+     .write.mode("append").parquet(_columns_path(root)))
+
+
 def _name_columns(spark: SparkSession, columns: dict[tuple[str, str], list], root: str) -> dict[tuple[str, str], dict[str, str]]:
     """Stored name of every column; names given by earlier loads hold, new ones are recorded."""
     known, named, new = stored_columns(spark, root), {}, []
@@ -244,10 +254,11 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
             warnings.warn(f"{r.measurement}.{r.column_name} is not stored: unsupported type {r.data_type}")
         elif r.role in ("tag", "field"):
             columns.setdefault((r.database, r.measurement), []).append((r.column_name, r.role, r.data_type))
-    named = _name_columns(spark, columns, root)
+    _name_columns(spark, columns, root)
+    known = stored_columns(spark, root)  # a column changed to float stays so, also for a load that sends integers
     groups: dict[tuple, list[str]] = {}
     for database, measurement in sorted(present):
-        signature = tuple(sorted((*c, named[database, measurement][c[0]]) for c in columns.get((database, measurement), [])))
+        signature = tuple(sorted((*c, *known[database, measurement][c[0]]) for c in columns.get((database, measurement), [])))
         groups.setdefault((database, signature), []).append(measurement)
     replaced = {database: replaced_partitions(spark, root, database) for database, _ in groups}
 
@@ -255,9 +266,9 @@ def write_points(spark: SparkSession, accepted: DataFrame, schema: DataFrame, ro
         (database, signature), names = item
         rows = accepted.filter((F.col("database") == database) & F.col("measurement").isin(names))
         out = [_token(names).alias("table")]
-        out += [F.col("tags")[name].alias(stored) for name, role, _, stored in signature if role == "tag"]
-        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).alias(stored)
-                for name, role, data_type, stored in signature if role == "field"]
+        out += [F.col("tags")[name].alias(stored) for name, role, _, stored, _ in signature if role == "tag"]
+        out += [F.when(F.col("fields")[name]["type"] == data_type, F.col("fields")[name][SLOT[data_type]]).cast(SQL_TYPES[kind]).alias(stored)
+                for name, role, data_type, stored, kind in signature if role == "field"]
         out += [F.col("time_ns"), F.col("batch_id").alias("batch_no"), F.col("line_number").alias("line_no"),
                 utc_date(F.col("time_ns")).alias("date"), F.lit(load).alias("load")]
         tables = set(map(table_token, names))
@@ -279,8 +290,13 @@ def write_keyed(df: DataFrame, path: str, load: str) -> None:
 
 def read_measurement(spark: SparkSession, root: str, database: str, measurement: str) -> DataFrame:
     """A stored measurement with every tag and field it has had, columns in name order."""
-    df = (spark.read.option("mergeSchema", "true").parquet(measurement_path(root, database, measurement))
-          .filter(live(replaced_partitions(spark, root, database), F.lit(table_token(measurement)))))
+    path, replaced = measurement_path(root, database, measurement), replaced_partitions(spark, root, database)
+    reader = spark.read.option("mergeSchema", "true")
+    if replaced:  # files that are no longer read may hold a column as another type
+        own = stored_columns(spark, root)[database, measurement].values()
+        reader = spark.read.schema("".join(f"`{name.replace('`', '``')}` {SQL_TYPES[kind]}, " for name, kind in own)
+                                   + "time_ns bigint, batch_no bigint, line_no bigint, date date, load string")
+    df = reader.parquet(path).filter(live(replaced, F.lit(table_token(measurement))))
     names = sorted(c for c in df.columns if c not in SYSTEM_COLUMNS)
     return df.select(*[F.col(f"`{c}`") for c in names], "time_ns", "batch_no", "line_no")
 

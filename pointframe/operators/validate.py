@@ -86,20 +86,26 @@ def line_statuses(parsed: DataFrame, catalogue: DataFrame, partial: Column | Non
             .drop("_c", "_own_error", "_partial", "_request_bad"))
 
 
+def _value(**slots: Column) -> Column:
+    kinds = {"type": "string", "f": "double", "i": "bigint", "s": "string", "b": "boolean"}
+    return F.struct(*[slots.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+
+def integers_as_floats(fields: Column, column: str) -> Column:
+    """Fields with an integer in ``column`` taken as a float, beyond 2**53 as the nearest one."""
+    return F.transform_values(fields, lambda name, x: F.when(
+        (name == column) & (x["type"] == "integer"), _value(type=F.lit("float"), f=x["i"])).otherwise(x))
+
+
 def exact_number(x: Column, expected: Column) -> Column:
     """Number ``x`` as a value of the other numeric type, null unless that holds it exactly."""
     # the greatest float below 2**63 is the last that 64 bits hold; a cast lets 2**63 itself pass
     as_float, as_integer = x["i"].cast("double"), F.when(x["f"] < 2.0 ** 63, x["f"].try_cast("bigint"))
-    kinds = {"type": "string", "f": "double", "i": "bigint", "s": "string", "b": "boolean"}
-
-    def value(**slots: Column) -> Column:
-        return F.struct(*[slots.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
-
     return (F.when((x["type"] == "integer") & (expected == "float") & (as_float < 2.0 ** 63)
                    & (as_float.try_cast("bigint") == x["i"]),
-                   value(type=F.lit("float"), f=as_float))
+                   _value(type=F.lit("float"), f=as_float))
             .when((x["type"] == "float") & (expected == "integer") & (as_integer.cast("double") == x["f"]),
-                  value(type=F.lit("integer"), i=as_integer)))
+                  _value(type=F.lit("integer"), i=as_integer)))
 
 
 def repair_lines(lines: DataFrame, conflicts: DataFrame) -> DataFrame:

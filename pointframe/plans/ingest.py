@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import session as sess
 from ..functions.times import NS_PER_HOUR, bucket_start, instant_ns
 from ..operators import parse as lp
-from ..operators import query, rollup, store, validate as vd
+from ..operators import compact, query, rollup, store, validate as vd
 from ..operators.scan import running
 from ..sources import tables as tb
 from .points import encoded_points
@@ -65,6 +65,13 @@ def _reject_rows(lines: DataFrame) -> DataFrame:
                         F.col("line").alias("original_line"))
 
 
+def _write_log(lines: DataFrame, base: str, load: str) -> None:
+    """Every line with its status, and one reject row per line that is not stored."""
+    log = lines.select(*LOG_COLUMNS, "source", F.col("line").alias("original_line"))
+    store.write_keyed(log, f"{base}/lines", load)
+    _reject_rows(lines.filter(F.col("status") != vd.ACCEPTED)).write.mode("overwrite").parquet(f"{base}/rejects/load={load}")
+
+
 def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables: str = "ingest") -> str:
     """Write the line log, accepted points per measurement and one reject row per rejected line.
 
@@ -73,12 +80,10 @@ def _store(spark: SparkSession, root: str, lines: DataFrame, load: str, tables:
     """
     base = sess.table_dir(spark, root, tables)
     lines = lines.persist()
-    log = lines.select(*LOG_COLUMNS, "source", F.col("line").alias("original_line"))
-    store.write_keyed(log, f"{base}/lines", load)
+    _write_log(lines, base, load)
     accepted = lines.filter(F.col("status") == vd.ACCEPTED)
     schema = store.evolve_schema(accepted, tb.column_types(spark, root))
     store.write_points(spark, accepted, schema, f"{base}/measurements", load)
-    store.write_keyed(_reject_rows(lines.filter(F.col("status") != vd.ACCEPTED)), f"{base}/rejects", load)
     lines.unpersist()
     return f"{base}/lines/load={load}"
 
@@ -180,6 +185,42 @@ def replay_rejected_lines(spark: SparkSession, root: str, default_database: str
     return replayed.select("batch_id", "line_number", "action")
 
 
+def change_column_type(spark: SparkSession, root: str, database: str = "lab", measurement: str = "home", column: str = "temp",
+                       default_database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Ingest all requests, then change a stored column from integer to float: the lines that this changes.
+
+    What is stored is converted, and lines that only the old type kept out are stored too, with the good
+    lines of strict requests that have no bad line left.  ``change`` is 'converted' or 'admitted'; ``value``
+    is the line's float in the column, null if it has none.  Line log, rejects and schema are then as if the
+    column had always been float.  The store is separate from the other ingest jobs', which keep the old
+    type; running again changes nothing in it.
+    """
+    base, key = sess.table_dir(spark, root, "ingest_retyped"), sess.dataset_key(root)
+    load, catalogue = f"batch-{key}", tb.column_types(spark, root)
+    lines = vd.line_statuses(staged_parsed_lines(spark, root, default_database), catalogue).checkpoint(eager=True)
+    _store(spark, root, lines, load, "ingest_retyped")
+
+    own = (F.col("database") == database) & (F.col("measurement") == measurement)
+    declared = catalogue.withColumn("data_type", F.when(
+        own & (F.col("column_name") == column) & (F.col("data_type") == "integer"), "float").otherwise(F.col("data_type")))
+    sent = F.when(own, F.col("fields")[column])
+    again = lines.select(*[c for c in lines.columns if c not in ("status", "error", "parse_error", "conflict", "fields")],
+                         F.col("parse_error").alias("error"), F.col("status").alias("before"), sent["type"].alias("sent_type"),
+                         F.when(own, vd.integers_as_floats(F.col("fields"), column)).otherwise(F.col("fields")).alias("fields"))
+    after = vd.line_statuses(again, declared).checkpoint(eager=True)
+    accepted = after.filter(F.col("status") == vd.ACCEPTED)
+    admitted = accepted.filter(F.col("before") != vd.ACCEPTED)
+
+    schema = store.evolve_schema(accepted, declared).checkpoint(eager=True)
+    compact.change_to_float(spark, f"{base}/measurements", database, measurement, column)
+    store.write_keyed(schema, f"{base}/column_types", load)
+    store.write_points(spark, admitted, schema, f"{base}/measurements", f"admitted-{key}")
+    _write_log(after, base, load)
+    change = F.when(F.col("before") != vd.ACCEPTED, "admitted").when(F.col("sent_type") == "integer", "converted")
+    return (accepted.select("batch_id", "line_number", "measurement", change.alias("change"), F.when(own, F.col("fields")[column]["f"]).alias("value"))
+            .filter("change is not null"))
+
+
 def send_built_points(spark: SparkSession, root: str, default_database: str = DEFAULT_DATABASE) -> DataFrame:
     """Send all built points, each with its request, and store the valid ones: what became of each point.
 

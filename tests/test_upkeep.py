@@ -135,6 +135,31 @@ def test_refused_lines_are_replayed_once(spark, tmp_path):
         assert all(r.error_message for r in rejects if (r.batch_id, r.line_number) != (3, 2))
 
 
+def test_an_integer_column_becomes_float(spark, tmp_path):
+    # made-up requests: 1 and 4 partial, 2 and 3 strict; count is an integer column
+    records = [(1, 1, 0, 'kiln count=2i,heat=1.5 1\nkiln count=2.5 2\nkiln count="x" 3\nkiln heat=3.5 4\nkiln count=9007199254740993i 5'),
+               (2, 2, 0, "kiln count=7.5 6\npress count=8i 7"), (3, 3, 0, 'kiln count=7.5 8\nkiln count=8i 9\nkiln heat="x" 10'),
+               (4, 4, 0, "press count=1i 11\npress count=1.5 12\nkiln count=3.5,heat=4i 13")]
+    types = [(n, DB, m, c, "field", t, 1) for n, (m, c, t) in enumerate(
+        [("kiln", "count", "integer"), ("kiln", "heat", "float"), ("press", "count", "integer")])]
+    root = make_root(spark, tmp_path, [batch(1), batch(2, False), batch(3, False), batch(4)], records, types)
+    base = ig.sess.table_dir(spark, root, "ingest_retyped")
+    for _ in range(2):
+        got = bag(ig.change_column_type(spark, root, DB, "kiln", "count"))
+        assert got == Counter([(1, 1, "kiln", "converted", 2.0), (1, 2, "kiln", "admitted", 2.5), (1, 5, "kiln", "converted", 2.0 ** 53),
+                               (2, 1, "kiln", "admitted", 7.5), (2, 2, "press", "admitted", None)])
+        stored = store.database_measurements(spark, f"{base}/measurements", DB)
+        want = Counter([(2.0, 1.5, 1), (2.5, None, 2), (None, 3.5, 4), (2.0 ** 53, None, 5), (7.5, None, 6)])
+        assert bag(stored["kiln"].select("count", "heat", "time_ns")) == want
+        assert bag(store.read_measurement(spark, f"{base}/measurements", DB, "kiln").select("count", "heat", "time_ns")) == want
+        assert stored["press"].schema["count"].dataType.simpleString() == "bigint"
+        assert bag(stored["press"].select("count", "time_ns")) == Counter([(8, 7), (1, 11)])
+        rejects = {(r.batch_id, r.line_number): r.error_message for r in spark.read.parquet(f"{base}/rejects").collect()}
+        assert set(rejects) == {(1, 3), (3, 1), (3, 2), (3, 3), (4, 2), (4, 3)} and "'heat'" in rejects[4, 3]
+        types = {(r.measurement, r.column_name): r.data_type for r in spark.read.parquet(f"{base}/column_types").collect()}
+        assert types["kiln", "count"] == "float" and types["press", "count"] == "integer"
+
+
 # --- other tables -------------------------------------------------------------------------------------
 
 def test_events_become_measurements(spark, tmp_path):
