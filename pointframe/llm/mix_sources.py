@@ -148,7 +148,11 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[f
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as the mix takes it, in its own columns."""
+    """The mix itself: every document as often as the mix takes it, in its own columns.
+
+    A null source is a source like any other, and rows without an id are mixed too.  A text that is null or
+    has no words is treated as in :func:`mix`.
+    """
     copies = (mix(docs).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                                F.col("size").alias("_size"), F.col("copies").alias("_copies")).distinct())
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
