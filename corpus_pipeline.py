@@ -15,22 +15,27 @@ from pointframe.llm.storage import settle, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents whose language can be told; null texts and texts without letters go."""
     return language.with_language(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The document with the smallest id of every near-duplicate group; documents without words or id stay."""
     return similar_sets.without_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that repeat no item of the table ``benchmark``."""
     return benchmark_leaks.without_leaks(docs, table(spark, root, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Every document as often as the mix of sources takes it: not at all, once or twice."""
     return mix_sources.mixed(docs)
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents with the column ``shard``, shards being of near-equal bytes."""
     return shard_by_size.with_shard(docs)
 
 
