@@ -198,3 +198,16 @@ def test_sql_over_an_ingested_database(spark, tmp_path):
     root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, body)])
     rows = ig.query_ingested_database(spark, root).collect()
     assert [(r.room, str(r.day), r.readings, r.mean_temp) for r in rows] == [("den", "2026-03-10", 2, 21.0)]
+
+
+def classified(df) -> int:
+    """How often the query plan classifies the values of a line."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_quarantine_and_result_share_one_parse(spark, tmp_path):
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, "m f=1 7\nm f=")])
+    assert classified(ig.parse_lines(spark, root)) == 1
+    out = ig.quarantine_malformed_lines(spark, root)
+    assert classified(out) == 0
+    assert {(r.line_number, r.malformed, r.error) for r in out.collect()} == {(1, False, None), (2, True, lp.ERR_EMPTY)}
