@@ -211,3 +211,10 @@ def test_quarantine_and_result_share_one_parse(spark, tmp_path):
     out = ig.quarantine_malformed_lines(spark, root)
     assert classified(out) == 0
     assert {(r.line_number, r.malformed, r.error) for r in out.collect()} == {(1, False, None), (2, True, lp.ERR_EMPTY)}
+
+
+def test_dropping_malformed_lines_does_not_repeat_the_parse(spark, tmp_path):
+    root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, "m f=1 7\nm f=\nm f=2")])
+    out = ig.stamp_missing_time(spark, root)
+    assert classified(out) == 1
+    assert {tuple(r) for r in out.collect()} == {(1, 1, 7, False), (1, 3, 5_000_000_000, True)}
