@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import NS_PER_DAY
+from ..session import path_exists
 from . import store
 from .joins import lookup_join
 
@@ -95,7 +96,7 @@ def change_to_float(spark: SparkSession, root: str, database: str, measurement:
         raise ValueError(f"{measurement}.{column} holds {columns[column][1]}, not integers")
     table, folder, mark = store.table_token(measurement), store.database_path(root, database), f"{store.MERGED}float-{store.table_token(column)}-"
     days = []
-    if not any(r.table == table and (r.by or "").startswith(mark) for r in store.replaced_partitions(spark, root, database)):
+    if path_exists(spark, folder) and not any(r.table == table and (r.by or "").startswith(mark) for r in store.replaced_partitions(spark, root, database)):
         days = (_files(spark, root, database).filter(F.col("table") == table).groupBy("table", "date")
                 .agg(F.sum("rows").alias("rows"), F.collect_set("load").alias("loads")).collect())
     if days:
