@@ -121,6 +121,14 @@ def test_parse_values_and_escapes(spark):
     assert r.fields["f"].f == -1500.0 and r.fields["g"].type == "float"
 
 
+def test_plain_and_escaped_pieces_of_one_line(spark):
+    line = 'm,a=1"2,b=x\\ y f=-1.5,g=3.,h=.5,i=-7i,j=9223372036854775808,s="a=b",t="",u=t,v=1e3,w="q\\"r"'
+    r = lp.parse(spark.createDataFrame([(line,)], "line string"), F.lit("ns")).first()
+    assert r.error is None and r.tags == {"a": '1"2', "b": "x y"}
+    assert {k: next(x for x in v[1:] if x is not None) for k, v in r.fields.items()} == {
+        "f": -1.5, "g": 3.0, "h": 0.5, "i": -7, "j": 9223372036854775808.0, "s": "a=b", "t": "", "u": True, "v": 1000.0, "w": 'q"r'}
+
+
 def test_names_clashing_with_storage_columns_are_stored(spark, tmp_path):
     from pointframe import session as sess
 
