@@ -50,7 +50,7 @@ def process_records(spark: SparkSession, records: DataFrame, requests: DataFrame
     schema = store.evolve_schema(accepted, known)
     # Types first seen in this micro-batch (over all well-formed lines, as in batch ingest)
     # become known types for the micro-batches after it.
-    columns = vd.line_columns(parsed.filter(F.col("error").isNull()))
+    columns = vd.columns_of(vd.first_lines(parsed.filter(F.col("error").isNull())))
     first = columns.groupBy(*vd.COLUMN_KEY).agg(F.min(F.struct(*vd.LINE_KEY, "kind"))["kind"].alias("kind"))
     learned = (first.join(known.select(*vd.COLUMN_KEY), vd.COLUMN_KEY, "left_anti")
                .select(*vd.COLUMN_KEY, F.when(F.col("kind") == "tag", F.lit("tag")).otherwise(F.lit("field")).alias("role"),

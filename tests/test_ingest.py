@@ -53,6 +53,13 @@ def test_type_conflicts_partial_and_strict(spark, tmp_path):
     assert (partial[2].lines, partial[2].stored, partial[2].rejected) == (3, 1, 2)
 
 
+def test_lines_are_validated_without_moving_them(spark, tmp_path):
+    root = make_root(spark, tmp_path, [batch(1, True), batch(2, False)], [(1, 1, 0, KILN), (2, 2, 0, KILN)])
+    statuses = vd.line_statuses(ig.staged_parsed_lines(spark, root), spark.read.parquet(f"{root}/column_types.parquet"))
+    assert statuses.filter("status = 'rejected'").count() == 4
+    assert "Exchange hashpartitioning" not in statuses._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_type_wins_over_first_seen(spark, tmp_path):
     types = [(1, "telemetry", "kiln", "heat", "field", "integer", 0), (2, "telemetry", "kiln", "hall", "tag", "string", 0)]
     root = make_root(spark, tmp_path, [batch(1)], [(1, 1, 0, KILN), (2, 1, 1, "kiln,heat=1 x=1")], types)

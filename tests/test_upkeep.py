@@ -57,6 +57,22 @@ def test_merging_keeps_rows_and_stores_no_line_twice(spark, tmp_path):
     assert bag(store.database_measurements(spark, root, DB)["kiln"].drop("date")).total() == after.total()
 
 
+def writing_tasks(spark, root, load):
+    """Numbers of the tasks that wrote the files of a load."""
+    files = [r[0] for r in spark.read.parquet(store.database_path(root, DB)).filter(F.col("load").startswith(load))
+             .select("_metadata.file_name").distinct().collect()]
+    return {name.split("-")[1] for name in files}
+
+
+def test_small_files_of_many_days_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "m")
+    loads(spark, root, days=8)
+    assert len(writing_tasks(spark, root, "load-0")) > 1
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 10)
+    loads(spark, str(tmp_path / "busy"), names=("kiln",), days=1)
+    assert len(writing_tasks(spark, str(tmp_path / "busy"), "load-0")) > 1
+
+
 def test_days_with_many_rows_keep_several_files(spark, tmp_path):
     root = str(tmp_path / "m")
     loads(spark, root, names=("kiln",), days=1)
