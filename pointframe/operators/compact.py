@@ -62,10 +62,12 @@ def merge_small_files(spark: SparkSession, root: str, database: str, rows_per_fi
         rows = (spark.read.schema(f"{schema}time_ns bigint, batch_no bigint, line_no bigint, {store.PARTITIONS}").parquet(folder)
                 .filter(store.in_partitions([(d.table, d.date, one) for d in own for one in d.loads])))
         plan = spark.createDataFrame([(d.table, d.date, d.wanted) for d in own], "table string, date date, wanted long")
-        # all rows of one file number of a day meet in one task, which writes one file for them
+        # all rows of one file number of a day meet in one task, which writes one file for them; a fixed
+        # number of tasks, as many small files are slow to write and must not be merged by size into one
         part = F.pmod(F.xxhash64("batch_no", "line_no", "time_ns"), "wanted")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         (lookup_join(rows, plan, ["table", "date"], "inner")
-         .repartition("table", "date", part)
+         .repartition(n, "table", "date", part)
          .withColumn("load", F.lit(load)).drop("wanted")
          .write.mode("append").partitionBy("table", "date", "load").parquet(folder))
     _replace_days(spark, root, database, days, load)

@@ -73,6 +73,13 @@ def test_small_files_of_many_days_are_written_by_several_tasks(spark, tmp_path,
     assert len(writing_tasks(spark, str(tmp_path / "busy"), "load-0")) > 1
 
 
+def test_merged_files_are_written_by_several_tasks(spark, tmp_path):
+    root = str(tmp_path / "m")
+    loads(spark, root, days=8)
+    compact.merge_small_files(spark, root, DB)
+    assert len(writing_tasks(spark, root, store.MERGED)) > 1
+
+
 def test_days_with_many_rows_keep_several_files(spark, tmp_path):
     root = str(tmp_path / "m")
     loads(spark, root, names=("kiln",), days=1)
